@@ -1,0 +1,18 @@
+"""Name -> job map, for the command line and for tests."""
+
+from cohortlens.plans import retention
+
+JOBS = {
+    "first_purchase": retention.first_purchase,
+    "order_periods": retention.order_periods,
+    "cohort_sizes": retention.cohort_sizes,
+    "cohort_activity": retention.cohort_activity,
+    "cohort_retention": retention.cohort_retention,
+    "cohort_retention_dense": retention.cohort_retention_dense,
+    "cumulative_cohort_retention": retention.cumulative_cohort_retention,
+    "cohort_revenue_retention": retention.cohort_revenue_retention,
+    "cohort_lifetime_value": retention.cohort_lifetime_value,
+    "monthly_active_buyers": retention.monthly_active_buyers,
+    "one_time_buyer_share": retention.one_time_buyer_share,
+    "cohort_retention_by_state": retention.cohort_retention_by_state,
+}
