@@ -245,3 +245,29 @@ def add_tiles(base: DataFrame, specs: Sequence[tuple[str, Sequence[str], bool]],
             tile = (F.lit(buckets + 1) - tile).cast("int")
         df = df.withColumn(out, tile).drop(rank_col)
     return df
+
+
+def add_group_tiles(base: DataFrame, group_cols: Sequence[str],
+                    specs: Sequence[tuple[str, Sequence[str], bool]], buckets: int = 5,
+                    rows_per_range: int = ROWS_PER_RANGE, max_ranges: int = MAX_RANGES) -> DataFrame:
+    """``add_tiles`` separately within each group (for example one ranking per
+    snapshot date), in one pass over all groups.
+
+    Each group's row count comes from a grouped count joined on the group
+    columns; the numbering within groups is the range-split numbering above,
+    so a large group is still spread over many tasks.
+    """
+    group_cols = list(group_cols)
+    n = base.count()
+    sizes = base.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_group_n"))
+    plans = [(out, plan_numbering(base, cols, group_cols, n, rows_per_range, max_ranges), invert)
+             for out, cols, invert in specs]
+    df = base.join(sizes, group_cols, "inner")
+    for out, plan, invert in plans:
+        rank_col = f"_rank_{out}"
+        df = apply_numbering(df, plan, rank_col)
+        tile = tile_of_rank(F.col(rank_col), F.col("_group_n"), buckets)
+        if invert:
+            tile = (F.lit(buckets + 1) - tile).cast("int")
+        df = df.withColumn(out, tile).drop(rank_col)
+    return df.drop("_group_n")

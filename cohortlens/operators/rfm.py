@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from cohortlens.functions.labels import SEGMENT_RULES, DEFAULT_SEGMENT, segment_label
 from cohortlens.functions.rounding import cents, half_up_decimal, half_up_ratio, money
 from cohortlens.operators.orders import DELIVERED, order_values
-from cohortlens.operators.ranking import MAX_RANGES, ROWS_PER_RANGE, add_tiles
+from cohortlens.operators.ranking import MAX_RANGES, ROWS_PER_RANGE, add_group_tiles, add_tiles
 from cohortlens.session import materialize
 
 BUCKETS = 5
@@ -161,3 +161,54 @@ def quantile_scores(values: DataFrame, value_col: str, key_col: str, out_col: st
     """Equal-count tiles of a whole table ordered by ``(value, key)``."""
     return add_tiles(values, [(out_col, (value_col, key_col), False)],
                      buckets=buckets, rows_per_range=rows_per_range)
+
+
+def snapshot_totals(values: DataFrame, dates) -> DataFrame:
+    """Customer totals as they stood on each date:
+    ``snapshot_date, customer_id, last_date, frequency, monetary``.
+
+    Each order is assigned to the first snapshot on or after its date and
+    summed per customer and snapshot; those partial totals are then carried
+    to every later snapshot.  The work grows with orders times at most the
+    number of snapshots, and a hot customer still adds one row per snapshot.
+    """
+    dates = sorted({_as_date(d) for d in dates})
+    spark = values.sparkSession
+    idx = None
+    for i, d in reversed(list(enumerate(dates))):
+        idx = F.when(F.col("order_date") <= F.lit(d), F.lit(i)) if idx is None else \
+            F.when(F.col("order_date") <= F.lit(d), F.lit(i)).otherwise(idx)
+    first = (values.filter(F.col("order_date") <= F.lit(dates[-1]))
+             .groupBy("customer_id", idx.alias("first_idx"))
+             .agg(F.max("order_date").alias("last_date"),
+                  F.count("order_id").alias("frequency"),
+                  F.sum("order_total").alias("monetary")))
+    last = len(dates) - 1
+    spread = first.select("*", F.explode(F.sequence(F.col("first_idx"), F.lit(last))).alias("snap_idx"))
+    totals = (spread.groupBy("snap_idx", "customer_id")
+              .agg(F.max("last_date").alias("last_date"),
+                   F.sum("frequency").alias("frequency"),
+                   F.sum("monetary").alias("monetary")))
+    date_map = spark.createDataFrame([(i, d) for i, d in enumerate(dates)],
+                                     "snap_idx int, snapshot_date date")
+    return totals.join(F.broadcast(date_map), "snap_idx").drop("snap_idx")
+
+
+def snapshot_segments(purchases: DataFrame, lines: DataFrame, dates, status: str = DELIVERED,
+                      rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
+    """RFM scores and labels as they stood on each date (anchor = that date),
+    rescored from scratch per date: ``snapshot_date`` plus ``SEGMENT_COLS``."""
+    totals = materialize(snapshot_totals(order_values(purchases, lines, status), dates),
+                         "snapshot-totals")
+    metrics = totals.select(
+        "snapshot_date", "customer_id",
+        F.datediff("snapshot_date", "last_date").cast("bigint").alias("recency_days"),
+        F.col("frequency").cast("bigint"), money("monetary").alias("monetary"))
+    scored = add_group_tiles(metrics, ["snapshot_date"],
+                             [("m_score", M_ORDER, False), ("f_score", F_ORDER, False),
+                              ("r_score", R_ORDER, True)],
+                             buckets=BUCKETS, rows_per_range=rows_per_range)
+    return scored.select(
+        "snapshot_date", *SCORE_COLS,
+        (F.col("r_score") + F.col("f_score") + F.col("m_score")).cast("int").alias("rfm_total"),
+        segment_label("r_score", "f_score", "m_score").alias("rfm_segment"))

@@ -1,6 +1,6 @@
 """Name -> job map, for the command line and for tests."""
 
-from cohortlens.plans import retention
+from cohortlens.plans import retention, segmentation
 
 JOBS = {
     "first_purchase": retention.first_purchase,
@@ -15,4 +15,23 @@ JOBS = {
     "monthly_active_buyers": retention.monthly_active_buyers,
     "one_time_buyer_share": retention.one_time_buyer_share,
     "cohort_retention_by_state": retention.cohort_retention_by_state,
+    "order_values": segmentation.order_values,
+    "rfm_metrics": segmentation.rfm_metrics,
+    "quantile_scores": segmentation.quantile_scores,
+    "rfm_scores": segmentation.rfm_scores,
+    "rfm_segmentation": segmentation.rfm_segmentation,
+    "rfm_segmentation_as_of": segmentation.rfm_segmentation_as_of,
+    "segment_summary": segmentation.segment_summary,
+    "rfm_score_grid": segmentation.rfm_score_grid,
+    "revenue_concentration": segmentation.revenue_concentration,
+    "campaign_targets": segmentation.campaign_targets,
+    "top_customers_by_revenue": segmentation.top_customers_by_revenue,
+    "pareto_revenue_curve": segmentation.pareto_revenue_curve,
+    "category_revenue_by_segment": segmentation.category_revenue_by_segment,
+    "payment_mix_by_segment": segmentation.payment_mix_by_segment,
+    "segment_state_mix": segmentation.segment_state_mix,
+    "segment_migration": segmentation.segment_migration,
+    "monthly_rfm_snapshots": segmentation.monthly_rfm_snapshots,
+    "customer_sample_by_segment": segmentation.customer_sample_by_segment,
+    "export_segment_lists": segmentation.export_segment_lists,
 }
