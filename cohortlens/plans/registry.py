@@ -1,6 +1,6 @@
 """Name -> job map, for the command line and for tests."""
 
-from cohortlens.plans import retention, segmentation
+from cohortlens.plans import profiles, quality, retention, segmentation
 
 JOBS = {
     "first_purchase": retention.first_purchase,
@@ -34,4 +34,22 @@ JOBS = {
     "monthly_rfm_snapshots": segmentation.monthly_rfm_snapshots,
     "customer_sample_by_segment": segmentation.customer_sample_by_segment,
     "export_segment_lists": segmentation.export_segment_lists,
+    "duplicate_keys": quality.duplicate_keys,
+    "orphan_rows": quality.orphan_rows,
+    "payment_totals": quality.payment_totals,
+    "payment_reconciliation": quality.payment_reconciliation,
+    "table_counts": quality.table_counts,
+    "status_value_audit": quality.status_value_audit,
+    "delivery_time_anomalies": quality.delivery_time_anomalies,
+    "column_profile": quality.column_profile,
+    "load_order_tables": quality.load_order_tables,
+    "dataset_profile": profiles.dataset_profile,
+    "delivery_performance_by_state": profiles.delivery_performance_by_state,
+    "review_score_by_delivery_delay": profiles.review_score_by_delivery_delay,
+    "category_review_scores": profiles.category_review_scores,
+    "order_value_histogram": profiles.order_value_histogram,
+    "review_response_times": profiles.review_response_times,
+    "state_monthly_revenue": profiles.state_monthly_revenue,
+    "customer_order_summary": profiles.customer_order_summary,
+    "order_sequence_numbers": profiles.order_sequence_numbers,
 }
