@@ -1,6 +1,6 @@
 """Name -> job map, for the command line and for tests."""
 
-from cohortlens.plans import profiles, quality, retention, segmentation
+from cohortlens.plans import churn, profiles, quality, retention, segmentation
 
 JOBS = {
     "first_purchase": retention.first_purchase,
@@ -52,4 +52,11 @@ JOBS = {
     "state_monthly_revenue": profiles.state_monthly_revenue,
     "customer_order_summary": profiles.customer_order_summary,
     "order_sequence_numbers": profiles.order_sequence_numbers,
+    "return_rates": churn.return_rates,
+    "segment_return_rates": churn.segment_return_rates,
+    "repeat_gap_distribution": churn.repeat_gap_distribution,
+    "return_time_survival": churn.return_time_survival,
+    "cohort_return_chi_square": churn.cohort_return_chi_square,
+    "first_category_return_rates": churn.first_category_return_rates,
+    "return_propensity_model": churn.return_propensity_model,
 }
