@@ -1,6 +1,6 @@
 """Name -> job map, for the command line and for tests."""
 
-from cohortlens.plans import churn, profiles, quality, retention, segmentation
+from cohortlens.plans import approx, churn, io, profiles, quality, retention, segmentation
 
 JOBS = {
     "first_purchase": retention.first_purchase,
@@ -59,4 +59,9 @@ JOBS = {
     "cohort_return_chi_square": churn.cohort_return_chi_square,
     "first_category_return_rates": churn.first_category_return_rates,
     "return_propensity_model": churn.return_propensity_model,
+    "approx_monthly_distinct_buyers": approx.approx_monthly_distinct_buyers,
+    "approx_spend_quantiles": approx.approx_spend_quantiles,
+    "approx_category_heavy_hitters": approx.approx_category_heavy_hitters,
+    "write_order_partitions": io.write_order_partitions,
+    "sql_report": io.sql_report,
 }

@@ -13,3 +13,25 @@ def write_result(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` to ``path``, replacing an earlier result, and read it back."""
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def write_month_partitions(orders: DataFrame, path: str, ts_col: str = "order_purchase_timestamp",
+                           month_col: str = "purchase_month") -> DataFrame:
+    """Write orders to ``path`` split into one sub-folder per purchase month
+    ('YYYY-MM', null for a missing time), each file sorted by customer, and
+    read the folder back.  The whole folder is replaced.
+
+    Rows are range-partitioned on (month, customer, order) before writing, so
+    a large month is written by many tasks and a customer holding a large
+    share of a month is split too; a month filter on the result reads only
+    that month's folder.
+    """
+    from pyspark.sql import functions as F
+
+    spark = orders.sparkSession
+    with_month = orders.withColumn(month_col, F.date_format(ts_col, "yyyy-MM"))
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    laid_out = (with_month.repartitionByRange(parts, F.col(month_col), F.col("customer_id"), F.col("order_id"))
+                .sortWithinPartitions(month_col, "customer_id", "order_id"))
+    laid_out.write.mode("overwrite").partitionBy(month_col).parquet(path)
+    return spark.read.schema(with_month.schema).parquet(path).select(*with_month.columns)
