@@ -1,6 +1,6 @@
 """Name -> job map, for the command line and for tests."""
 
-from cohortlens.plans import approx, churn, io, profiles, quality, retention, segmentation
+from cohortlens.plans import approx, churn, io, profiles, quality, retention, segmentation, streams
 
 JOBS = {
     "first_purchase": retention.first_purchase,
@@ -64,4 +64,8 @@ JOBS = {
     "approx_category_heavy_hitters": approx.approx_category_heavy_hitters,
     "write_order_partitions": io.write_order_partitions,
     "sql_report": io.sql_report,
+    "streaming_cohort_retention": streams.streaming_cohort_retention,
+    "streaming_daily_revenue": streams.streaming_daily_revenue,
+    "streaming_order_quarantine": streams.streaming_order_quarantine,
+    "buyer_first_order_refresh": streams.buyer_first_order_refresh,
 }
