@@ -7,14 +7,17 @@ numbers are computed in parallel:
 
 1. Count the rows.  If there are few (at most ``rows_per_range``), one
    window is cheap and is used directly.
-2. Otherwise sample the whole ordering tuple (a bounded sample, never the
-   table) and fix ``R - 1`` cut points as literals.  Cutting on the full tuple
-   keeps ranges balanced even when the leading column has very few values.
-3. Give each row its range by comparing its tuple, as a struct, with the cut
-   points (a balanced tree of comparisons, about ``log2 R`` per row).
+2. Otherwise range-partition the rows on the whole ordering tuple into
+   ``R = n / rows_per_range`` partitions (Spark samples the tuple, fixes the
+   bounds and finds each row's range by binary search), sort each partition,
+   and tag every row with its partition id and its position inside it.
+   Ranging on the full tuple keeps partitions balanced even when the leading
+   column has very few distinct values.
+3. Write that tagged table once under the checkpoint folder.  Counting and
+   numbering both read these files, so they agree even if a task is re-run.
 4. Count the rows of each range.  That summary has ``R`` rows; a running sum
-   over it gives each range's offset.
-5. The global number is the offset plus ``row_number()`` inside the range.
+   over it gives each range's offset, and the global number is the offset
+   plus the position inside the range.
 
 Numbering *within groups* (for example each customer's orders) works the same
 way with the group columns leading the tuple: a hot group, even one holding a
@@ -23,106 +26,46 @@ earlier ranges are carried into the next one.  Only the first group of a
 range can continue from an earlier range, so the carry table also has at most
 ``R`` rows.
 
-The sample only affects how balanced the ranges are, never the numbers.
-Ties in the ordering tuple are broken arbitrarily but consistently; pass a
-unique tuple (end it with a key) for reproducible numbers.
+Ties in the ordering tuple are broken arbitrarily; pass a unique tuple (end
+it with a key) for reproducible numbers.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cohortlens.session import materialize
+
 ROWS_PER_RANGE = 1_000_000
-MAX_RANGES = 1024
-OVERSAMPLE = 32
+MAX_RANGES = 4096
 _RANGE = "_range_id"
-_LOCAL = "_local_rn"
+_POS = "_range_pos"
 _CARRY = "_carry"
 _CARRY_KEY = "_carry_key_"
 
 
-@dataclass(frozen=True)
-class RankPlan:
-    """How a numbering is computed: cut points, and per-range carries."""
-
-    group_cols: tuple[str, ...]
-    order_cols: tuple[str, ...]
-    n: int
-    cuts: tuple[tuple, ...]
-    carries: tuple[tuple, ...]  # (range_id, *group values, carry) rows
-
-    @property
-    def num_ranges(self) -> int:
-        return len(self.cuts) + 1
-
-
-def _literal(value, dtype: T.DataType) -> Column:
-    return F.lit(value).cast(dtype) if value is not None else F.lit(None).cast(dtype)
-
-
-def _range_expr(key: Column, cut_lits: Sequence[Column], lo: int, hi: int) -> Column:
-    """Range id in [lo, hi]; range i holds tuples in [cut[i-1], cut[i])."""
-    if lo == hi:
-        return F.lit(lo)
-    mid = (lo + hi + 1) // 2
-    return F.when(key < cut_lits[mid - 1], _range_expr(key, cut_lits, lo, mid - 1)) \
-            .otherwise(_range_expr(key, cut_lits, mid, hi))
-
-
-def range_id(df: DataFrame, cols: Sequence[str], cuts: Sequence[tuple]) -> Column:
-    if not cuts:
-        return F.lit(0)
-    types = {f.name: f.dataType for f in df.schema.fields}
-    key = F.struct(*[F.col(c) for c in cols])
-    lits = [F.struct(*[_literal(v, types[c]).alias(c) for v, c in zip(cut, cols)]) for cut in cuts]
-    return _range_expr(key, lits, 0, len(cuts))
+def num_ranges(n: int, rows_per_range: int = ROWS_PER_RANGE, max_ranges: int = MAX_RANGES) -> int:
+    return min(max_ranges, max(1, math.ceil(n / max(1, rows_per_range))))
 
 
 def _sort_cols(cols: Sequence[str]) -> list[Column]:
     return [F.col(c).asc_nulls_first() for c in cols]
 
 
-def plan_cuts(df: DataFrame, cols: Sequence[str], n: int,
-              rows_per_range: int = ROWS_PER_RANGE, max_ranges: int = MAX_RANGES,
-              oversample: int = OVERSAMPLE, seed: int = 7) -> tuple[tuple, ...]:
-    """Cut points for about ``n / rows_per_range`` balanced ranges."""
-    ranges = min(max_ranges, max(1, math.ceil(n / max(1, rows_per_range))))
-    if ranges <= 1 or n <= 1:
-        return ()
-    fraction = min(1.0, 1.5 * ranges * oversample / n)
-    sample = (df.select(*cols).sample(withReplacement=False, fraction=fraction, seed=seed)
-              .orderBy(*_sort_cols(cols)).collect())
-    m = len(sample)
-    if m < 2:
-        return ()
-    cuts: list[tuple] = []
-    for i in range(1, ranges):
-        cut = tuple(sample[(i * m) // ranges])
-        if not cuts or cut != cuts[-1]:
-            cuts.append(cut)
-    # the first sampled tuple is no cut: nothing sorts below every row
-    if cuts and cuts[0] == tuple(sample[0]):
-        cuts = cuts[1:]
-    return tuple(cuts)
-
-
-def _carries(summary: list, ngroup: int) -> list[tuple]:
-    """Rows to add to each range's local numbers for its first group.
-
-    ``summary`` rows: (range, first group tuple, rows of first group, last
-    group tuple, rows of last group, rows in range), sorted by range.
-    """
+def _carries(summary: list) -> list[tuple]:
+    """Rows to add to each range's first group, from the per-range summary
+    ``(range, first group, last group, rows of last group, rows in range)``
+    sorted by range."""
     out = []
-    for i, (rid, first_g, _first_n, _last_g, _last_n, _total) in enumerate(summary):
+    for i, (rid, first_g, _last_g, _last_n, _total) in enumerate(summary):
         carry = 0
         for j in range(i - 1, -1, -1):
-            _, pf, _pfn, pl, pln, ptotal = summary[j]
+            _, pf, pl, pln, ptotal = summary[j]
             if pl != first_g:
                 break
             if pf == first_g:
@@ -135,72 +78,61 @@ def _carries(summary: list, ngroup: int) -> list[tuple]:
     return out
 
 
-def plan_numbering(df: DataFrame, order_cols: Sequence[str], group_cols: Sequence[str] = (),
-                   n: int | None = None, rows_per_range: int = ROWS_PER_RANGE,
-                   max_ranges: int = MAX_RANGES, seed: int = 7) -> RankPlan:
-    """Run the small jobs that fix a numbering: count, sample, range summary."""
-    group_cols, order_cols = tuple(group_cols), tuple(order_cols)
-    full = group_cols + order_cols
-    if n is None:
-        n = df.count()
-    cuts = plan_cuts(df, full, n, rows_per_range, max_ranges, seed=seed)
-    if not cuts:
-        return RankPlan(group_cols, order_cols, n, (), ())
-    ranged = df.select(*full).withColumn(_RANGE, range_id(df, full, cuts))
-    if group_cols:
-        g = F.struct(*[F.col(c) for c in group_cols])
-        per_group = ranged.groupBy(_RANGE, *group_cols).agg(F.count(F.lit(1)).alias("cnt"))
-        summary_df = (per_group.withColumn("g", g)
-                      .groupBy(_RANGE)
-                      .agg(F.min("g").alias("first_g"), F.min_by("cnt", "g").alias("first_n"),
-                           F.max("g").alias("last_g"), F.max_by("cnt", "g").alias("last_n"),
-                           F.sum("cnt").alias("total")))
-        rows = summary_df.orderBy(_RANGE).collect()
-        summary = [(r[_RANGE], tuple(r["first_g"]), r["first_n"], tuple(r["last_g"]),
-                    r["last_n"], r["total"]) for r in rows]
-    else:
-        rows = ranged.groupBy(_RANGE).agg(F.count(F.lit(1)).alias("total")).orderBy(_RANGE).collect()
-        summary = [(r[_RANGE], (), r["total"], (), r["total"], r["total"]) for r in rows]
-    carries = _carries(summary, len(group_cols))
-    return RankPlan(group_cols, order_cols, n, cuts, tuple(carries))
+def _ranged(df: DataFrame, full: Sequence[str], ranges: int) -> DataFrame:
+    """``df`` split into sorted ranges of the tuple ``full``, each row tagged
+    with its range and its 1-based position inside it, written once."""
+    laid_out = df.repartitionByRange(ranges, *_sort_cols(full)).sortWithinPartitions(*_sort_cols(full))
+    pid = F.spark_partition_id()
+    tagged = laid_out.select("*", pid.alias(_RANGE),
+                             (F.monotonically_increasing_id() - F.shiftleft(pid.cast("bigint"), 33) + 1)
+                             .alias(_POS))
+    return materialize(tagged, "ranges")
 
 
-def apply_numbering(df: DataFrame, plan: RankPlan, out_col: str) -> DataFrame:
-    """Add ``out_col``: 1, 2, ... in ``plan.order_cols`` order within each group
-    (over the whole table when there are no group columns)."""
-    group_cols, order_cols = list(plan.group_cols), list(plan.order_cols)
-    full = group_cols + order_cols
-    if not plan.cuts:
+def add_row_number(df: DataFrame, order_cols: Sequence[str], out_col: str,
+                   group_cols: Sequence[str] = (), n: int | None = None,
+                   rows_per_range: int = ROWS_PER_RANGE, max_ranges: int = MAX_RANGES) -> DataFrame:
+    """``row_number() OVER ([PARTITION BY group] ORDER BY order)``, ascending
+    with nulls first, computed without a single-partition window or a
+    hot-group task."""
+    group_cols, order_cols = list(group_cols), list(order_cols)
+    if n is None:
+        n = df.count()
+    ranges = num_ranges(n, rows_per_range, max_ranges)
+    if ranges <= 1:
         w = Window.orderBy(*_sort_cols(order_cols))
         if group_cols:
             w = Window.partitionBy(*group_cols).orderBy(*_sort_cols(order_cols))
         return df.withColumn(out_col, F.row_number().over(w).cast("bigint"))
     spark = df.sparkSession
-    ranged = df.withColumn(_RANGE, range_id(df, full, plan.cuts))
-    w = Window.partitionBy(_RANGE, *group_cols).orderBy(*_sort_cols(order_cols))
-    ranged = ranged.withColumn(_LOCAL, F.row_number().over(w).cast("bigint"))
+    ranged = _ranged(df, group_cols + order_cols, ranges)
     types = {f.name: f.dataType for f in df.schema.fields}
+    if group_cols:
+        g = F.struct(*[F.col(c) for c in group_cols])
+        per_group = ranged.groupBy(_RANGE, *group_cols).agg(F.count(F.lit(1)).alias("cnt"))
+        rows = (per_group.withColumn("g", g).groupBy(_RANGE)
+                .agg(F.min("g").alias("first_g"), F.max("g").alias("last_g"),
+                     F.max_by("cnt", "g").alias("last_n"), F.sum("cnt").alias("total"))
+                .orderBy(_RANGE).collect())
+        summary = [(r[_RANGE], tuple(r["first_g"]), tuple(r["last_g"]), r["last_n"], r["total"]) for r in rows]
+        start = F.min(_POS).over(Window.partitionBy(_RANGE, *group_cols))
+        local = F.col(_POS) - start + 1
+    else:
+        rows = ranged.groupBy(_RANGE).agg(F.count(F.lit(1)).alias("total")).orderBy(_RANGE).collect()
+        summary = [(r[_RANGE], (), (), r["total"], r["total"]) for r in rows]
+        local = F.col(_POS)
     carry_schema = T.StructType(
         [T.StructField(_RANGE, T.IntegerType())]
         + [T.StructField(_CARRY_KEY + c, types[c]) for c in group_cols]
         + [T.StructField(_CARRY, T.LongType())])
-    carry_df = spark.createDataFrame(list(plan.carries), carry_schema)
-    joined = ranged.join(F.broadcast(carry_df), _RANGE, "left")
+    carry_df = spark.createDataFrame(_carries(summary), carry_schema)
+    joined = ranged.withColumn("_local", local).join(F.broadcast(carry_df), _RANGE, "left")
     match = F.col(_CARRY).isNotNull()
     for c in group_cols:
         match = match & F.col(c).eqNullSafe(F.col(_CARRY_KEY + c))
-    number = F.col(_LOCAL) + F.when(match, F.col(_CARRY)).otherwise(F.lit(0).cast("bigint"))
-    return (joined.withColumn(out_col, number)
-            .drop(_RANGE, _LOCAL, _CARRY, *[_CARRY_KEY + c for c in group_cols]))
-
-
-def add_row_number(df: DataFrame, order_cols: Sequence[str], out_col: str,
-                   group_cols: Sequence[str] = (), n: int | None = None,
-                   rows_per_range: int = ROWS_PER_RANGE, max_ranges: int = MAX_RANGES) -> DataFrame:
-    """``row_number() OVER ([PARTITION BY group] ORDER BY order)``, computed
-    without a single-partition window or a hot-group task."""
-    plan = plan_numbering(df, order_cols, group_cols, n, rows_per_range, max_ranges)
-    return apply_numbering(df, plan, out_col)
+    number = F.col("_local") + F.when(match, F.col(_CARRY)).otherwise(F.lit(0).cast("bigint"))
+    return (joined.withColumn(out_col, number.cast("bigint"))
+            .drop(_RANGE, _POS, "_local", _CARRY, *[_CARRY_KEY + c for c in group_cols]))
 
 
 def tile_of_rank(rank: Column, n: int | Column, buckets: int) -> Column:
@@ -229,17 +161,14 @@ def add_tiles(base: DataFrame, specs: Sequence[tuple[str, Sequence[str], bool]],
     """Add one equal-count tile column per spec ``(out_col, order_cols, invert)``.
 
     Tiles are ``ntile(buckets)`` over the ascending, nulls-first order of
-    ``order_cols``; ``invert`` gives ``buckets + 1 - tile``.  All planning
-    jobs read ``base`` (materialise it first when it is expensive).
+    ``order_cols``; ``invert`` gives ``buckets + 1 - tile``.
     """
     if n is None:
         n = base.count()
-    plans = [(out, plan_numbering(base, cols, (), n, rows_per_range, max_ranges), invert)
-             for out, cols, invert in specs]
     df = base
-    for out, plan, invert in plans:
+    for out, cols, invert in specs:
         rank_col = f"_rank_{out}"
-        df = apply_numbering(df, plan, rank_col)
+        df = add_row_number(df, cols, rank_col, n=n, rows_per_range=rows_per_range, max_ranges=max_ranges)
         tile = tile_of_rank(F.col(rank_col), n, buckets)
         if invert:
             tile = (F.lit(buckets + 1) - tile).cast("int")
@@ -260,12 +189,11 @@ def add_group_tiles(base: DataFrame, group_cols: Sequence[str],
     group_cols = list(group_cols)
     n = base.count()
     sizes = base.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_group_n"))
-    plans = [(out, plan_numbering(base, cols, group_cols, n, rows_per_range, max_ranges), invert)
-             for out, cols, invert in specs]
     df = base.join(sizes, group_cols, "inner")
-    for out, plan, invert in plans:
+    for out, cols, invert in specs:
         rank_col = f"_rank_{out}"
-        df = apply_numbering(df, plan, rank_col)
+        df = add_row_number(df, cols, rank_col, group_cols=group_cols, n=n,
+                            rows_per_range=rows_per_range, max_ranges=max_ranges)
         tile = tile_of_rank(F.col(rank_col), F.col("_group_n"), buckets)
         if invert:
             tile = (F.lit(buckets + 1) - tile).cast("int")

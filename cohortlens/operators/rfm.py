@@ -84,29 +84,34 @@ def rfm_metrics(purchases: DataFrame, lines: DataFrame, as_of=None,
     return with_recency(totals, anchor)
 
 
-def materialized_metrics(purchases: DataFrame, lines: DataFrame, as_of=None,
-                         status: str = DELIVERED) -> DataFrame:
+def counted_metrics(purchases: DataFrame, lines: DataFrame, as_of=None,
+                    status: str = DELIVERED) -> tuple[DataFrame, int]:
     """Customer metrics written under the checkpoint folder and read back,
-    with the recency anchor resolved to a literal."""
+    with the recency anchor resolved to a literal, and their row count.  One
+    small job reads the count and the anchor together."""
     totals = materialize(customer_totals(order_values(purchases, lines, status), as_of),
                          "customer-totals")
     as_of = _as_date(as_of)
-    if as_of is None:
-        anchor_value = totals.agg(F.max("last_date")).first()[0]
-    else:
-        anchor_value = as_of
+    n, latest = totals.agg(F.count(F.lit(1)), F.max("last_date")).first()
+    anchor_value = as_of if as_of is not None else latest
     anchor = F.lit(anchor_value).cast("date") if anchor_value is not None else F.lit(None).cast("date")
-    return with_recency(totals, anchor)
+    return with_recency(totals, anchor), n
+
+
+def materialized_metrics(purchases: DataFrame, lines: DataFrame, as_of=None,
+                         status: str = DELIVERED) -> DataFrame:
+    return counted_metrics(purchases, lines, as_of, status)[0]
 
 
 def score_customers(metrics: DataFrame, buckets: int = BUCKETS,
                     rows_per_range: int = ROWS_PER_RANGE,
-                    max_ranges: int = MAX_RANGES) -> DataFrame:
+                    max_ranges: int = MAX_RANGES, n: int | None = None) -> DataFrame:
     """Add ``r_score, f_score, m_score`` to customer metrics."""
     scored = add_tiles(metrics, [("m_score", M_ORDER, False),
                                  ("f_score", F_ORDER, False),
                                  ("r_score", R_ORDER, True)],
-                       buckets=buckets, rows_per_range=rows_per_range, max_ranges=max_ranges)
+                       buckets=buckets, n=n,
+                       rows_per_range=rows_per_range, max_ranges=max_ranges)
     return scored.select(*SCORE_COLS)
 
 
@@ -121,8 +126,8 @@ def label_customers(scores: DataFrame, rules=SEGMENT_RULES, default: str = DEFAU
 
 def rfm_scores(purchases: DataFrame, lines: DataFrame, as_of=None, status: str = DELIVERED,
                rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
-    return score_customers(materialized_metrics(purchases, lines, as_of, status),
-                           rows_per_range=rows_per_range)
+    metrics, n = counted_metrics(purchases, lines, as_of, status)
+    return score_customers(metrics, rows_per_range=rows_per_range, n=n)
 
 
 def rfm_segments(purchases: DataFrame, lines: DataFrame, as_of=None, status: str = DELIVERED,
