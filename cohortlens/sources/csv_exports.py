@@ -21,7 +21,8 @@ def read_csv_table(spark: SparkSession, path: str, table: str, multi_line: bool
     Returns the table's declared columns as strings plus ``_missing``
     (declared columns absent from the header)."""
     raw = (spark.read.option("header", True).option("inferSchema", False)
-           .option("multiLine", multi_line).option("mode", "PERMISSIVE").csv(path))
+           .option("multiLine", multi_line).option("mode", "PERMISSIVE")
+           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
     present = set(raw.columns)
     cols = []
     for field in SCHEMAS[table].fields:
