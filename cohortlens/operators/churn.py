@@ -250,3 +250,28 @@ def first_category_return_rates(purchases: DataFrame, lines: DataFrame, horizon:
     return grouped.select("product_category", F.col("num_eligible").cast("bigint"),
                           F.col("num_returned").cast("bigint"),
                           half_up_ratio("num_returned", "num_eligible", 2, scale=100).alias("return_pct"))
+
+
+def late_first_delivery_return_rates(purchases: DataFrame, horizon: int = 90, status: str = DELIVERED,
+                                     rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
+    """N-day return rate split by how the first delivered order arrived
+    against its promised date: 'late', 'on_time_or_early' or 'unknown' (no
+    delivery or estimate time)."""
+    numbered = numbered_orders(purchases, status, rows_per_range)
+    firsts = first_two(numbered)
+    last = latest_date(purchases, status)
+    times = (purchases.select("order_id", "order_delivered_timestamp", "order_estimated_delivery_date")
+             .dropDuplicates(["order_id"]))
+    tagged = (firsts.filter(eligible(F.col("first_date"), last, horizon))
+              .join(times, F.col("first_order_id") == F.col("order_id"), "left")
+              .select(F.when(F.col("order_delivered_timestamp").isNull()
+                             | F.col("order_estimated_delivery_date").isNull(), F.lit("unknown"))
+                      .when(F.to_date("order_delivered_timestamp") > F.to_date("order_estimated_delivery_date"),
+                            F.lit("late"))
+                      .otherwise(F.lit("on_time_or_early")).alias("first_delivery"),
+                      returned(F.col("first_date"), F.col("second_date"), horizon).alias("back")))
+    grouped = tagged.groupBy("first_delivery").agg(F.count(F.lit(1)).alias("num_eligible"),
+                                                   F.count_if("back").alias("num_returned"))
+    return grouped.select("first_delivery", F.col("num_eligible").cast("bigint"),
+                          F.col("num_returned").cast("bigint"),
+                          half_up_ratio("num_returned", "num_eligible", 2, scale=100).alias("return_pct"))

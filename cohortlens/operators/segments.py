@@ -192,3 +192,23 @@ def sample_customers(segments: DataFrame, fraction: float = 0.01, seed: int = 20
     any partitioning), so each segment is sampled in proportion."""
     return (segments.filter(uniform_from_key("customer_id", seed) < F.lit(fraction))
             .select("customer_id", "monetary", "rfm_segment"))
+
+
+def segment_review_scores(segments: DataFrame, purchases: DataFrame, lines: DataFrame,
+                          reviews: DataFrame, status: str = DELIVERED) -> DataFrame:
+    """Review scores per segment: reviews with a score of the customers'
+    scored orders, summed per customer first so a hot customer is one row
+    when it meets the segment table."""
+    scored = (unique_orders(delivered_orders(purchases, status)).select("order_id", "customer_id")
+              .join(unique_lines(lines).select("order_id").distinct(), "order_id", "left_semi"))
+    per_customer = (reviews.filter(F.col("review_score").isNotNull()).select("order_id", "review_score")
+                    .join(scored, "order_id", "inner")
+                    .groupBy("customer_id")
+                    .agg(F.count(F.lit(1)).alias("n"), F.sum("review_score").alias("total"),
+                         F.count_if(F.col("review_score") <= 2).alias("low")))
+    per_segment = (per_customer.join(segments.select("customer_id", "rfm_segment"), "customer_id", "inner")
+                   .groupBy("rfm_segment")
+                   .agg(F.sum("n").alias("num_reviews"), F.sum("total").alias("total"), F.sum("low").alias("low")))
+    return per_segment.select("rfm_segment", F.col("num_reviews").cast("bigint"),
+                              half_up_ratio("total", "num_reviews", 2).alias("mean_score"),
+                              half_up_ratio("low", "num_reviews", 2, scale=100).alias("low_score_pct"))

@@ -53,3 +53,8 @@ def return_propensity_model(spark: SparkSession, root: str, cutoff=CUTOFF, horiz
     scored, _auc = propensity.fit_and_score(
         propensity.labelled_features(segments, purchases, cutoff, horizon))
     return scored
+
+
+def late_delivery_return_rates(spark: SparkSession, root: str) -> DataFrame:
+    """90-day return rate by whether the first delivered order arrived late."""
+    return churn.late_first_delivery_return_rates(read_table(spark, root, "purchases"))

@@ -68,4 +68,6 @@ JOBS = {
     "streaming_daily_revenue": streams.streaming_daily_revenue,
     "streaming_order_quarantine": streams.streaming_order_quarantine,
     "buyer_first_order_refresh": streams.buyer_first_order_refresh,
+    "segment_review_scores": segmentation.segment_review_scores,
+    "late_delivery_return_rates": churn.late_delivery_return_rates,
 }

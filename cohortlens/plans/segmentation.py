@@ -153,3 +153,10 @@ def export_segment_lists(spark: SparkSession, root: str, output: str | None = No
     lists = _segments(spark, root).select(*SEGMENT_LIST_COLUMNS)
     lists.write.mode("overwrite").partitionBy("rfm_segment").parquet(output)
     return spark.read.schema(lists.schema).parquet(output).select(*SEGMENT_LIST_COLUMNS)
+
+
+def segment_review_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Mean review score and low-score share per segment."""
+    purchases, lines = _orders_and_lines(spark, root)
+    return segments.segment_review_scores(rfm.rfm_segments(purchases, lines), purchases, lines,
+                                          read_table(spark, root, "reviews"))
