@@ -1,0 +1,42 @@
+"""Joins on keys that may be hot.
+
+A many-to-one join on a customer key sends every order of a customer to one
+task; an account holding a third of all orders would make that task a third
+of the job.  ``split_hot_join`` counts rows per key first (a partial
+aggregation), takes the keys with at least ``hot_rows`` rows, and joins those
+rows against a broadcast of their few matching rows on the other side, so
+they stay in the tasks that read them.  All other keys take the ordinary
+shuffle join.  The hot-key list is capped at ``max_hot_keys`` (hottest
+first); keys beyond the cap simply take the ordinary path, so the result is
+the same either way.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+HOT_ROWS = 1_000_000
+MAX_HOT_KEYS = 10_000
+
+
+def hot_keys(df: DataFrame, key: Sequence[str], hot_rows: int = HOT_ROWS,
+             max_hot_keys: int = MAX_HOT_KEYS) -> DataFrame:
+    """Keys holding at least ``hot_rows`` rows of ``df``, at most ``max_hot_keys``."""
+    counts = df.groupBy(*key).agg(F.count(F.lit(1)).alias("_rows"))
+    return (counts.filter(F.col("_rows") >= hot_rows)
+            .orderBy(F.col("_rows").desc()).limit(max_hot_keys).select(*key))
+
+
+def split_hot_join(big: DataFrame, small: DataFrame, key: str | Sequence[str], how: str = "inner",
+                   hot_rows: int = HOT_ROWS, max_hot_keys: int = MAX_HOT_KEYS) -> DataFrame:
+    """``big.join(small, key, how)`` for ``how`` in inner / left, where
+    ``small`` has at most one row per key (many-to-one)."""
+    key = [key] if isinstance(key, str) else list(key)
+    hot = F.broadcast(hot_keys(big, key, hot_rows, max_hot_keys))
+    big_hot = big.join(hot, key, "left_semi")
+    big_cold = big.join(hot, key, "left_anti")
+    small_hot = small.join(hot, key, "left_semi")
+    return big_hot.join(F.broadcast(small_hot), key, how).unionByName(big_cold.join(small, key, how))

@@ -51,7 +51,8 @@ def stream_source(spark: SparkSession, folder: str, pattern: str | None = None,
     return reader.parquet(folder)
 
 
-def _drop_local_repeats(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def drop_local_repeats(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Drop repeated rows within each Arrow batch of a partition (stateless)."""
     for pdf in batches:
         yield pdf.drop_duplicates()
 
@@ -95,7 +96,7 @@ def cell_changes(purchases: DataFrame, status: str = DELIVERED) -> DataFrame:
     pairs = (purchases.filter((F.col("order_status") == F.lit(status)) & F.col("customer_id").isNotNull()
                               & F.col(PURCHASE_TS).isNotNull())
              .select("customer_id", month_index(PURCHASE_TS).alias("month_idx")))
-    local = pairs.mapInPandas(_drop_local_repeats, PAIRS)
+    local = pairs.mapInPandas(drop_local_repeats, PAIRS)
     return local.groupBy("customer_id").applyInPandasWithState(
         _update_customer, CHANGES, STATE, "append", GroupStateTimeout.NoTimeout)
 

@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cohortlens.functions.rounding import money
 from cohortlens.operators.orders import DELIVERED, PURCHASE_TS, order_line_totals
 from cohortlens.session import materialize
+from cohortlens.streaming.cohort_retention import drop_local_repeats
 from cohortlens.streaming.epochs import read_epochs, write_epoch
 
 PAIRS = T.StructType([T.StructField("customer_id", T.StringType()),
@@ -31,11 +32,18 @@ DAILY = T.StructType([T.StructField("purchase_date", T.DateType()), T.StructFiel
                       T.StructField("revenue", T.DecimalType(38, 2))])
 
 
+ORDERS = T.StructType([T.StructField("order_id", T.StringType()), T.StructField("customer_id", T.StringType()),
+                       T.StructField(PURCHASE_TS, T.TimestampNTZType())])
+
+
 def new_orders(source: DataFrame, status: str = DELIVERED) -> DataFrame:
-    return (source.filter((F.col("order_status") == F.lit(status)) & F.col("customer_id").isNotNull()
+    """Delivered orders, each order id once across all micro-batches.  Copies
+    are first dropped inside each input partition, so a large group of copies
+    reaches the state store as one row per task."""
+    rows = (source.filter((F.col("order_status") == F.lit(status)) & F.col("customer_id").isNotNull()
                           & F.col(PURCHASE_TS).isNotNull())
-            .select("order_id", "customer_id", PURCHASE_TS)
-            .dropDuplicates(["order_id"]))
+            .select("order_id", "customer_id", PURCHASE_TS))
+    return rows.mapInPandas(drop_local_repeats, ORDERS).dropDuplicates(["order_id"])
 
 
 def current_table(spark: SparkSession, daily_dir: str, upto: int | None = None) -> DataFrame:

@@ -1,0 +1,29 @@
+"""The hot-key split join equals the plain join, whichever keys are hot."""
+
+import pytest
+
+from cohortlens.operators import cohorts
+from cohortlens.operators.joins import hot_keys, split_hot_join
+from cohortlens.sources.tables import read_table
+from tests.conftest import data_dir
+
+
+@pytest.mark.parametrize("hot_rows, max_hot", [(1, 3), (5, 10_000), (10**9, 10)])
+def test_split_join_equals_plain_join(spark, hot_rows, max_hot):
+    # made-up rows: key "hot" holds most of the left side, "none" has no match
+    big = spark.createDataFrame([("hot", i) for i in range(40)] + [("a", 1), ("b", 2), ("none", 3)],
+                                "k string, v int")
+    small = spark.createDataFrame([("hot", "H"), ("a", "A"), ("b", "B"), ("c", "C")], "k string, w string")
+    for how in ("inner", "left"):
+        got = split_hot_join(big, small, "k", how, hot_rows, max_hot)
+        want = big.join(small, "k", how)
+        assert sorted(got.collect(), key=str) == sorted(want.collect(), key=str)
+
+
+def test_order_periods_with_hot_placeholder(spark):
+    purchases = read_table(spark, data_dir("odd"), "purchases")
+    hot = hot_keys(purchases.filter("customer_id is not null"), ["customer_id"], 50).collect()
+    assert hot, "the placeholder account should be hot at 50 rows"
+    split = cohorts.order_periods(purchases, hot_rows=50)
+    plain = cohorts.order_periods(purchases, hot_rows=10**12)
+    assert sorted(split.collect()) == sorted(plain.collect())
