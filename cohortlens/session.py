@@ -21,7 +21,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Uses ``spark.checkpoint.dir`` from the session.  Only when it is unset and
     Spark runs in local mode (tests, notebooks on one machine) is a private
-    folder made and recorded in the session; a cluster without the setting is
+    folder made and set as the context's checkpoint folder; a cluster without the setting is
     an error, because a machine-local folder is not visible to executors.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
@@ -32,8 +32,9 @@ def checkpoint_root(spark: SparkSession) -> str:
         if not master.startswith("local"):
             raise RuntimeError(
                 f"set {CHECKPOINT_CONF} to a folder shared by all executors")
+        # The setting is a core one and cannot change in a running session;
+        # the context's checkpoint folder can, and is read back above.
         root = tempfile.mkdtemp(prefix="cohortlens-ckpt-")
-        spark.conf.set(CHECKPOINT_CONF, root)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

@@ -19,7 +19,7 @@ def spark():
                .config("spark.sql.session.timeZone", "UTC")
                .getOrCreate())
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="cohortlens-test-ckpt-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="cohortlens-test-ckpt-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
