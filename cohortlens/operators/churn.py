@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortlens.functions.calendar import month_label_of
-from cohortlens.functions.rounding import half_up_ratio
+from cohortlens.functions.rounding import cents, half_up_decimal, half_up_ratio
 from cohortlens.operators.orders import (DELIVERED, PURCHASE_TS, delivered_orders, unique_lines,
                                          unique_orders)
 from cohortlens.operators.ranking import ROWS_PER_RANGE, add_row_number
@@ -275,3 +275,37 @@ def late_first_delivery_return_rates(purchases: DataFrame, horizon: int = 90, st
     return grouped.select("first_delivery", F.col("num_eligible").cast("bigint"),
                           F.col("num_returned").cast("bigint"),
                           half_up_ratio("num_returned", "num_eligible", 2, scale=100).alias("return_pct"))
+
+
+def first_order_payments(payments: DataFrame) -> DataFrame:
+    """Per order of the payment table: ``order_id, payment_installments``
+    (the largest instalment count among its payment rows) and ``paid`` (the
+    sum of its distinct payment rows; copies share ``payment_sequential``)."""
+    rows = (payments.groupBy("order_id", "payment_sequential")
+            .agg(F.max("payment_installments").alias("inst"), F.max("payment_value").alias("value")))
+    return rows.groupBy("order_id").agg(F.max("inst").alias("payment_installments"),
+                                        F.sum("value").alias("paid"))
+
+
+def installment_return_rates(purchases: DataFrame, payments: DataFrame, horizon: int = 90,
+                             status: str = DELIVERED, rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
+    """N-day return rate and first-order spend by the instalment count of the
+    first delivered order: ``payment_installments`` (null when that order has
+    no payment row), eligible and returned customers, ``return_pct`` and
+    ``avg_first_order_paid`` (mean paid amount of those first orders, half up
+    to cents).  Buyers who spread a first purchase over many instalments may
+    be stretched and come back less often."""
+    firsts = first_two(numbered_orders(purchases, status, rows_per_range))
+    last = latest_date(purchases, status)
+    tagged = (firsts.filter(eligible(F.col("first_date"), last, horizon))
+              .join(first_order_payments(payments), F.col("first_order_id") == F.col("order_id"), "left")
+              .select("payment_installments", "paid",
+                      returned(F.col("first_date"), F.col("second_date"), horizon).alias("back")))
+    grouped = tagged.groupBy("payment_installments").agg(
+        F.count(F.lit(1)).alias("num_eligible"), F.count_if("back").alias("num_returned"),
+        F.sum("paid").alias("paid"), F.count("paid").alias("num_paid"))
+    return grouped.select(
+        F.col("payment_installments").cast("int"), F.col("num_eligible").cast("bigint"),
+        F.col("num_returned").cast("bigint"),
+        half_up_ratio("num_returned", "num_eligible", 2, scale=100).alias("return_pct"),
+        half_up_decimal(cents("paid"), "num_paid").alias("avg_first_order_paid"))

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlens.functions.calendar import month_index, month_label, month_label_of
+from cohortlens.functions.calendar import month_index, month_label, month_label_of, week_index, week_start
 from cohortlens.functions.rounding import cents, half_up_decimal, half_up_ratio, money
 from cohortlens.operators.joins import HOT_ROWS, split_hot_join
 from cohortlens.operators.orders import (DELIVERED, PURCHASE_TS, delivered_orders,
@@ -26,11 +26,13 @@ from cohortlens.operators.orders import (DELIVERED, PURCHASE_TS, delivered_order
 MAX_PERIOD = 6
 
 
-def customer_months(purchases: DataFrame, status: str = DELIVERED) -> DataFrame:
+def customer_months(purchases: DataFrame, status: str = DELIVERED,
+                    period_index=month_index) -> DataFrame:
     """Distinct ``customer_id, month_idx`` of delivered orders, with the
-    customer's ``cohort_idx`` (their earliest month)."""
+    customer's ``cohort_idx`` (their earliest month).  ``period_index`` maps
+    a purchase time to a calendar period; weeks work the same way."""
     pairs = (delivered_orders(purchases, status)
-             .select("customer_id", month_index(PURCHASE_TS).alias("month_idx"))
+             .select("customer_id", period_index(PURCHASE_TS).alias("month_idx"))
              .distinct())
     return pairs.withColumn(
         "cohort_idx", F.min("month_idx").over(Window.partitionBy("customer_id")))
@@ -73,10 +75,11 @@ def cohort_sizes(purchases: DataFrame, status: str = DELIVERED) -> DataFrame:
             .select(month_label("cohort_idx").alias("cohort_month"), "num_customers"))
 
 
-def activity_grid(purchases: DataFrame, status: str = DELIVERED) -> DataFrame:
+def activity_grid(purchases: DataFrame, status: str = DELIVERED,
+                  period_index=month_index) -> DataFrame:
     """``cohort_idx, period_number, num_active_customers`` for every cell with
     a buyer.  A customer counts once per period; no upper cut."""
-    months = customer_months(purchases, status)
+    months = customer_months(purchases, status, period_index)
     return (months.groupBy("cohort_idx", (F.col("month_idx") - F.col("cohort_idx")).alias("period_number"))
             .agg(F.count(F.lit(1)).alias("num_active_customers")))
 
@@ -109,6 +112,27 @@ def cohort_retention(purchases: DataFrame, status: str = DELIVERED,
     return retention_columns(grid)
 
 
+MAX_WEEK = 12
+
+
+def cohort_retention_weekly(purchases: DataFrame, status: str = DELIVERED,
+                            max_period: int = MAX_WEEK) -> DataFrame:
+    """Weekly cohort retention for offsets 0 to ``max_period`` weeks:
+    ``cohort_week`` (the Monday opening the week of the first delivered
+    order), ``period_number`` (Monday-to-Sunday weeks crossed since), active
+    buyers, cohort size and ``retention_pct`` half up to 2 places.  The grid
+    is sparse like the monthly one; weeks suit campaigns that move faster
+    than a month."""
+    grid = _with_cohort_size(activity_grid(purchases, status, week_index)) \
+        .filter(F.col("period_number").between(0, max_period))
+    return grid.select(
+        week_start("cohort_idx").alias("cohort_week"),
+        F.col("period_number").cast("bigint"),
+        F.col("num_active_customers").cast("bigint"),
+        F.col("cohort_size").cast("bigint"),
+        half_up_ratio("num_active_customers", "cohort_size", 2, scale=100).alias("retention_pct"))
+
+
 def retention_columns(grid: DataFrame) -> DataFrame:
     return grid.select(
         month_label("cohort_idx").alias("cohort_month"),

@@ -58,3 +58,9 @@ def return_propensity_model(spark: SparkSession, root: str, cutoff=CUTOFF, horiz
 def late_delivery_return_rates(spark: SparkSession, root: str) -> DataFrame:
     """90-day return rate by whether the first delivered order arrived late."""
     return churn.late_first_delivery_return_rates(read_table(spark, root, "purchases"))
+
+
+def payment_installment_risk(spark: SparkSession, root: str) -> DataFrame:
+    """90-day return rate and first-order spend by the first order's instalment count."""
+    return churn.installment_return_rates(read_table(spark, root, "purchases"),
+                                          read_table(spark, root, "payments"))

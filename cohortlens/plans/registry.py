@@ -70,4 +70,6 @@ JOBS = {
     "buyer_first_order_refresh": streams.buyer_first_order_refresh,
     "segment_review_scores": segmentation.segment_review_scores,
     "late_delivery_return_rates": churn.late_delivery_return_rates,
+    "cohort_retention_weekly": retention.cohort_retention_weekly,
+    "payment_installment_risk": churn.payment_installment_risk,
 }

@@ -79,3 +79,8 @@ def cohort_retention_by_state(spark: SparkSession, root: str) -> DataFrame:
     """Monthly cohort retention split by customer state."""
     return cohorts.cohort_retention_by_state(_purchases(spark, root),
                                              read_table(spark, root, "buyers"))
+
+
+def cohort_retention_weekly(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly cohort retention for week offsets 0 to 12."""
+    return cohorts.cohort_retention_weekly(_purchases(spark, root))
