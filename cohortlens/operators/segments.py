@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlens.functions.hashing import uniform_from_key
+from cohortlens.functions.hashing import uniform_from_key, weighted_label
 from cohortlens.functions.labels import segment_label
 from cohortlens.functions.rounding import cents, half_up_ratio, money
 from cohortlens.operators.orders import (DELIVERED, buyer_states, delivered_orders, unique_lines,
@@ -212,3 +212,17 @@ def segment_review_scores(segments: DataFrame, purchases: DataFrame, lines: Data
     return per_segment.select("rfm_segment", F.col("num_reviews").cast("bigint"),
                               half_up_ratio("total", "num_reviews", 2).alias("mean_score"),
                               half_up_ratio("low", "num_reviews", 2, scale=100).alias("low_score_pct"))
+
+
+# Campaign arms and their relative weights: one in ten targets is held out.
+CAMPAIGN_ARMS = (("control", 1.0), ("test", 9.0))
+ARM_SEED = "campaign-arms"
+
+
+def campaign_test_arms(targets: DataFrame, arms=CAMPAIGN_ARMS, seed: int | str = ARM_SEED) -> DataFrame:
+    """Campaign targets split into arms by relative weight.  The arm depends
+    only on the seed and the customer id, so a customer keeps their arm when
+    the list is rebuilt, and the hold-out share is the same in every spend
+    band."""
+    return targets.select("customer_id", "monetary", "target_rank",
+                          weighted_label("customer_id", arms, seed).alias("campaign_arm"))

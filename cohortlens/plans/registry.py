@@ -72,4 +72,5 @@ JOBS = {
     "late_delivery_return_rates": churn.late_delivery_return_rates,
     "cohort_retention_weekly": retention.cohort_retention_weekly,
     "payment_installment_risk": churn.payment_installment_risk,
+    "campaign_test_arms": segmentation.campaign_test_arms,
 }

@@ -95,6 +95,11 @@ def campaign_targets(spark: SparkSession, root: str) -> DataFrame:
     return segments.campaign_targets(_segments(spark, root))
 
 
+def campaign_test_arms(spark: SparkSession, root: str) -> DataFrame:
+    """At-risk high-value targets, each placed in a control or test arm."""
+    return segments.campaign_test_arms(segments.campaign_targets(_segments(spark, root)))
+
+
 def top_customers_by_revenue(spark: SparkSession, root: str) -> DataFrame:
     """The 100 customers with the highest delivered spend."""
     return segments.top_customers(rfm.rfm_metrics(*_orders_and_lines(spark, root)), 100)
