@@ -309,3 +309,24 @@ def installment_return_rates(purchases: DataFrame, payments: DataFrame, horizon:
         F.col("num_returned").cast("bigint"),
         half_up_ratio("num_returned", "num_eligible", 2, scale=100).alias("return_pct"),
         half_up_decimal(cents("paid"), "num_paid").alias("avg_first_order_paid"))
+
+
+def first_review_return_rates(purchases: DataFrame, reviews: DataFrame, horizon: int = 90,
+                              status: str = DELIVERED, rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
+    """N-day return rate by the review score of the first delivered order:
+    ``first_review_score`` is the lowest score given to that order (null when
+    it has no scored review), then eligible and returned customers and
+    ``return_pct``.  Shows whether a poor first experience drives churn."""
+    firsts = first_two(numbered_orders(purchases, status, rows_per_range))
+    last = latest_date(purchases, status)
+    scores = (reviews.filter(F.col("review_score").isNotNull())
+              .groupBy("order_id").agg(F.min("review_score").alias("first_review_score")))
+    tagged = (firsts.filter(eligible(F.col("first_date"), last, horizon))
+              .join(scores, F.col("first_order_id") == F.col("order_id"), "left")
+              .select("first_review_score",
+                      returned(F.col("first_date"), F.col("second_date"), horizon).alias("back")))
+    grouped = tagged.groupBy("first_review_score").agg(F.count(F.lit(1)).alias("num_eligible"),
+                                                       F.count_if("back").alias("num_returned"))
+    return grouped.select(F.col("first_review_score").cast("int"), F.col("num_eligible").cast("bigint"),
+                          F.col("num_returned").cast("bigint"),
+                          half_up_ratio("num_returned", "num_eligible", 2, scale=100).alias("return_pct"))

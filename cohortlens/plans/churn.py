@@ -64,3 +64,9 @@ def payment_installment_risk(spark: SparkSession, root: str) -> DataFrame:
     """90-day return rate and first-order spend by the first order's instalment count."""
     return churn.installment_return_rates(read_table(spark, root, "purchases"),
                                           read_table(spark, root, "payments"))
+
+
+def first_review_return_rates(spark: SparkSession, root: str) -> DataFrame:
+    """90-day return rate by the lowest review score of the first delivered order."""
+    return churn.first_review_return_rates(read_table(spark, root, "purchases"),
+                                           read_table(spark, root, "reviews"))

@@ -73,4 +73,5 @@ JOBS = {
     "cohort_retention_weekly": retention.cohort_retention_weekly,
     "payment_installment_risk": churn.payment_installment_risk,
     "campaign_test_arms": segmentation.campaign_test_arms,
+    "first_review_return_rates": churn.first_review_return_rates,
 }

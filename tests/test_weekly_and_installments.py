@@ -1,4 +1,5 @@
-"""Weekly cohorts and instalment return rates on small hand-built orders,
+"""Weekly cohorts, and return rates by instalment count and review score,
+on small hand-built orders,
 checked against values worked out by hand."""
 
 import datetime as dt
@@ -75,3 +76,25 @@ def test_installment_return_rates_by_first_order(spark):
         1: (1, 0, 0.0, Decimal("55.55")),
         None: (1, 0, 0.0, None),
     }
+
+
+def test_first_review_return_rates_use_the_lowest_score(spark):
+    from cohortlens.schemas import REVIEWS
+
+    rows = [
+        _order("x1", "x", "2021-01-01"), _order("x2", "x", "2021-02-01"),
+        _order("y1", "y", "2021-01-02"),
+        _order("z1", "z", "2021-01-03"), _order("z2", "z", "2021-01-04"),
+        _order("v1", "v", "2021-07-25"),
+    ]
+    reviews = [
+        ("r1", "x1", 4, None, _ts("2021-01-05"), None), ("r2", "x1", 2, "late", _ts("2021-01-06"), None),
+        ("r3", "x2", 1, None, _ts("2021-02-05"), None),  # reviews of later orders do not count
+        ("r4", "y1", None, None, _ts("2021-01-07"), None),  # a review without a score
+        ("r5", "z1", 5, None, _ts("2021-01-07"), None),
+    ]
+    purchases = spark.createDataFrame(rows, PURCHASES)
+    rev = spark.createDataFrame(reviews, REVIEWS)
+    got = {r["first_review_score"]: (r["num_eligible"], r["num_returned"], r["return_pct"])
+           for r in churn.first_review_return_rates(purchases, rev).collect()}
+    assert got == {2: (1, 1, 100.0), None: (1, 0, 0.0), 5: (1, 1, 100.0)}
