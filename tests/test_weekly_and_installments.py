@@ -1,6 +1,5 @@
 """Weekly cohorts, and return rates by instalment count and review score,
-on small hand-built orders,
-checked against values worked out by hand."""
+on small hand-built orders checked against values worked out by hand."""
 
 import datetime as dt
 
