@@ -102,17 +102,20 @@ def segment_return_rates(segments: DataFrame, purchases: DataFrame, cutoff,
            .groupBy("customer_id").agg(F.min("d").alias("next_date")))
     last = latest_date(purchases, status)
     tagged = segments.select("customer_id", "rfm_segment").join(nxt, "customer_id", "left")
-    parts = []
+    aggs = []
     for n in horizons:
         open_window = F.date_add(cutoff_col, n) <= last
         back = F.coalesce(F.datediff("next_date", cutoff_col) <= n, F.lit(False))
-        parts.append(tagged.groupBy("rfm_segment").agg(
-            F.lit(n).cast("int").alias("horizon_days"),
-            F.count_if(open_window).cast("bigint").alias("num_eligible"),
-            F.count_if(open_window & back).cast("bigint").alias("num_returned")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+        aggs += [F.count_if(open_window).alias(f"e{n}"), F.count_if(open_window & back).alias(f"r{n}")]
+    # one pass over the customers for every horizon, then one row per horizon
+    grouped = tagged.groupBy("rfm_segment").agg(*aggs)
+    rows = F.explode(F.array(*[F.struct(F.lit(n).alias("horizon_days"), F.col(f"e{n}").alias("num_eligible"),
+                                        F.col(f"r{n}").alias("num_returned")) for n in horizons]))
+    out = grouped.select("rfm_segment", rows.alias("h")).select(
+        "rfm_segment",
+        F.col("h.horizon_days").cast("int").alias("horizon_days"),
+        F.col("h.num_eligible").cast("bigint").alias("num_eligible"),
+        F.col("h.num_returned").cast("bigint").alias("num_returned"))
     return _rates(out)
 
 
