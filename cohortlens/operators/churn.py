@@ -4,8 +4,10 @@ Churn is read as *failure to return*: a customer churned at horizon N if no
 second delivered order followed the first within N days.  Each customer's
 delivered orders are numbered by purchase time (then order id) with the
 range-split numbering, so a placeholder account holding a large share of
-orders is spread over many tasks; first, second and consecutive orders are
-then equi-joins on the unique ``(customer_id, seq)`` key.
+orders is spread over many tasks; consecutive orders are then equi-joins on
+the unique ``(customer_id, seq)`` key.  Analyses that need only the first and
+second order use a per-customer window limited to two rows, which Spark
+applies inside each task before the shuffle.
 
 Day gaps compare dates with the time of day dropped.  A customer is
 *eligible* at horizon N when their first order date is at least N days
@@ -51,6 +53,19 @@ def first_two(numbered: DataFrame) -> DataFrame:
                  F.min(F.when(F.col("seq") == 2, F.col("order_date"))).alias("second_date")))
 
 
+def first_two_orders(purchases: DataFrame, status: str = DELIVERED) -> DataFrame:
+    """``first_two`` of each customer's delivered orders, without numbering
+    them all.  ``row_number() <= 2`` per customer is planned with a window
+    group limit: each task keeps at most two rows per customer before the
+    shuffle, so a customer holding a third of all orders still sends only two
+    rows per task, and nothing is written or ranked beyond those rows."""
+    orders = unique_orders(delivered_orders(purchases, status)) \
+        .withColumn("order_date", F.to_date(PURCHASE_TS))
+    w = Window.partitionBy("customer_id").orderBy(F.col(PURCHASE_TS).asc_nulls_first(),
+                                                  F.col("order_id").asc_nulls_first())
+    return first_two(orders.withColumn("seq", F.row_number().over(w)).filter(F.col("seq") <= 2))
+
+
 def latest_date(purchases: DataFrame, status: str = DELIVERED):
     """Latest delivered purchase date, as a scalar subquery column."""
     return delivered_orders(purchases, status).agg(F.max(F.to_date(PURCHASE_TS))).scalar()
@@ -72,10 +87,10 @@ def _rates(df: DataFrame) -> DataFrame:
         .alias("churn_pct"))
 
 
-def return_rates(purchases: DataFrame, horizons: Sequence[int] = HORIZONS, status: str = DELIVERED,
-                 rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
+def return_rates(purchases: DataFrame, horizons: Sequence[int] = HORIZONS,
+                 status: str = DELIVERED) -> DataFrame:
     """Share of eligible customers with a second order within N days."""
-    firsts = first_two(numbered_orders(purchases, status, rows_per_range))
+    firsts = first_two_orders(purchases, status)
     last = latest_date(purchases, status)
     aggs = []
     for n in horizons:
@@ -133,8 +148,7 @@ def repeat_gap_distribution(purchases: DataFrame, width: int = 30, cap: int = 36
                        half_up_ratio("num_gaps", "all", 2, scale=100).alias("pct_of_gaps"))
 
 
-def return_time_survival(purchases: DataFrame, status: str = DELIVERED,
-                         rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
+def return_time_survival(purchases: DataFrame, status: str = DELIVERED) -> DataFrame:
     """Kaplan-Meier curve of days from first to second delivered order.
 
     Customers without a second order are censored at the latest delivered
@@ -142,7 +156,7 @@ def return_time_survival(purchases: DataFrame, status: str = DELIVERED,
     running sums and the running product, so the curve costs one small
     table however many customers there are.
     """
-    firsts = first_two(numbered_orders(purchases, status, rows_per_range))
+    firsts = first_two_orders(purchases, status)
     last = latest_date(purchases, status)
     times = firsts.select(
         F.when(F.col("second_date").isNotNull(), F.datediff("second_date", "first_date"))
@@ -205,14 +219,14 @@ def chi2_p_value(x: pd.Series, dof: pd.Series) -> pd.Series:
                       for a, b in zip(x, dof)], dtype="float64")
 
 
-def cohort_return_chi_square(purchases: DataFrame, horizon: int = 90, status: str = DELIVERED,
-                             rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
+def cohort_return_chi_square(purchases: DataFrame, horizon: int = 90,
+                             status: str = DELIVERED) -> DataFrame:
     """Pearson's test of whether N-day return rates differ between cohorts.
 
     The contingency table has one row per cohort month, so everything after
     the per-customer step runs on a table of at most a few hundred rows.
     """
-    firsts = first_two(numbered_orders(purchases, status, rows_per_range))
+    firsts = first_two_orders(purchases, status)
     last = latest_date(purchases, status)
     ok = eligible(F.col("first_date"), last, horizon)
     table = (firsts.filter(ok)
@@ -239,9 +253,9 @@ def cohort_return_chi_square(purchases: DataFrame, horizon: int = 90, status: st
 
 
 def first_category_return_rates(purchases: DataFrame, lines: DataFrame, horizon: int = 90,
-                                status: str = DELIVERED, rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
+                                status: str = DELIVERED) -> DataFrame:
     """N-day return rate by the product categories of the first order."""
-    firsts = first_two(numbered_orders(purchases, status, rows_per_range))
+    firsts = first_two_orders(purchases, status)
     last = latest_date(purchases, status)
     firsts = firsts.filter(eligible(F.col("first_date"), last, horizon)).select(
         "customer_id", F.col("first_order_id").alias("order_id"),
@@ -255,13 +269,12 @@ def first_category_return_rates(purchases: DataFrame, lines: DataFrame, horizon:
                           half_up_ratio("num_returned", "num_eligible", 2, scale=100).alias("return_pct"))
 
 
-def late_first_delivery_return_rates(purchases: DataFrame, horizon: int = 90, status: str = DELIVERED,
-                                     rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
+def late_first_delivery_return_rates(purchases: DataFrame, horizon: int = 90,
+                                     status: str = DELIVERED) -> DataFrame:
     """N-day return rate split by how the first delivered order arrived
     against its promised date: 'late', 'on_time_or_early' or 'unknown' (no
     delivery or estimate time)."""
-    numbered = numbered_orders(purchases, status, rows_per_range)
-    firsts = first_two(numbered)
+    firsts = first_two_orders(purchases, status)
     last = latest_date(purchases, status)
     times = (purchases.select("order_id", "order_delivered_timestamp", "order_estimated_delivery_date")
              .dropDuplicates(["order_id"]))
@@ -291,14 +304,14 @@ def first_order_payments(payments: DataFrame) -> DataFrame:
 
 
 def installment_return_rates(purchases: DataFrame, payments: DataFrame, horizon: int = 90,
-                             status: str = DELIVERED, rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
+                             status: str = DELIVERED) -> DataFrame:
     """N-day return rate and first-order spend by the instalment count of the
     first delivered order: ``payment_installments`` (null when that order has
     no payment row), eligible and returned customers, ``return_pct`` and
     ``avg_first_order_paid`` (mean paid amount of those first orders, half up
     to cents).  Buyers who spread a first purchase over many instalments may
     be stretched and come back less often."""
-    firsts = first_two(numbered_orders(purchases, status, rows_per_range))
+    firsts = first_two_orders(purchases, status)
     last = latest_date(purchases, status)
     tagged = (firsts.filter(eligible(F.col("first_date"), last, horizon))
               .join(first_order_payments(payments), F.col("first_order_id") == F.col("order_id"), "left")
@@ -315,12 +328,12 @@ def installment_return_rates(purchases: DataFrame, payments: DataFrame, horizon:
 
 
 def first_review_return_rates(purchases: DataFrame, reviews: DataFrame, horizon: int = 90,
-                              status: str = DELIVERED, rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
+                              status: str = DELIVERED) -> DataFrame:
     """N-day return rate by the review score of the first delivered order:
     ``first_review_score`` is the lowest score given to that order (null when
     it has no scored review), then eligible and returned customers and
     ``return_pct``.  Shows whether a poor first experience drives churn."""
-    firsts = first_two(numbered_orders(purchases, status, rows_per_range))
+    firsts = first_two_orders(purchases, status)
     last = latest_date(purchases, status)
     scores = (reviews.filter(F.col("review_score").isNotNull())
               .groupBy("order_id").agg(F.min("review_score").alias("first_review_score")))

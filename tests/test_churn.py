@@ -68,3 +68,36 @@ def test_propensity_model_beats_chance_on_held_out_customers(spark):
     assert all(0.0 <= r["return_probability"] <= 1.0 for r in rows)
     assert any(r["is_holdout"] for r in rows) and not all(r["is_holdout"] for r in rows)
     assert auc > 0.5
+
+
+def test_first_two_orders_keep_two_rows_per_customer_before_the_shuffle(spark):
+    import datetime as dt
+    import random
+
+    from cohortlens.schemas import PURCHASES
+
+    rng = random.Random(5)
+    base = dt.datetime(2021, 1, 1)
+    rows = []
+    for i in range(600):
+        # one hot customer holds about a third of the orders; equal times tie-break on order id
+        cust = "hot" if i % 3 == 0 else f"c{rng.randrange(80)}"
+        rows.append((f"o{i:04d}", cust, "delivered", base + dt.timedelta(days=rng.randrange(40)), None, None))
+    rows += [rows[0], rows[3]]  # copies of orders count once
+    rows.append(("x1", "c1", "canceled", base - dt.timedelta(days=9), None, None))
+    purchases = spark.createDataFrame(rows, PURCHASES).repartition(6)
+    firsts = churn.first_two_orders(purchases)
+    plan = firsts._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in plan and "Partial" in plan
+    by_customer = {}
+    for oid, cust, status, ts, _, _ in set(rows):
+        if status == "delivered":
+            by_customer.setdefault(cust, []).append((ts, oid))
+    want = {}
+    for cust, orders in by_customer.items():
+        orders.sort()
+        second = orders[1][0].date() if len(orders) > 1 else None
+        want[cust] = (orders[0][0], orders[0][0].date(), orders[0][1], second)
+    got = {r["customer_id"]: (r["first_ts"], r["first_date"], r["first_order_id"], r["second_date"])
+           for r in firsts.collect()}
+    assert got == want
