@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlens.llm.fingerprints import edited_fingerprints, resemblance, sketch_text
 from cohortlens.llm.near_dedup import near_duplicate_groups
 
 
@@ -18,3 +19,14 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     groups = near_duplicate_groups(_table(spark, folder, "documents"), shingle_words=3, max_bits=3)
     return groups.select(F.col("id").alias("doc_id"), F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"),
                          F.col("component").alias("component_id"))
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's fingerprint, and how like it those of an edited copy
+    and of the next document are."""
+    rows = edited_fingerprints(_table(spark, folder, "documents"))
+    return rows.select(F.col("id").alias("doc_id"), "n_chars", F.sha2(F.encode("edited", "UTF-8"), 256).alias("edited_sha256"),
+                       sketch_text(F.col("sketch")).alias("fingerprint"),
+                       sketch_text(F.col("edited_sketch")).alias("edited_fingerprint"),
+                       resemblance(F.col("sketch"), F.col("edited_sketch")).alias("near_edited"),
+                       resemblance(F.col("sketch"), F.col("next_sketch")).alias("near_next"))
