@@ -2,17 +2,32 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.llm.fingerprints import edited_fingerprints, resemblance, sketch_text
+from cohortlens.llm.language import identify_language, reference_texts
 from cohortlens.llm.near_dedup import near_duplicate_groups
+from cohortlens.llm.packing import pack
+
+
+def tokenizer_path(folder: str | None = None) -> str:
+    """The word tokenizer's file in ``folder``, by default ``$TOKENIZER_DIR``."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def held_out(parts: int, part: int) -> Column:
+    """Whether a document is kept out of all learning, by a checksum of its id;
+    a document without an id is."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts == part, F.lit(True))
+
+
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's fingerprint and its group of near copies (three-word
     shingles, at most 3 of 64 bits apart)."""
@@ -30,3 +45,18 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
                        sketch_text(F.col("edited_sketch")).alias("edited_fingerprint"),
                        resemblance(F.col("sketch"), F.col("edited_sketch")).alias("near_edited"),
                        resemblance(F.col("sketch"), F.col("next_sketch")).alias("near_next"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents packed into sequences of 2048 tokens, one row per piece."""
+    pieces = pack(_table(spark, folder, "documents"), tokenizer_path(), sequence_tokens=2048, end_id=1)
+    return pieces.select(F.col("id").alias("doc_id"), "start", "length", F.crc32("ids").alias("ids_crc32"),
+                         "doc_tokens", "sequence_id", "offset")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's language, learned from the labels of three quarters of them."""
+    docs = _table(spark, folder, "documents")
+    references = reference_texts(docs.filter(~held_out(4, 2)))
+    return identify_language(docs.select("doc_id", "text"), references).select(
+        "doc_id", held_out(4, 2).alias("held_out"), "lang_pred", F.col("lang_score").alias("score"))
