@@ -11,6 +11,7 @@ from cohortlens.llm.fingerprints import edited_fingerprints, resemblance, sketch
 from cohortlens.llm.language import identify_language, reference_texts
 from cohortlens.llm.near_dedup import near_duplicate_groups
 from cohortlens.llm.packing import pack
+from cohortlens.llm.toxicity import labelled_sample, score_toxicity
 
 
 def tokenizer_path(folder: str | None = None) -> str:
@@ -60,3 +61,12 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     references = reference_texts(docs.filter(~held_out(4, 2)))
     return identify_language(docs.select("doc_id", "text"), references).select(
         "doc_id", held_out(4, 2).alias("held_out"), "lang_pred", F.col("lang_score").alias("score"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity, learned from the labels of three quarters of them."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    labels = _table(spark, folder, "labels").filter(~held_out(4, 2))
+    return score_toxicity(docs, labelled_sample(docs, labels, "toxic")).select(
+        "doc_id", held_out(4, 2).alias("held_out"), F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.3).cast("int").alias("predicted"))
