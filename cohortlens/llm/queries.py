@@ -11,6 +11,7 @@ from cohortlens.llm.fingerprints import edited_fingerprints, resemblance, sketch
 from cohortlens.llm.language import identify_language, reference_texts
 from cohortlens.llm.near_dedup import near_duplicate_groups
 from cohortlens.llm.packing import pack
+from cohortlens.llm.quality_classifier import learn_quality, score_quality
 from cohortlens.llm.toxicity import labelled_sample, score_toxicity
 
 
@@ -70,3 +71,13 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     return score_toxicity(docs, labelled_sample(docs, labels, "toxic")).select(
         "doc_id", held_out(4, 2).alias("held_out"), F.col("toxicity").alias("score"),
         (F.col("toxicity") >= 0.3).cast("int").alias("predicted"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's quality, learned from good examples among four fifths of
+    the labels and from unlabelled text."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    weights = learn_quality(docs, _table(spark, folder, "labels").filter(~held_out(5, 0)))
+    return score_quality(docs, weights).select(
+        "doc_id", held_out(5, 0).alias("held_out"), F.col("quality_score").alias("score"),
+        (F.col("quality_score") >= 0.3).cast("int").alias("predicted"))
