@@ -20,9 +20,11 @@ from operator import eq
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortlens.llm.toxicity import fit_line, labelled_sample
+
 #: Good examples, and as many unlabelled ones, to learn from at most.
 SAMPLE_DOCS = 10_000
 SHAPES = 256
@@ -59,20 +61,21 @@ def form_features(text: str, shapes: WordShapes) -> np.ndarray:
     return out
 
 
-def _features(docs: DataFrame, text_col: str) -> np.ndarray:
-    """The features of a bounded table."""
+def _features(docs: DataFrame, text_col: str, label: Column | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The features and labels of a bounded table."""
     @F.pandas_udf("binary")
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         shapes = WordShapes()
         for batch in batches:
             yield pd.Series([form_features(t or "", shapes).tobytes() for t in batch], dtype=object)
 
-    rows = docs.select(run(F.col(text_col)).alias("x")).collect()
-    return np.frombuffer(b"".join(bytes(r.x) for r in rows), np.float32).reshape(-1, SHAPES + _EXTRA)
+    rows = docs.select(run(F.col(text_col)).alias("x"), (F.lit(True) if label is None else label).alias("y")).collect()
+    return (np.frombuffer(b"".join(bytes(r.x) for r in rows), np.float32).reshape(-1, SHAPES + _EXTRA),
+            np.array([float(r.y) for r in rows]))
 
 
-def fit_positive_unlabelled(good: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 1500, batch: int = 1000,
-                            rate: float = 0.02, decay: float = 1e-5, seed: int = 0) -> np.ndarray:
+def fit_positive_unlabelled(good: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 2500, batch: int = 1000,
+                            rate: float = 0.03, decay: float = 1e-5, seed: int = 0) -> np.ndarray:
     """Weights of a linear model that minimise the non-negative unbiased risk
     with logistic loss; ``prior`` is the share of good ones among ``unlabelled``."""
     rng = np.random.RandomState(seed)
@@ -107,15 +110,24 @@ def learn_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
                   label_col: str = "quality") -> np.ndarray | None:
     """Weights learned from documents labelled 1 and from unlabelled ``docs``.
 
-    The class prior is estimated as the share of ones among ``labels``.  Null
+    The class prior is estimated as the share of ones among ``labels``, which
+    also tell in the end what a weighted sum means as a probability.  Null
     labels and labels without a document are left out; without any good
     document there is nothing to learn and the result is None.
     """
     known = labels.filter(F.col(label_col).isNotNull())
     prior = known.agg(F.avg((F.col(label_col) > 0).cast("double"))).first()[0]
-    good = _features(sample_by_id(docs, known.filter(F.col(label_col) > 0), id_col), text_col)
-    unlabelled = _features(sample_by_id(docs, docs, id_col), text_col)
-    return fit_positive_unlabelled(good, unlabelled, prior) if len(good) and len(unlabelled) else None
+    good, _ = _features(sample_by_id(docs, known.filter(F.col(label_col) > 0), id_col), text_col)
+    unlabelled, _ = _features(sample_by_id(docs, docs, id_col), text_col)
+    if not len(good) or not len(unlabelled):
+        return None
+    weights = fit_positive_unlabelled(good, unlabelled, prior)
+    judged = labelled_sample(docs.select(id_col, text_col), known, label_col, id_col, SAMPLE_DOCS)
+    features, y = _features(judged, text_col, F.col(label_col) > 0)
+    shift, scale = fit_line(features @ weights, y)
+    weights = scale * weights
+    weights[-1] += shift
+    return weights
 
 
 def score_quality(docs: DataFrame, weights: np.ndarray | None, text_col: str = "text") -> DataFrame:

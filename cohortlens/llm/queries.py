@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cohortlens.llm.fingerprints import edited_fingerprints, resemblance, sketch_text
 from cohortlens.llm.language import identify_language, reference_texts
 from cohortlens.llm.near_dedup import near_duplicate_groups
+from cohortlens.llm.neighbours import nearest_neighbours
 from cohortlens.llm.packing import pack
 from cohortlens.llm.quality_classifier import learn_quality, score_quality
 from cohortlens.llm.toxicity import labelled_sample, score_toxicity
@@ -81,3 +82,9 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return score_quality(docs, weights).select(
         "doc_id", held_out(5, 0).alias("held_out"), F.col("quality_score").alias("score"),
         (F.col("quality_score") >= 0.3).cast("int").alias("predicted"))
+
+
+def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The five vectors nearest by cosine to each fiftieth one."""
+    found = nearest_neighbours(_table(spark, folder, "embeddings"), every=50, k=5)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
