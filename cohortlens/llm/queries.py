@@ -8,12 +8,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.llm.fingerprints import edited_fingerprints, resemblance, sketch_text
-from cohortlens.llm.language import identify_language, reference_texts
-from cohortlens.llm.near_dedup import near_duplicate_groups
+from cohortlens.llm.language import UNKNOWN, identify_language, reference_texts
+from cohortlens.llm.mixing import mix_sources
+from cohortlens.llm.near_dedup import keep_one_per_group, near_duplicate_groups
 from cohortlens.llm.neighbours import nearest_neighbours
 from cohortlens.llm.packing import pack
 from cohortlens.llm.quality_classifier import learn_quality, score_quality
+from cohortlens.llm.sharding import shard_rows
 from cohortlens.llm.toxicity import labelled_sample, score_toxicity
+from cohortlens.llm.url_filter import judge_urls, url_host, url_path
 
 
 def tokenizer_path(folder: str | None = None) -> str:
@@ -88,3 +91,66 @@ def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The five vectors nearest by cosine to each fiftieth one."""
     found = nearest_neighbours(_table(spark, folder, "embeddings"), every=50, k=5)
     return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+#: Verdicts on places of the web.
+URL_RULES = (("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"), ("block", "net/es/"),
+             ("block", "net/fr/"))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether to allow or block every page's url.
+
+    A page's path ends in the number of the document taken from it, so that
+    document's quality label is the page's outcome.
+    """
+    pages = _table(spark, folder, "pages").select("page_id", "url")
+    labels = _table(spark, folder, "labels").select("doc_id", "quality")
+    number = F.regexp_extract(url_path(F.col("url")), r"/(\d{1,18})(?:\.\w+)?/?$", 1)
+    outcomes = (pages.select(url_host(F.col("url")).alias("host"), number.try_cast("bigint").alias("doc_id"))
+                .join(labels, "doc_id").select("host", F.col("quality").alias("good")))
+    return judge_urls(pages, outcomes, URL_RULES).select("page_id", "host", "path", "rule", "verdict", "reputation")
+
+
+#: Sources that count as the curated domain; all others are the open web.
+CURATED_SOURCES = ("src1", "src2", "src3", "src4")
+#: Weights of domains, and of languages within them.
+MIX_WEIGHTS = {("curated",): 0.3, ("web",): 0.7, **{
+    (domain, lang): weight for domain in ("curated", "web")
+    for lang, weight in (("en", 0.5), ("de", 0.2), ("fr", 0.2), ("es", 0.1))}}
+
+
+def mix_documents(docs: DataFrame, budget_share: float, max_epochs: int) -> DataFrame:
+    """``docs`` mixed by domain, language and source."""
+    domain = F.when(F.col("source").isin(*CURATED_SOURCES), "curated").otherwise("web")
+    return mix_sources(docs, [domain, F.col("lang"), F.col("source")], MIX_WEIGHTS,
+                       budget_share, max_epochs=max_epochs)
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents of a mix of as many tokens as the corpus has, each used in
+    up to four epochs."""
+    return mix_documents(_table(spark, folder, "documents"), budget_share=1.0, max_epochs=4).select(
+        "doc_id", "lang", "source", "epoch")
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's shard; a shard holds at most 16 MB of text."""
+    docs = _table(spark, folder, "documents").select("doc_id", F.octet_length("text").alias("n_bytes"))
+    return shard_rows(docs, "doc_id", "n_bytes", limit=16 << 20)
+
+
+#: Bits per character beyond which a text is no known language: nearly each letter is a phrase.
+MOST_BITS = 12.0
+
+
+def keep_known_languages(docs: DataFrame) -> DataFrame:
+    """``docs`` without texts that have no letters or fit no language; the columns stay."""
+    found = identify_language(docs, reference_texts(docs.filter(~held_out(4, 2))))
+    return found.filter((F.col("lang_pred") != UNKNOWN) & (F.col("lang_bits") <= MOST_BITS)).select(*docs.columns)
+
+
+def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``docs`` without toxic texts; the columns stay."""
+    sample = labelled_sample(docs.select("doc_id", "text"), labels.filter(~held_out(4, 2)), "toxic")
+    return score_toxicity(docs, sample).filter(F.col("toxicity") < 0.3).select(*docs.columns)
