@@ -29,18 +29,16 @@ from cohortlens.functions.calendar import month_label_of
 from cohortlens.functions.rounding import cents, half_up_decimal, half_up_ratio
 from cohortlens.operators.orders import (DELIVERED, PURCHASE_TS, delivered_orders, unique_lines,
                                          unique_orders)
-from cohortlens.operators.ranking import ROWS_PER_RANGE, add_row_number
+from cohortlens.operators.ranking import add_row_number
 
 HORIZONS = (90, 180, 365)
 
 
-def numbered_orders(purchases: DataFrame, status: str = DELIVERED,
-                    rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
+def numbered_orders(purchases: DataFrame, status: str = DELIVERED) -> DataFrame:
     """Delivered orders with ``order_date`` and ``seq`` (1, 2, ... per customer)."""
     orders = unique_orders(delivered_orders(purchases, status)) \
         .withColumn("order_date", F.to_date(PURCHASE_TS))
-    return add_row_number(orders, [PURCHASE_TS, "order_id"], "seq", group_cols=["customer_id"],
-                          rows_per_range=rows_per_range)
+    return add_row_number(orders, [PURCHASE_TS, "order_id"], "seq", group_cols=["customer_id"])
 
 
 def first_two(numbered: DataFrame) -> DataFrame:
@@ -135,9 +133,9 @@ def segment_return_rates(segments: DataFrame, purchases: DataFrame, cutoff,
 
 
 def repeat_gap_distribution(purchases: DataFrame, width: int = 30, cap: int = 360,
-                            status: str = DELIVERED, rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
+                            status: str = DELIVERED) -> DataFrame:
     """Days between consecutive delivered orders of a customer, in bins."""
-    numbered = numbered_orders(purchases, status, rows_per_range).select("customer_id", "seq", "order_date")
+    numbered = numbered_orders(purchases, status).select("customer_id", "seq", "order_date")
     prev = numbered.select("customer_id", (F.col("seq") + 1).alias("seq"), F.col("order_date").alias("prev_date"))
     gaps = numbered.join(prev, ["customer_id", "seq"], "inner") \
         .select(F.datediff("order_date", "prev_date").alias("gap"))

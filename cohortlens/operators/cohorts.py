@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions.calendar import month_index, month_label, month_label_of, week_index, week_start
 from cohortlens.functions.rounding import cents, half_up_decimal, half_up_ratio, money
-from cohortlens.operators.joins import HOT_ROWS, split_hot_join
 from cohortlens.operators.orders import (DELIVERED, PURCHASE_TS, delivered_orders,
                                          delivered_with_revenue, unique_orders)
+from cohortlens.session import materialize
 
 MAX_PERIOD = 6
 
@@ -54,14 +54,14 @@ def customer_cohorts(purchases: DataFrame, status: str = DELIVERED) -> DataFrame
             .agg(F.min(month_index(PURCHASE_TS)).alias("cohort_idx")))
 
 
-def order_periods(purchases: DataFrame, status: str = DELIVERED,
-                  hot_rows: int = HOT_ROWS) -> DataFrame:
+def order_periods(purchases: DataFrame, status: str = DELIVERED) -> DataFrame:
     """``order_id, customer_id, cohort_month, order_month, period_number`` per
-    delivered order.  The join to cohorts is on a possibly hot customer key,
-    so customers with at least ``hot_rows`` orders are joined by broadcast."""
+    delivered order.  The cohorts are written once, so the join is a plain one
+    of two tables, in which adaptive execution splits a customer with very many
+    orders."""
     orders = unique_orders(delivered_orders(purchases, status))
-    cohorts = customer_cohorts(purchases, status)
-    return (split_hot_join(orders, cohorts, "customer_id", "inner", hot_rows)
+    cohorts = materialize(customer_cohorts(purchases, status), "cohorts")
+    return (orders.join(cohorts, "customer_id")
             .select("order_id", "customer_id",
                     month_label("cohort_idx").alias("cohort_month"),
                     month_label_of(PURCHASE_TS).alias("order_month"),

@@ -17,7 +17,7 @@ from cohortlens.functions.rounding import half_up_ratio, money
 from cohortlens.operators.orders import (DELIVERED, PURCHASE_TS, buyer_states, delivered_orders,
                                          delivered_with_revenue, order_line_totals, unique_lines,
                                          unique_orders)
-from cohortlens.operators.ranking import ROWS_PER_RANGE, add_row_number
+from cohortlens.operators.ranking import add_row_number
 
 DELIVERY = "order_delivered_timestamp"
 ESTIMATE = "order_estimated_delivery_date"
@@ -38,10 +38,11 @@ def timed_deliveries(purchases: DataFrame, status: str = DELIVERED) -> DataFrame
 
 def delivery_performance_by_state(purchases: DataFrame, buyers: DataFrame,
                                   status: str = DELIVERED) -> DataFrame:
-    orders = timed_deliveries(purchases, status).join(buyer_states(buyers), "customer_id", "left")
-    out = (orders.groupBy("customer_state")
-           .agg(F.count(F.lit(1)).alias("num_orders"), F.sum("delivery_days").alias("days"),
-                F.count_if(F.col("delay_days") > 0).alias("late")))
+    per_customer = (timed_deliveries(purchases, status).groupBy("customer_id")
+                    .agg(F.count(F.lit(1)).alias("num_orders"), F.sum("delivery_days").alias("days"),
+                         F.count_if(F.col("delay_days") > 0).alias("late")))
+    out = (per_customer.join(buyer_states(buyers), "customer_id", "left").groupBy("customer_state")
+           .agg(*[F.sum(c).alias(c) for c in ("num_orders", "days", "late")]))
     return out.select("customer_state", F.col("num_orders").cast("bigint"),
                       half_up_ratio("days", "num_orders", 2).alias("mean_delivery_days"),
                       half_up_ratio("late", "num_orders", 2, scale=100).alias("late_pct"))
@@ -83,7 +84,10 @@ def category_review_scores(purchases: DataFrame, lines: DataFrame, reviews: Data
 
 
 def order_value_histogram(values: DataFrame, width: int = 50, cap: int = 1000) -> DataFrame:
-    bin_start = F.least(F.floor(F.col("order_total") / width) * width, F.lit(cap)).cast("int")
+    """Orders per bin of ``width``; the last bin starts at ``cap`` and orders
+    without a total have a null bin."""
+    floor = F.floor(F.col("order_total") / width) * width
+    bin_start = F.when(floor > cap, F.lit(cap)).otherwise(floor).cast("int")  # F.least would skip a null
     counts = values.groupBy(bin_start.alias("bin_start")).agg(F.count(F.lit(1)).alias("num_orders"))
     from pyspark.sql import Window
 
@@ -141,16 +145,13 @@ def customer_order_summary(purchases: DataFrame, lines: DataFrame, reviews: Data
                       half_up_ratio("score_sum", "score_n", 2).alias("mean_review_score"))
 
 
-def order_sequence_numbers(purchases: DataFrame, status: str = DELIVERED,
-                           rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
+def order_sequence_numbers(purchases: DataFrame, status: str = DELIVERED) -> DataFrame:
     """Gap-free numbers of delivered orders by purchase time: over the whole
     table and within each customer (a hot customer is split across ranges)."""
     orders = unique_orders(delivered_orders(purchases, status))
-    n = orders.count()
-    numbered = add_row_number(orders, [PURCHASE_TS, "order_id"], "order_seq", n=n,
-                              rows_per_range=rows_per_range)
+    numbered = add_row_number(orders, [PURCHASE_TS, "order_id"], "order_seq")
     numbered = add_row_number(numbered, [PURCHASE_TS, "order_id"], "customer_order_seq",
-                              group_cols=["customer_id"], n=n, rows_per_range=rows_per_range)
+                              group_cols=["customer_id"])
     return numbered.select("order_id", "customer_id", "order_seq", "customer_order_seq")
 
 

@@ -3,36 +3,35 @@ single-partition window.
 
 ``row_number() OVER (ORDER BY ...)`` and ``ntile(k) OVER (ORDER BY ...)``
 without ``PARTITION BY`` move every row into one Spark task.  Here the same
-numbers are computed in parallel:
-
-1. Count the rows.  If there are few (at most ``rows_per_range``), one
-   window is cheap and is used directly.
-2. Otherwise range-partition the rows on the whole ordering tuple into
-   ``R = n / rows_per_range`` partitions (Spark samples the tuple, fixes the
-   bounds and finds each row's range by binary search), sort each partition,
-   and tag every row with its partition id and its position inside it.
-   Ranging on the full tuple keeps partitions balanced even when the leading
-   column has very few distinct values.
-3. Write that tagged table once under the checkpoint folder.  Counting and
+numbers come from ranges, by one plan at every size:
+
+1. Range-partition the rows on the whole ordering tuple (Spark samples the
+   tuple and fixes the bounds; adaptive execution joins small ranges), sort
+   each range, and tag every row with its range and its position inside it.
+   Ranging on the full tuple keeps ranges balanced even when the leading column
+   has very few distinct values.
+2. Write that tagged table once under the checkpoint folder.  Counting and
    numbering both read these files, so they agree even if a task is re-run.
-4. Count the rows of each range.  That summary has ``R`` rows; a running sum
-   over it gives each range's offset, and the global number is the offset
-   plus the position inside the range.
+3. Count the rows of each range.  A running sum over those counts gives each
+   range's offset, and a row's number is the offset plus its position.
+
+Tiles need even less: only the ordering columns are ranged, the rows that open
+each tile are looked up by their number, and all rows of the table are labelled
+by comparing them with those few tuples, where they are.
 
 Numbering *within groups* (for example each customer's orders) works the same
 way with the group columns leading the tuple: a hot group, even one holding a
 third of the table, is cut across several ranges, and the rows it has in
-earlier ranges are carried into the next one.  Only the first group of a
-range can continue from an earlier range, so the carry table also has at most
-``R`` rows.
+earlier ranges are carried into the next one.  Only the first group of a range
+can continue from an earlier range, so the carry table has at most one row per
+range.
 
-Ties in the ordering tuple are broken arbitrarily; pass a unique tuple (end
-it with a key) for reproducible numbers.
+The ordering tuple should be unique (end it with a key): equal tuples are
+numbered arbitrarily and share a tile.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -41,18 +40,12 @@ from pyspark.sql import types as T
 
 from cohortlens.session import materialize
 
-ROWS_PER_RANGE = 1_000_000
-MAX_RANGES = 4096
 _RANGE = "_range_id"
 _POS = "_range_pos"
 _CARRY = "_carry"
 _CARRY_KEY = "_carry_key_"
 
 
-def num_ranges(n: int, rows_per_range: int = ROWS_PER_RANGE, max_ranges: int = MAX_RANGES) -> int:
-    return min(max_ranges, max(1, math.ceil(n / max(1, rows_per_range))))
-
-
 def _sort_cols(cols: Sequence[str]) -> list[Column]:
     return [F.col(c).asc_nulls_first() for c in cols]
 
@@ -78,32 +71,24 @@ def _carries(summary: list) -> list[tuple]:
     return out
 
 
-def _ranged(df: DataFrame, full: Sequence[str], ranges: int) -> DataFrame:
+def _ranged(df: DataFrame, full: Sequence[str], ranges: int | None) -> DataFrame:
     """``df`` split into sorted ranges of the tuple ``full``, each row tagged
     with its range and its 1-based position inside it, written once."""
-    laid_out = df.repartitionByRange(ranges, *_sort_cols(full)).sortWithinPartitions(*_sort_cols(full))
+    cols = _sort_cols(full)
+    laid_out = df.repartitionByRange(ranges, *cols) if ranges else df.repartitionByRange(*cols)
     pid = F.spark_partition_id()
-    tagged = laid_out.select("*", pid.alias(_RANGE),
-                             (F.monotonically_increasing_id() - F.shiftleft(pid.cast("bigint"), 33) + 1)
-                             .alias(_POS))
+    tagged = laid_out.sortWithinPartitions(*cols).select(
+        "*", pid.alias(_RANGE), (F.monotonically_increasing_id() - F.shiftleft(pid.cast("bigint"), 33) + 1).alias(_POS))
     return materialize(tagged, "ranges")
 
 
 def add_row_number(df: DataFrame, order_cols: Sequence[str], out_col: str,
-                   group_cols: Sequence[str] = (), n: int | None = None,
-                   rows_per_range: int = ROWS_PER_RANGE, max_ranges: int = MAX_RANGES) -> DataFrame:
+                   group_cols: Sequence[str] = (), ranges: int | None = None) -> DataFrame:
     """``row_number() OVER ([PARTITION BY group] ORDER BY order)``, ascending
     with nulls first, computed without a single-partition window or a
-    hot-group task."""
+    hot-group task.  ``ranges`` fixes the number of ranges, which otherwise
+    follows the session's shuffle partitions and the size of the data."""
     group_cols, order_cols = list(group_cols), list(order_cols)
-    if n is None:
-        n = df.count()
-    ranges = num_ranges(n, rows_per_range, max_ranges)
-    if ranges <= 1:
-        w = Window.orderBy(*_sort_cols(order_cols))
-        if group_cols:
-            w = Window.partitionBy(*group_cols).orderBy(*_sort_cols(order_cols))
-        return df.withColumn(out_col, F.row_number().over(w).cast("bigint"))
     spark = df.sparkSession
     ranged = _ranged(df, group_cols + order_cols, ranges)
     types = {f.name: f.dataType for f in df.schema.fields}
@@ -135,67 +120,69 @@ def add_row_number(df: DataFrame, order_cols: Sequence[str], out_col: str,
             .drop(_RANGE, _POS, "_local", _CARRY, *[_CARRY_KEY + c for c in group_cols]))
 
 
-def tile_of_rank(rank: Column, n: int | Column, buckets: int) -> Column:
+def tile_of_rank(rank: Column, n: int, buckets: int) -> Column:
     """``ntile(buckets)`` for a 1-based rank among ``n`` rows.
 
     With ``q = n div k`` and ``e = n mod k`` the first ``e`` tiles hold
     ``q + 1`` rows and the rest ``q``; so 7 rows give 1, 1, 2, 2, 3, 4, 5.
     """
-    if isinstance(n, int):
-        q, e = n // buckets, n % buckets
-        big = e * (q + 1)
-        return F.when(rank <= big, F.call_function("div", rank - 1, F.lit(q + 1)) + 1) \
-                .otherwise(e + F.call_function("div", rank - 1 - big, F.lit(max(q, 1))) + 1) \
-                .cast("int")
-    q = F.call_function("div", n, F.lit(buckets))
-    e = F.pmod(n, F.lit(buckets))
+    q, e = n // buckets, n % buckets
     big = e * (q + 1)
-    return F.when(rank <= big, F.call_function("div", rank - 1, q + 1) + 1) \
-            .otherwise(e + F.call_function("div", rank - 1 - big, F.greatest(q, F.lit(1))) + 1) \
+    return F.when(rank <= big, F.call_function("div", rank - 1, F.lit(q + 1)) + 1) \
+            .otherwise(e + F.call_function("div", rank - 1 - big, F.lit(max(q, 1))) + 1) \
             .cast("int")
 
 
-def add_tiles(base: DataFrame, specs: Sequence[tuple[str, Sequence[str], bool]],
-              buckets: int = 5, n: int | None = None,
-              rows_per_range: int = ROWS_PER_RANGE, max_ranges: int = MAX_RANGES) -> DataFrame:
+def tile_starts(n: int, buckets: int) -> list[int]:
+    """The 1-based ranks at which the tiles of ``n`` rows begin; a tile without
+    rows has none."""
+    q, e = divmod(n, buckets)
+    return [t * q + min(t, e) + 1 for t in range(buckets) if q or t < e]
+
+
+def _tile_openers(base: DataFrame, group_cols: list[str], cols: list[str], buckets: int, ranges: int | None) -> DataFrame:
+    """``(*group_cols, starts)``: for each group the ordering tuples that open
+    its tiles, in order.  As small as the number of groups."""
+    ranged = _ranged(base.select(*group_cols, *cols), group_cols + cols, ranges)
+    per_range = ranged.groupBy(_RANGE).count().orderBy(_RANGE).collect()
+    sizes = [sum(r["count"] for r in per_range)]
+    if group_cols:
+        sizes = [r["count"] for r in ranged.groupBy(*group_cols).count().orderBy(*_sort_cols(group_cols)).collect()]
+    wanted, before, seen, at = [], 0, 0, iter(per_range)
+    current = next(at, None)
+    for size in sizes:
+        for start in tile_starts(size, buckets):
+            while before + start > seen + current["count"]:
+                seen += current["count"]
+                current = next(at)
+            wanted.append((current[_RANGE], before + start - seen))
+        before += size
+    places = base.sparkSession.createDataFrame(wanted, f"{_RANGE} int, {_POS} bigint")
+    opener = F.struct(*[F.col(c).alias(f"c{i}") for i, c in enumerate(cols)])
+    return (ranged.join(F.broadcast(places), [_RANGE, _POS]).groupBy(*group_cols)
+            .agg(F.array_sort(F.collect_list(opener)).alias("starts")))
+
+
+def add_tiles(base: DataFrame, specs: Sequence[tuple[str, Sequence[str], bool]], buckets: int = 5,
+              group_cols: Sequence[str] = (), ranges: int | None = None) -> DataFrame:
     """Add one equal-count tile column per spec ``(out_col, order_cols, invert)``.
 
     Tiles are ``ntile(buckets)`` over the ascending, nulls-first order of
-    ``order_cols``; ``invert`` gives ``buckets + 1 - tile``.
+    ``order_cols``; ``invert`` gives ``buckets + 1 - tile``.  With
+    ``group_cols`` each group is ranked by itself, for example each snapshot
+    date; groups should be few, since a row per group reaches every task.
     """
-    if n is None:
-        n = base.count()
+    group_cols = list(group_cols)
     df = base
     for out, cols, invert in specs:
-        rank_col = f"_rank_{out}"
-        df = add_row_number(df, cols, rank_col, n=n, rows_per_range=rows_per_range, max_ranges=max_ranges)
-        tile = tile_of_rank(F.col(rank_col), n, buckets)
-        if invert:
-            tile = (F.lit(buckets + 1) - tile).cast("int")
-        df = df.withColumn(out, tile).drop(rank_col)
+        openers = materialize(_tile_openers(base, group_cols, list(cols), buckets, ranges), "tile-starts")
+        own = F.struct(*[F.col(c).alias(f"c{i}") for i, c in enumerate(cols)])
+        if group_cols:
+            known = openers.select(*[F.col(c).alias(f"_group_{c}") for c in group_cols], F.col("starts").alias("_starts"))
+            same = [F.col(c).eqNullSafe(F.col(f"_group_{c}")) for c in group_cols]
+            df = df.join(F.broadcast(known), same).drop(*[f"_group_{c}" for c in group_cols])
+        else:
+            df = df.withColumn("_starts", openers.select("starts").scalar())
+        tile = F.size(F.filter("_starts", lambda start: start <= own))
+        df = df.withColumn(out, (F.lit(buckets + 1) - tile if invert else tile).cast("int")).drop("_starts")
     return df
-
-
-def add_group_tiles(base: DataFrame, group_cols: Sequence[str],
-                    specs: Sequence[tuple[str, Sequence[str], bool]], buckets: int = 5,
-                    rows_per_range: int = ROWS_PER_RANGE, max_ranges: int = MAX_RANGES) -> DataFrame:
-    """``add_tiles`` separately within each group (for example one ranking per
-    snapshot date), in one pass over all groups.
-
-    Each group's row count comes from a grouped count joined on the group
-    columns; the numbering within groups is the range-split numbering above,
-    so a large group is still spread over many tasks.
-    """
-    group_cols = list(group_cols)
-    n = base.count()
-    sizes = base.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_group_n"))
-    df = base.join(sizes, group_cols, "inner")
-    for out, cols, invert in specs:
-        rank_col = f"_rank_{out}"
-        df = add_row_number(df, cols, rank_col, group_cols=group_cols, n=n,
-                            rows_per_range=rows_per_range, max_ranges=max_ranges)
-        tile = tile_of_rank(F.col(rank_col), F.col("_group_n"), buckets)
-        if invert:
-            tile = (F.lit(buckets + 1) - tile).cast("int")
-        df = df.withColumn(out, tile).drop(rank_col)
-    return df.drop("_group_n")

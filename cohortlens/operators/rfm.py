@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from cohortlens.functions.labels import SEGMENT_RULES, DEFAULT_SEGMENT, segment_label
 from cohortlens.functions.rounding import cents, half_up_decimal, half_up_ratio, money
 from cohortlens.operators.orders import DELIVERED, order_values
-from cohortlens.operators.ranking import MAX_RANGES, ROWS_PER_RANGE, add_group_tiles, add_tiles
+from cohortlens.operators.ranking import add_tiles
 from cohortlens.session import materialize
 
 BUCKETS = 5
@@ -103,15 +103,12 @@ def materialized_metrics(purchases: DataFrame, lines: DataFrame, as_of=None,
     return counted_metrics(purchases, lines, as_of, status)[0]
 
 
-def score_customers(metrics: DataFrame, buckets: int = BUCKETS,
-                    rows_per_range: int = ROWS_PER_RANGE,
-                    max_ranges: int = MAX_RANGES, n: int | None = None) -> DataFrame:
+def score_customers(metrics: DataFrame, buckets: int = BUCKETS) -> DataFrame:
     """Add ``r_score, f_score, m_score`` to customer metrics."""
     scored = add_tiles(metrics, [("m_score", M_ORDER, False),
                                  ("f_score", F_ORDER, False),
                                  ("r_score", R_ORDER, True)],
-                       buckets=buckets, n=n,
-                       rows_per_range=rows_per_range, max_ranges=max_ranges)
+                       buckets=buckets)
     return scored.select(*SCORE_COLS)
 
 
@@ -124,16 +121,14 @@ def label_customers(scores: DataFrame, rules=SEGMENT_RULES, default: str = DEFAU
         segment_label("r_score", "f_score", "m_score", rules, default, buckets).alias("rfm_segment"))
 
 
-def rfm_scores(purchases: DataFrame, lines: DataFrame, as_of=None, status: str = DELIVERED,
-               rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
+def rfm_scores(purchases: DataFrame, lines: DataFrame, as_of=None, status: str = DELIVERED) -> DataFrame:
     metrics, n = counted_metrics(purchases, lines, as_of, status)
-    return score_customers(metrics, rows_per_range=rows_per_range, n=n)
+    return score_customers(metrics)
 
 
-def rfm_segments(purchases: DataFrame, lines: DataFrame, as_of=None, status: str = DELIVERED,
-                 rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
+def rfm_segments(purchases: DataFrame, lines: DataFrame, as_of=None, status: str = DELIVERED) -> DataFrame:
     """Scored and labelled customers: the columns of ``SEGMENT_COLS``."""
-    return label_customers(rfm_scores(purchases, lines, as_of, status, rows_per_range))
+    return label_customers(rfm_scores(purchases, lines, as_of, status))
 
 
 def segment_summary(segments: DataFrame) -> DataFrame:
@@ -162,10 +157,10 @@ def segment_summary(segments: DataFrame) -> DataFrame:
 
 
 def quantile_scores(values: DataFrame, value_col: str, key_col: str, out_col: str,
-                    buckets: int = BUCKETS, rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
+                    buckets: int = BUCKETS) -> DataFrame:
     """Equal-count tiles of a whole table ordered by ``(value, key)``."""
     return add_tiles(values, [(out_col, (value_col, key_col), False)],
-                     buckets=buckets, rows_per_range=rows_per_range)
+                     buckets=buckets)
 
 
 def snapshot_totals(values: DataFrame, dates) -> DataFrame:
@@ -199,8 +194,7 @@ def snapshot_totals(values: DataFrame, dates) -> DataFrame:
     return totals.join(F.broadcast(date_map), "snap_idx").drop("snap_idx")
 
 
-def snapshot_segments(purchases: DataFrame, lines: DataFrame, dates, status: str = DELIVERED,
-                      rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
+def snapshot_segments(purchases: DataFrame, lines: DataFrame, dates, status: str = DELIVERED) -> DataFrame:
     """RFM scores and labels as they stood on each date (anchor = that date),
     rescored from scratch per date: ``snapshot_date`` plus ``SEGMENT_COLS``."""
     totals = materialize(snapshot_totals(order_values(purchases, lines, status), dates),
@@ -209,10 +203,9 @@ def snapshot_segments(purchases: DataFrame, lines: DataFrame, dates, status: str
         "snapshot_date", "customer_id",
         F.datediff("snapshot_date", "last_date").cast("bigint").alias("recency_days"),
         F.col("frequency").cast("bigint"), money("monetary").alias("monetary"))
-    scored = add_group_tiles(metrics, ["snapshot_date"],
-                             [("m_score", M_ORDER, False), ("f_score", F_ORDER, False),
+    scored = add_tiles(metrics, [("m_score", M_ORDER, False), ("f_score", F_ORDER, False),
                               ("r_score", R_ORDER, True)],
-                             buckets=BUCKETS, rows_per_range=rows_per_range)
+                             buckets=BUCKETS, group_cols=["snapshot_date"])
     return scored.select(
         "snapshot_date", *SCORE_COLS,
         (F.col("r_score") + F.col("f_score") + F.col("m_score")).cast("int").alias("rfm_total"),

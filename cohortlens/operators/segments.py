@@ -18,7 +18,7 @@ from cohortlens.functions.labels import segment_label
 from cohortlens.functions.rounding import cents, half_up_ratio, money
 from cohortlens.operators.orders import (DELIVERED, buyer_states, delivered_orders, unique_lines,
                                          unique_orders)
-from cohortlens.operators.ranking import ROWS_PER_RANGE, add_row_number
+from cohortlens.operators.ranking import add_row_number
 
 AT_RISK = "At Risk (high value)"
 CONCENTRATION_LABELS = ("Champion", AT_RISK)
@@ -60,13 +60,12 @@ def _spend_desc_order(df: DataFrame, null_as_zero: bool = False) -> tuple[DataFr
     return out, ["_spend_null", "_spend_neg", "customer_id"]
 
 
-def campaign_targets(segments: DataFrame, label: str = AT_RISK,
-                     rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
+def campaign_targets(segments: DataFrame, label: str = AT_RISK) -> DataFrame:
     """All customers of ``label``, ranked 1..n by spend (highest first)."""
     chosen = segments.filter(F.col("rfm_segment") == F.lit(label)) \
         .select("customer_id", "recency_days", "frequency", "monetary")
     ordered, cols = _spend_desc_order(chosen)
-    ranked = add_row_number(ordered, cols, "target_rank", rows_per_range=rows_per_range)
+    ranked = add_row_number(ordered, cols, "target_rank")
     return ranked.select("customer_id", "recency_days", "frequency", "monetary",
                          F.col("target_rank").cast("bigint"))
 
@@ -81,8 +80,7 @@ def top_customers(metrics: DataFrame, limit: int = 100) -> DataFrame:
     return top.withColumn("revenue_rank", F.row_number().over(w).cast("bigint"))
 
 
-def pareto_curve(metrics: DataFrame, deciles: int = 10,
-                 rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
+def pareto_curve(metrics: DataFrame, deciles: int = 10) -> DataFrame:
     """Revenue share of the top 10%, 20%, ... of customers by spend.
 
     The top ``ceil(n*d/10)`` customers are those with rank ``r`` and
@@ -91,7 +89,7 @@ def pareto_curve(metrics: DataFrame, deciles: int = 10,
     """
     n = metrics.count()
     ordered, cols = _spend_desc_order(metrics.select("customer_id", "monetary"), null_as_zero=True)
-    ranked = add_row_number(ordered, cols, "_rank", n=n, rows_per_range=rows_per_range)
+    ranked = add_row_number(ordered, cols, "_rank")
     bucket = F.call_function("div", (F.col("_rank") - 1) * deciles, F.lit(max(n, 1))) + 1
     per_bucket = (ranked.groupBy(bucket.cast("int").alias("customer_decile"))
                   .agg(F.sum(F.coalesce(F.col("monetary"), F.lit(0))).alias("revenue")))
@@ -102,7 +100,7 @@ def pareto_curve(metrics: DataFrame, deciles: int = 10,
              .withColumn("cumulative_revenue",
                          F.sum(F.coalesce(F.col("revenue"), F.lit(0))).over(w))
              .withColumn("total", F.sum(F.coalesce(F.col("revenue"), F.lit(0))).over(Window.partitionBy())))
-    kept = F.call_function("div", F.lit(n) * F.col("customer_decile") + (deciles - 1), F.lit(deciles))
+    kept = F.call_function("div", F.lit(n).cast("bigint") * F.col("customer_decile") + (deciles - 1), F.lit(deciles))
     return curve.select(
         F.col("customer_decile"),
         kept.cast("bigint").alias("num_customers"),

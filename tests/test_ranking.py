@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from cohortlens.operators.ranking import add_group_tiles, add_row_number, add_tiles, tile_of_rank
+from cohortlens.operators.ranking import add_row_number, add_tiles, tile_of_rank
 
 
 def _rows(n, seed=3, hot_share=0.0):
@@ -22,19 +22,19 @@ def _rows(n, seed=3, hot_share=0.0):
 SCHEMA = "key string, grp string, v int, w double"
 
 
-@pytest.mark.parametrize("rows_per_range", [7, 50, 10_000])
-def test_global_row_number_matches_window(spark, rows_per_range):
+@pytest.mark.parametrize("ranges", [None, 3, 40])
+def test_global_row_number_matches_window(spark, ranges):
     df = spark.createDataFrame(_rows(400), SCHEMA).repartition(5)
-    got = add_row_number(df, ["v", "w", "key"], "rn", rows_per_range=rows_per_range)
+    got = add_row_number(df, ["v", "w", "key"], "rn", ranges=ranges)
     w = Window.orderBy(F.col("v").asc_nulls_first(), F.col("w").asc_nulls_first(), "key")
     want = df.withColumn("rn", F.row_number().over(w))
     assert sorted(got.select("key", "rn").collect()) == sorted(want.select("key", "rn").collect())
 
 
-@pytest.mark.parametrize("rows_per_range", [5, 33, 10_000])
-def test_group_row_number_with_hot_group(spark, rows_per_range):
+@pytest.mark.parametrize("ranges", [None, 3, 40])
+def test_group_row_number_with_hot_group(spark, ranges):
     df = spark.createDataFrame(_rows(500, seed=9, hot_share=0.4), SCHEMA).repartition(4)
-    got = add_row_number(df, ["v", "key"], "rn", group_cols=["grp"], rows_per_range=rows_per_range)
+    got = add_row_number(df, ["v", "key"], "rn", group_cols=["grp"], ranges=ranges)
     w = Window.partitionBy("grp").orderBy(F.col("v").asc_nulls_first(), "key")
     want = df.withColumn("rn", F.row_number().over(w))
     assert sorted(got.select("key", "rn").collect()) == sorted(want.select("key", "rn").collect())
@@ -43,7 +43,7 @@ def test_group_row_number_with_hot_group(spark, rows_per_range):
 @pytest.mark.parametrize("n", [0, 1, 2, 4, 5, 6, 7, 11, 60, 233])
 def test_tiles_match_ntile(spark, n):
     df = spark.createDataFrame(_rows(n, seed=n), SCHEMA) if n else spark.createDataFrame([], SCHEMA)
-    got = add_tiles(df, [("t", ["v", "key"], False), ("u", ["w", "key"], True)], rows_per_range=9)
+    got = add_tiles(df, [("t", ["v", "key"], False), ("u", ["w", "key"], True)], ranges=9)
     want = (df.withColumn("t", F.ntile(5).over(Window.orderBy(F.col("v").asc_nulls_first(), "key")))
               .withColumn("u", 6 - F.ntile(5).over(Window.orderBy(F.col("w").asc_nulls_first(), "key"))))
     assert sorted(got.select("key", "t", "u").collect()) == sorted(want.select("key", "t", "u").collect())
@@ -51,7 +51,7 @@ def test_tiles_match_ntile(spark, n):
 
 def test_group_tiles_match_partitioned_ntile(spark):
     df = spark.createDataFrame(_rows(300, seed=5, hot_share=0.5), SCHEMA)
-    got = add_group_tiles(df, ["grp"], [("t", ["v", "key"], False)], rows_per_range=11)
+    got = add_tiles(df, [("t", ["v", "key"], False)], group_cols=["grp"], ranges=11)
     w = Window.partitionBy("grp").orderBy(F.col("v").asc_nulls_first(), "key")
     want = df.withColumn("t", F.ntile(5).over(w))
     assert sorted(got.select("key", "t").collect()) == sorted(want.select("key", "t").collect())
@@ -63,8 +63,9 @@ def test_seven_rows_give_the_ntile_pattern(spark):
     assert sorted(got) == [1, 1, 2, 2, 3, 4, 5]
 
 
-def test_many_ranges_plan_has_no_single_partition_window(spark):
-    df = spark.createDataFrame(_rows(300), SCHEMA)
-    out = add_row_number(df, ["v", "key"], "rn", rows_per_range=10)
-    plan = out._jdf.queryExecution().executedPlan().toString()
-    assert "SinglePartition" not in plan
+@pytest.mark.parametrize("n", [3, 300])
+def test_no_single_task_window_at_any_size(spark, n):
+    df = spark.createDataFrame(_rows(n), SCHEMA)
+    for out in (add_row_number(df, ["v", "key"], "rn"), add_tiles(df, [("t", ["v", "key"], False)])):
+        plan = out._jdf.queryExecution().executedPlan().toString()
+        assert "SinglePartition" not in plan and "Window" not in plan

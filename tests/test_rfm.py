@@ -4,6 +4,7 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions.labels import SEGMENT_NAMES, label_of_triple
@@ -57,12 +58,11 @@ EXPECTED_SEGMENTS = {
 }
 
 
-@pytest.mark.parametrize("rows_per_range", [2, 1_000_000])
-def test_hand_fixture_segments(spark, fixture_tables, rows_per_range):
+def test_hand_fixture_segments(spark, fixture_tables):
     purchases, lines = fixture_tables
     got = {r["customer_id"]: (r["recency_days"], r["frequency"], str(r["monetary"]), r["r_score"],
                               r["f_score"], r["m_score"], r["rfm_total"], r["rfm_segment"])
-           for r in rfm.rfm_segments(purchases, lines, rows_per_range=rows_per_range).collect()}
+           for r in rfm.rfm_segments(purchases, lines).collect()}
     assert got == EXPECTED_SEGMENTS
 
 
@@ -99,19 +99,21 @@ def test_label_counts_over_all_triples():
     assert set(counts) == set(SEGMENT_NAMES)
 
 
-def test_many_ranges_give_the_same_segments(spark):
+def test_scores_equal_one_window_over_all_customers(spark):
     root = data_dir("odd")
     purchases, lines = read_table(spark, root, "purchases"), read_table(spark, root, "purchase_lines")
-    one = rfm.rfm_segments(purchases, lines)
-    many = rfm.rfm_segments(purchases, lines, rows_per_range=97)
-    assert sorted(one.collect()) == sorted(many.collect())
+    scored = rfm.rfm_segments(purchases, lines)
+    tile = {name: F.ntile(5).over(Window.orderBy(*[F.col(c).asc_nulls_first() for c in order]))
+            for name, order in (("m", rfm.M_ORDER), ("f", rfm.F_ORDER), ("r", rfm.R_ORDER))}
+    want = scored.select("customer_id", 6 - tile["r"], tile["f"], tile["m"])
+    assert sorted(scored.select("customer_id", "r_score", "f_score", "m_score").collect()) == sorted(want.collect())
 
 
 def test_snapshots_equal_single_as_of_runs(spark):
     root = data_dir("sf0.01")
     purchases, lines = read_table(spark, root, "purchases"), read_table(spark, root, "purchase_lines")
     dates = [dt.date(2020, 6, 30), dt.date(2020, 12, 31)]
-    snaps = rfm.snapshot_segments(purchases, lines, dates, rows_per_range=300)
+    snaps = rfm.snapshot_segments(purchases, lines, dates)
     for d in dates:
         got = sorted(snaps.filter(F.col("snapshot_date") == F.lit(d)).drop("snapshot_date").collect())
         want = sorted(rfm.rfm_segments(purchases, lines, as_of=d).collect())
