@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions.hashing import uniform_from_key
 from cohortlens.operators.orders import DELIVERED, PURCHASE_TS, delivered_orders
+from cohortlens.session import materialize
 
 FEATURES = ("recency_days", "frequency", "log_monetary", "r_score", "f_score", "m_score")
 
@@ -44,7 +45,8 @@ def fit_and_score(data: DataFrame, holdout_share: float = 0.2, seed: int = 11,
                   reg_param: float = 0.01) -> tuple[DataFrame, float]:
     """Fit on the training customers; return every customer with
     ``return_probability`` and ``is_holdout``, and the held-out AUC."""
-    data = data.withColumn("is_holdout", uniform_from_key("customer_id", seed) < F.lit(holdout_share))
+    data = materialize(data.withColumn("is_holdout", uniform_from_key("customer_id", seed) < F.lit(holdout_share)),
+                       "propensity-features")
     assembled = VectorAssembler(inputCols=list(FEATURES), outputCol="raw",
                                 handleInvalid="keep").transform(data)
     scaler = StandardScaler(inputCol="raw", outputCol="features").fit(assembled.filter(~F.col("is_holdout")))

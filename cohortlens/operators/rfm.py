@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions.labels import SEGMENT_RULES, DEFAULT_SEGMENT, segment_label
 from cohortlens.functions.rounding import cents, half_up_decimal, half_up_ratio, money
-from cohortlens.operators.orders import DELIVERED, order_values
+from cohortlens.operators.orders import DELIVERED, PURCHASE_TS, order_values
 from cohortlens.operators.ranking import add_tiles
 from cohortlens.session import materialize
 
@@ -52,14 +52,11 @@ def _as_date(value) -> dt.date | None:
     return dt.date.fromisoformat(str(value))
 
 
-def customer_totals(values: DataFrame, as_of=None) -> DataFrame:
+def customer_totals(values: DataFrame) -> DataFrame:
     """``customer_id, last_date, frequency, monetary`` from order values.
 
     Map-side partial aggregation keeps a hot customer to one row per task.
     """
-    as_of = _as_date(as_of)
-    if as_of is not None:
-        values = values.filter(F.col("order_date") <= F.lit(as_of))
     return (values.groupBy("customer_id")
             .agg(F.max("order_date").alias("last_date"),
                  F.count("order_id").alias("frequency"),
@@ -74,11 +71,21 @@ def with_recency(totals: DataFrame, anchor) -> DataFrame:
         money("monetary").alias("monetary"))
 
 
+def purchased_until(purchases: DataFrame, as_of) -> DataFrame:
+    """Purchases up to the end of a day, all if it is None; the filter is on the
+    raw purchase time, so it reaches the scan."""
+    as_of = _as_date(as_of)
+    if as_of is None:
+        return purchases
+    end = F.lit(f"{as_of + dt.timedelta(days=1)} 00:00:00").cast("timestamp_ntz")
+    return purchases.filter(F.col(PURCHASE_TS) < end)
+
+
 def rfm_metrics(purchases: DataFrame, lines: DataFrame, as_of=None,
                 status: str = DELIVERED) -> DataFrame:
     """Lazy per-customer metrics: ``customer_id, recency_days, frequency,
     monetary``.  The anchor is a scalar subquery over the same totals."""
-    totals = customer_totals(order_values(purchases, lines, status), as_of)
+    totals = customer_totals(order_values(purchased_until(purchases, as_of), lines, status))
     as_of = _as_date(as_of)
     anchor = F.lit(as_of) if as_of is not None else totals.agg(F.max("last_date")).scalar()
     return with_recency(totals, anchor)
@@ -89,7 +96,7 @@ def counted_metrics(purchases: DataFrame, lines: DataFrame, as_of=None,
     """Customer metrics written under the checkpoint folder and read back,
     with the recency anchor resolved to a literal, and their row count.  One
     small job reads the count and the anchor together."""
-    totals = materialize(customer_totals(order_values(purchases, lines, status), as_of),
+    totals = materialize(customer_totals(order_values(purchased_until(purchases, as_of), lines, status)),
                          "customer-totals")
     as_of = _as_date(as_of)
     n, latest = totals.agg(F.count(F.lit(1)), F.max("last_date")).first()

@@ -45,13 +45,30 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/cohortlens-{label}-{uuid.uuid4().hex}"
 
 
+#: Folders that ``materialize`` made in this run.
+_made: list[str] = []
+
+
+def release_intermediates(spark: SparkSession) -> int:
+    """Delete what ``materialize`` has written in this run, and return the number
+    of folders.  Call it once the results that build on them have been read or
+    written; DataFrames that still depend on them fail afterwards."""
+    released = 0
+    while _made:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(_made.pop())
+        released += path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+    return released
+
+
 def materialize(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` as Parquet under the checkpoint root and read it back.
 
     The result has no lineage to the inputs of ``df``; its row count comes
-    from Parquet footers without scanning data.
+    from Parquet footers without scanning data.  ``release_intermediates`` deletes
+    the files.
     """
     spark = df.sparkSession
     path = scratch_path(spark, label)
     df.write.mode("errorifexists").parquet(path)
+    _made.append(path)
     return spark.read.parquet(path)

@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 from cohortlens.schemas import SCHEMAS
 
 
-def read_csv_table(spark: SparkSession, path: str, table: str, multi_line: bool = False) -> DataFrame:
+def read_csv_table(spark: SparkSession, path: str, table: str, multi_line: bool = True) -> DataFrame:
     """Raw text columns of a CSV export, bound by header name.
 
-    Returns the table's declared columns as strings plus ``_missing``
-    (declared columns absent from the header)."""
+    Returns the table's declared columns as strings; one that the header lacks
+    is null."""
     raw = (spark.read.option("header", True).option("inferSchema", False)
            .option("multiLine", multi_line).option("mode", "PERMISSIVE")
            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
@@ -51,7 +51,7 @@ def typed_csv_table(text: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
 
 
 def load_csv_table(spark: SparkSession, path: str, table: str, output: str,
-                   multi_line: bool = False) -> DataFrame:
+                   multi_line: bool = True) -> DataFrame:
     """Load one CSV export: write ``output/table`` (Parquet, declared types)
     and ``output/rejects`` (rows with fields that failed their cast), each
     replaced as a whole, and return the loaded table read back."""

@@ -22,7 +22,6 @@ from pyspark.sql.streaming import StreamingQuery
 from cohortlens.functions.rounding import money
 from cohortlens.operators.orders import DELIVERED, PURCHASE_TS, order_line_totals
 from cohortlens.session import materialize
-from cohortlens.streaming.cohort_retention import drop_local_repeats
 from cohortlens.streaming.epochs import read_epochs, write_epoch
 
 PAIRS = T.StructType([T.StructField("customer_id", T.StringType()),
@@ -32,18 +31,12 @@ DAILY = T.StructType([T.StructField("purchase_date", T.DateType()), T.StructFiel
                       T.StructField("revenue", T.DecimalType(38, 2))])
 
 
-ORDERS = T.StructType([T.StructField("order_id", T.StringType()), T.StructField("customer_id", T.StringType()),
-                       T.StructField(PURCHASE_TS, T.TimestampNTZType())])
-
-
 def new_orders(source: DataFrame, status: str = DELIVERED) -> DataFrame:
-    """Delivered orders, each order id once across all micro-batches.  Copies
-    are first dropped inside each input partition, so a large group of copies
-    reaches the state store as one row per task."""
+    """Delivered orders, each order id once across all micro-batches."""
     rows = (source.filter((F.col("order_status") == F.lit(status)) & F.col("customer_id").isNotNull()
                           & F.col(PURCHASE_TS).isNotNull())
             .select("order_id", "customer_id", PURCHASE_TS))
-    return rows.mapInPandas(drop_local_repeats, ORDERS).dropDuplicates(["order_id"])
+    return rows.dropDuplicates(["order_id"])
 
 
 def current_table(spark: SparkSession, daily_dir: str, upto: int | None = None) -> DataFrame:
@@ -62,7 +55,7 @@ def start(spark: SparkSession, source: DataFrame, lines: DataFrame, work_dir: st
     totals = materialize(order_line_totals(lines).select("order_id", "order_total"), "line-totals")
 
     def sink(batch: DataFrame, epoch: int) -> None:
-        orders = batch.select("order_id", "customer_id", F.to_date(PURCHASE_TS).alias("purchase_date"))
+        orders = batch.select("order_id", "customer_id", F.to_date(PURCHASE_TS).alias("purchase_date")).persist()
         valued = orders.join(totals, "order_id", "left")
         per_day = valued.groupBy("purchase_date").agg(
             F.count(F.lit(1)).alias("num_orders"),
@@ -80,6 +73,7 @@ def start(spark: SparkSession, source: DataFrame, lines: DataFrame, work_dir: st
             F.coalesce(F.col("new_customers"), F.lit(0)).cast("bigint").alias("new_customers"), "revenue")
         write_epoch(changes, daily_dir, epoch)
         current_table(spark, daily_dir, upto=epoch).write.mode("overwrite").parquet(f"{work_dir}/current")
+        orders.unpersist()
 
     writer = (new_orders(source, status).writeStream.foreachBatch(sink)
               .option("checkpointLocation", f"{work_dir}/checkpoint"))

@@ -52,17 +52,17 @@ class KeyedTable:
             .json(f"{self.path}/commits/{_VERSION}={version}")
         return True
 
-    def read(self) -> DataFrame:
-        """Current rows: per key, the row of the latest committed version."""
-        versions = self.committed()
+    def read(self, before: int | None = None) -> DataFrame:
+        """Current rows: per key, the row of the latest committed version, or
+        of the latest one below ``before``."""
+        versions = [v for v in self.committed() if before is None or v < before]
         full = T.StructType(list(self.schema.fields) + [T.StructField(_VERSION, T.LongType())])
         if not versions:
             return self.spark.createDataFrame([], self.schema)
         changes = (self.spark.read.schema(full).option("basePath", f"{self.path}/changes")
                    .parquet(f"{self.path}/changes").filter(F.col(_VERSION).isin(versions)))
-        latest = changes.groupBy(*self.key).agg(F.max(_VERSION).alias("_latest"))
-        return (changes.join(latest, self.key, "inner").filter(F.col(_VERSION) == F.col("_latest"))
-                .select(*self.schema.fieldNames()))
+        row = F.max_by(F.struct(*self.schema.fieldNames()), _VERSION).alias("row")
+        return changes.groupBy(*self.key).agg(row).select("row.*")
 
 
 def merge_order_batches(spark: SparkSession, target: str, batches: Iterable[tuple[int, DataFrame]],
@@ -104,20 +104,30 @@ TOTALS = T.StructType([
 ])
 
 
+ORDER_IDS = T.StructType([T.StructField("order_id", T.StringType())])
+
+
 def refresh_rfm(spark: SparkSession, store: str, new_purchases: DataFrame, lines: DataFrame,
                 load_id: int, status: str = DELIVERED) -> DataFrame:
     """Fold one load of orders into the stored customer totals and rescore.
 
-    Only customers with orders in the load get a new totals row (their stored
-    totals plus the load's); then every customer is rescored, since the
-    recency anchor moves.  The segment table is written to
+    Only lines of the load's orders are summed, and an order that an earlier
+    load brought does not count again (the store remembers order ids).  Only
+    customers with new orders get a new totals row (their stored totals plus the
+    load's); then every customer is rescored, since the recency anchor moves.
+    Loads come in ascending ``load_id``.  The segment table is written to
     ``store/segments`` after each load and returned.
     """
     store = store.rstrip("/")
     table = KeyedTable(spark, f"{store}/totals", TOTALS, ["customer_id"])
     if load_id not in table.committed():
         stored = table.read()
-        fresh = rfm.customer_totals(order_values(new_purchases, lines, status))
+        orders = KeyedTable(spark, f"{store}/orders", ORDER_IDS, ["order_id"])
+        arrived = new_purchases.join(orders.read(before=load_id), "order_id", "left_anti")
+        own_lines = lines.join(arrived.select("order_id").distinct(), "order_id", "left_semi")
+        values = materialize(order_values(arrived, own_lines, status), "load-orders")
+        orders.upsert(values.select("order_id"), load_id)
+        fresh = rfm.customer_totals(values)
         touched = stored.join(fresh.select("customer_id"), "customer_id", "left_semi")
         merged = (touched.unionByName(fresh.select(*TOTALS.fieldNames()))
                   .groupBy("customer_id")

@@ -22,7 +22,6 @@ from pyspark.sql.streaming import StreamingQuery
 from cohortlens.operators.orders import PURCHASE_TS
 from cohortlens.operators.quality import KNOWN_STATUSES
 from cohortlens.schemas import PURCHASES
-from cohortlens.streaming.cohort_retention import drop_local_repeats
 
 
 def reason(known=KNOWN_STATUSES) -> Column:
@@ -42,7 +41,7 @@ def start(spark: SparkSession, source_factory, work_dir: str,
            .option("path", f"{work_dir}/quarantine")
            .option("checkpointLocation", f"{work_dir}/checkpoint-quarantine"))
     valid = source_factory().withColumn("reason", reason()).filter(F.col("reason").isNull()).drop("reason")
-    clean_rows = valid.mapInPandas(drop_local_repeats, PURCHASES).dropDuplicates(["order_id"])
+    clean_rows = valid.dropDuplicates(["order_id"])
     good = (clean_rows.writeStream.format("parquet").option("path", f"{work_dir}/clean")
             .option("checkpointLocation", f"{work_dir}/checkpoint-clean"))
     queries = []

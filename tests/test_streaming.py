@@ -1,5 +1,6 @@
 """Streams over many micro-batches and restarts equal the batch results."""
 
+import datetime as dt
 import os
 
 import pytest
@@ -11,7 +12,7 @@ from cohortlens.schemas import BUYERS, PURCHASES
 from cohortlens.sources.tables import read_table
 from cohortlens.streaming import cohort_retention
 from cohortlens.streaming.cohort_retention import advance
-from cohortlens.streaming.incremental import KeyedTable, merge_order_batches
+from cohortlens.streaming.incremental import KeyedTable, merge_order_batches, refresh_rfm
 from tests.compare import assert_same
 from tests.conftest import data_dir
 from cohortlens.plans import reference_sql
@@ -122,3 +123,17 @@ def test_buyer_refresh_twice_is_stable(spark, tmp_dir):
     assert once == twice
     changes = os.listdir(os.path.join(target, "changes"))
     assert sorted(changes)[:3] == ["version=0", "version=1", "version=2"]
+
+
+def test_rfm_refresh_counts_a_repeated_order_once(spark, tmp_dir):
+    orders = "order_id string, customer_id string, order_status string, order_purchase_timestamp timestamp_ntz"
+    first = spark.createDataFrame([("o1", "a", "delivered", dt.datetime(2020, 1, 1)),
+                                   ("o2", "b", "delivered", dt.datetime(2020, 1, 2))], orders)
+    second = spark.createDataFrame([("o1", "a", "delivered", dt.datetime(2020, 1, 1)),
+                                    ("o3", "a", "delivered", dt.datetime(2020, 2, 1))], orders)
+    lines = spark.createDataFrame([(1, "o1", 10), (2, "o2", 20), (3, "o3", 5)], "order_item_id long, order_id string, p int") \
+        .selectExpr("order_item_id", "order_id", "cast(p as decimal(18,2)) price", "cast(0 as decimal(18,2)) freight_value")
+    refresh_rfm(spark, tmp_dir, first, lines, 1)
+    for _ in range(2):  # the second time is a replay
+        got = {r.customer_id: (r.frequency, int(r.monetary)) for r in refresh_rfm(spark, tmp_dir, second, lines, 2).collect()}
+        assert got == {"a": (2, 15), "b": (1, 20)}
