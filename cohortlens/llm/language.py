@@ -28,10 +28,9 @@ UNKNOWN = "und"
 #: A text is parsed in pieces of so many letters; a phrase doesn't go on into the next piece.
 PIECE = 512
 #: Texts are parsed together up to so many characters.
-BLOCK_CHARS = 4_000_000
-_LETTER_CODES = 62
-_OTHER, _END = _LETTER_CODES + 1, _LETTER_CODES + 2
-_CODES = 64 + 1
+BLOCK_CHARS = 2_000_000
+#: Letters told apart, the most common ones; all others are one.
+_LETTERS = 62
 
 
 def reference_texts(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", documents: int = REFERENCE_DOCS,
@@ -60,13 +59,14 @@ class CrossParser:
         self.languages = [name for name, _ in references]
         texts = [np.frombuffer(text.lower().encode("utf-32-le", "replace"), np.uint32) for _, text in references]
         letters, counts = np.unique(np.concatenate([t[_letters()[t]] for t in texts]), return_counts=True)
-        self.codes = np.where(_letters(), np.uint8(_OTHER), np.uint8(0))
-        common = letters[np.argsort(-counts, kind="stable")][:_LETTER_CODES]
+        common = letters[np.argsort(-counts, kind="stable")][:_LETTERS]
+        self.end = len(common) + 2  # after the separator 0, the common letters and all others
+        self.codes = np.where(_letters(), np.uint8(self.end - 1), np.uint8(0))
         self.codes[common] = np.arange(1, len(common) + 1)
         self.tables, self.phrase_bits = [], []
         for text in texts:
             codes = self._squeeze(self.codes[text])
-            self.tables.append(_parse_table(codes.tolist()))
+            self.tables.append(_parse_table(codes.tolist(), self.end))
             self.phrase_bits.append(np.log2(len(codes) + 1))
 
     @staticmethod
@@ -78,7 +78,7 @@ class CrossParser:
         """Bits per character for each text and language, and each text's letters."""
         coded = [self._squeeze(self.codes[np.frombuffer(t.lower().encode("utf-32-le", "replace"), np.uint32)]) for t in texts]
         pieces = np.array([-(-len(c) // PIECE) for c in coded])
-        lanes = np.full((int(pieces.sum()), PIECE), _END, np.uint8)
+        lanes = np.full((int(pieces.sum()), PIECE), self.end, np.uint8)
         flat, at = lanes.reshape(-1), 0
         for c, n in zip(coded, pieces):
             flat[at:at + len(c)] = c
@@ -96,11 +96,11 @@ class CrossParser:
         return out / np.maximum([len(c) for c in coded], 1)[:, None], np.array([np.count_nonzero(c) for c in coded])
 
 
-def _parse_table(text: list[int]) -> np.ndarray:
+def _parse_table(text: list[int], end: int) -> np.ndarray:
     """The suffix automaton of ``text`` as a table for greedy parsing.
 
     Entry ``state + code`` holds twice the next state, plus 1 where a new phrase
-    starts; states are multiples of the number of codes.
+    starts; states are multiples of the number of codes, of which ``end`` is the last.
     """
     moves, link, length = [{}], [-1], [0]
     last = 0
@@ -127,18 +127,20 @@ def _parse_table(text: list[int]) -> np.ndarray:
                     p = link[p]
                 link[q] = link[new] = copy
         last = new
-    start = np.ones(_CODES, np.int64)
+    codes = end + 1
+    start = np.ones(codes, np.int32)
     for c, to in moves[0].items():
-        start[c] = 2 * to * _CODES + 1
+        start[c] = 2 * to * codes + 1
     table = np.tile(start, (len(moves), 1))
-    state = np.repeat(np.arange(1, len(moves)), [len(m) for m in moves[1:]])
-    code = np.fromiter((c for m in moves[1:] for c in m), np.int64, len(state))
-    table[state, code] = 2 * _CODES * np.fromiter((to for m in moves[1:] for to in m.values()), np.int64, len(state))
-    table[:, _END] = 2 * _CODES * np.arange(len(moves))  # nothing follows
-    return table.astype(np.int32).ravel()
+    for state, ahead in enumerate(moves):
+        if state:
+            for c, to in ahead.items():
+                table[state, c] = 2 * codes * to
+    table[:, end] = 2 * codes * np.arange(len(moves))  # nothing follows
+    return table.ravel()
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _parser(references: tuple[tuple[str, str], ...]) -> CrossParser:
     """One per Python worker, which serves many tasks."""
     return CrossParser(references)

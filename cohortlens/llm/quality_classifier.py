@@ -28,7 +28,7 @@ from cohortlens.llm.toxicity import fit_line, labelled_sample
 #: Good examples, and as many unlabelled ones, to learn from at most.
 SAMPLE_DOCS = 10_000
 SHAPES = 256
-MEMO_WORDS = 500_000
+MEMO_WORDS = 200_000
 _EXTRA = 10
 _RUN = re.compile(r"(.)\1+", re.DOTALL)
 

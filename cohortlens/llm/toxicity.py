@@ -32,7 +32,7 @@ SAMPLE_DOCS = 20_000
 PRIOR_DOCS = 15
 #: Word beginnings of these lengths count as features too.
 STEMS = range(5, 9)
-MEMO_WORDS = 500_000
+MEMO_WORDS = 200_000
 
 #: Which letters a digit or sign can stand for.
 LOOKS_LIKE = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
