@@ -15,9 +15,10 @@ numbers come from ranges, by one plan at every size:
 3. Count the rows of each range.  A running sum over those counts gives each
    range's offset, and a row's number is the offset plus its position.
 
-Tiles need even less: only the ordering columns are ranged, the rows that open
-each tile are looked up by their number, and all rows of the table are labelled
-by comparing them with those few tuples, where they are.
+Tiles need even less: only the ordering columns are ranged, in one pass for all
+the scores of a table, the rows that open each tile are looked up by their
+number, and all rows of the table are labelled by comparing them with those few
+tuples, where they are.
 
 Numbering *within groups* (for example each customer's orders) works the same
 way with the group columns leading the tuple: a hot group, even one holding a
@@ -32,7 +33,9 @@ numbered arbitrarily and share a tile.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
+from graphlib import TopologicalSorter
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -42,6 +45,7 @@ from cohortlens.session import materialize
 
 _RANGE = "_range_id"
 _POS = "_range_pos"
+_ORDER = "_order_id"
 _CARRY = "_carry"
 _CARRY_KEY = "_carry_key_"
 
@@ -140,27 +144,55 @@ def tile_starts(n: int, buckets: int) -> list[int]:
     return [t * q + min(t, e) + 1 for t in range(buckets) if q or t < e]
 
 
-def _tile_openers(base: DataFrame, group_cols: list[str], cols: list[str], buckets: int, ranges: int | None) -> DataFrame:
-    """``(*group_cols, starts)``: for each group the ordering tuples that open
-    its tiles, in order.  As small as the number of groups."""
-    ranged = _ranged(base.select(*group_cols, *cols), group_cols + cols, ranges)
-    per_range = ranged.groupBy(_RANGE).count().orderBy(_RANGE).collect()
-    sizes = [sum(r["count"] for r in per_range)]
-    if group_cols:
-        sizes = [r["count"] for r in ranged.groupBy(*group_cols).count().orderBy(*_sort_cols(group_cols)).collect()]
-    wanted, before, seen, at = [], 0, 0, iter(per_range)
-    current = next(at, None)
-    for size in sizes:
-        for start in tile_starts(size, buckets):
-            while before + start > seen + current["count"]:
-                seen += current["count"]
-                current = next(at)
-            wanted.append((current[_RANGE], before + start - seen))
-        before += size
-    places = base.sparkSession.createDataFrame(wanted, f"{_RANGE} int, {_POS} bigint")
-    opener = F.struct(*[F.col(c).alias(f"c{i}") for i, c in enumerate(cols)])
-    return (ranged.join(F.broadcast(places), [_RANGE, _POS]).groupBy(*group_cols)
-            .agg(F.array_sort(F.collect_list(opener)).alias("starts")))
+def _tile_places(parts: Sequence[tuple], buckets: int) -> list[tuple[int, int]]:
+    """Range and position of each row that opens a tile, from the sorted counts
+    ``(range, group, rows)``."""
+    sizes, in_group, in_range = Counter(), Counter(), Counter()
+    for _, group, rows in parts:
+        sizes[group] += rows
+    places = []
+    for part, group, rows in parts:
+        before = in_group[group]
+        places += [(part, in_range[part] + start - before) for start in tile_starts(sizes[group], buckets)
+                   if before < start <= before + rows]
+        in_group[group] += rows
+        in_range[part] += rows
+    return places
+
+
+def _common_order(orders: Sequence[Sequence[str]]) -> list[str]:
+    """All columns of ``orders``, so arranged that each order keeps its sequence."""
+    sorter = TopologicalSorter()
+    for cols in orders:
+        for before, col in zip([None, *cols], cols):
+            sorter.add(col, *([before] if before else []))
+    return list(sorter.static_order())
+
+
+def _tile_openers(base: DataFrame, group_cols: list[str], orders: Sequence[Sequence[str]], buckets: int,
+                  ranges: int | None) -> DataFrame:
+    """``(*group_cols, starts)``: for each group and order the tuples that open its
+    tiles, in fields ``s0, s1, ...``.  As small as the number of groups.
+
+    Each row is laid out once per order, and columns that an order lacks are null
+    there, so one sort serves all orders.
+    """
+    which = F.col(_ORDER)
+    copies = base.select("*", F.explode(F.array(*[F.lit(i) for i in range(len(orders))])).alias(_ORDER))
+    cols = _common_order(orders)
+    keys = [F.when(which.isin([i for i, order in enumerate(orders) if c in order]), F.col(c)).alias(f"_key_{c}") for c in cols]
+    groups = [*group_cols, _ORDER]
+    ranged = _ranged(copies.select(*groups, *keys), groups + [f"_key_{c}" for c in cols], ranges)
+    counts = ranged.groupBy(_RANGE, *groups).count().orderBy(_RANGE, *_sort_cols(groups)).collect()
+    places = _tile_places([(r[0], tuple(r[1:-1]), r[-1]) for r in counts], buckets)
+    found = ranged.join(F.broadcast(base.sparkSession.createDataFrame(places, f"{_RANGE} int, {_POS} bigint")), [_RANGE, _POS])
+    starts = [F.array_sort(F.collect_list(F.when(which == i, _order_tuple(order, "_key_")))).alias(f"s{i}")
+              for i, order in enumerate(orders)]
+    return found.groupBy(*group_cols).agg(F.struct(*starts).alias("starts"))
+
+
+def _order_tuple(cols: Sequence[str], prefix: str = "") -> Column:
+    return F.struct(*[F.col(prefix + c).alias(f"c{i}") for i, c in enumerate(cols)])
 
 
 def add_tiles(base: DataFrame, specs: Sequence[tuple[str, Sequence[str], bool]], buckets: int = 5,
@@ -171,18 +203,23 @@ def add_tiles(base: DataFrame, specs: Sequence[tuple[str, Sequence[str], bool]],
     ``order_cols``; ``invert`` gives ``buckets + 1 - tile``.  With
     ``group_cols`` each group is ranked by itself, for example each snapshot
     date; groups should be few, since a row per group reaches every task.
+
+    All specs are ranked in one pass, so two of them must not order the same
+    columns in opposite ways; such columns take a call each.  ``base`` is read
+    three times: store it first if it is costly.
     """
     group_cols = list(group_cols)
-    df = base
-    for out, cols, invert in specs:
-        openers = materialize(_tile_openers(base, group_cols, list(cols), buckets, ranges), "tile-starts")
-        own = F.struct(*[F.col(c).alias(f"c{i}") for i, c in enumerate(cols)])
-        if group_cols:
-            known = openers.select(*[F.col(c).alias(f"_group_{c}") for c in group_cols], F.col("starts").alias("_starts"))
-            same = [F.col(c).eqNullSafe(F.col(f"_group_{c}")) for c in group_cols]
-            df = df.join(F.broadcast(known), same).drop(*[f"_group_{c}" for c in group_cols])
-        else:
-            df = df.withColumn("_starts", openers.select("starts").scalar())
-        tile = F.size(F.filter("_starts", lambda start: start <= own))
-        df = df.withColumn(out, (F.lit(buckets + 1) - tile if invert else tile).cast("int")).drop("_starts")
-    return df
+    openers = materialize(_tile_openers(base, group_cols, [cols for _, cols, _ in specs], buckets, ranges), "tile-starts")
+    if group_cols:
+        known = openers.select(*[F.col(c).alias(f"_group_{c}") for c in group_cols], F.col("starts").alias("_starts"))
+        same = [F.col(c).eqNullSafe(F.col(f"_group_{c}")) for c in group_cols]
+        df = base.join(F.broadcast(known), same)
+    else:
+        df = base.withColumn("_starts", openers.scalar())
+
+    def tile(i: int, cols: Sequence[str], invert: bool) -> Column:
+        own = _order_tuple(cols)
+        opened = F.size(F.filter(F.col("_starts")[f"s{i}"], lambda start: start <= own))
+        return (F.lit(buckets + 1) - opened if invert else opened).cast("int")
+
+    return df.select(*base.columns, *[tile(i, cols, invert).alias(out) for i, (out, cols, invert) in enumerate(specs)])

@@ -165,8 +165,9 @@ def segment_summary(segments: DataFrame) -> DataFrame:
 
 def quantile_scores(values: DataFrame, value_col: str, key_col: str, out_col: str,
                     buckets: int = BUCKETS) -> DataFrame:
-    """Equal-count tiles of a whole table ordered by ``(value, key)``."""
-    return add_tiles(values, [(out_col, (value_col, key_col), False)],
+    """Equal-count tiles of a whole table ordered by ``(value, key)``.  The values
+    are stored first, since ranking reads them more than once."""
+    return add_tiles(materialize(values, "values"), [(out_col, (value_col, key_col), False)],
                      buckets=buckets)
 
 
