@@ -145,18 +145,16 @@ def tile_starts(n: int, buckets: int) -> list[int]:
 
 
 def _tile_places(parts: Sequence[tuple], buckets: int) -> list[tuple[int, int]]:
-    """Range and position of each row that opens a tile, from the sorted counts
-    ``(range, group, rows)``."""
-    sizes, in_group, in_range = Counter(), Counter(), Counter()
-    for _, group, rows in parts:
-        sizes[group] += rows
-    places = []
-    for part, group, rows in parts:
-        before = in_group[group]
-        places += [(part, in_range[part] + start - before) for start in tile_starts(sizes[group], buckets)
-                   if before < start <= before + rows]
-        in_group[group] += rows
-        in_range[part] += rows
+    """Range and position of each row that opens a tile, from what each group has
+    in each range: ``(range, first position, rows, *group)``."""
+    sizes, before, places = Counter(), Counter(), []
+    for _, _, rows, *group in parts:
+        sizes[tuple(group)] += rows
+    for part, first, rows, *group in sorted(parts, key=lambda p: p[:2]):
+        seen = before[tuple(group)]
+        places += [(part, first + start - seen - 1) for start in tile_starts(sizes[tuple(group)], buckets)
+                   if seen < start <= seen + rows]
+        before[tuple(group)] += rows
     return places
 
 
@@ -183,8 +181,8 @@ def _tile_openers(base: DataFrame, group_cols: list[str], orders: Sequence[Seque
     keys = [F.when(which.isin([i for i, order in enumerate(orders) if c in order]), F.col(c)).alias(f"_key_{c}") for c in cols]
     groups = [*group_cols, _ORDER]
     ranged = _ranged(copies.select(*groups, *keys), groups + [f"_key_{c}" for c in cols], ranges)
-    counts = ranged.groupBy(_RANGE, *groups).count().orderBy(_RANGE, *_sort_cols(groups)).collect()
-    places = _tile_places([(r[0], tuple(r[1:-1]), r[-1]) for r in counts], buckets)
+    parts = ranged.groupBy(_RANGE, *groups).agg(F.min(_POS).alias("first"), F.count("*").alias("rows"))
+    places = _tile_places(parts.select(_RANGE, "first", "rows", *groups).collect(), buckets)
     found = ranged.join(F.broadcast(base.sparkSession.createDataFrame(places, f"{_RANGE} int, {_POS} bigint")), [_RANGE, _POS])
     starts = [F.array_sort(F.collect_list(F.when(which == i, _order_tuple(order, "_key_")))).alias(f"s{i}")
               for i, order in enumerate(orders)]

@@ -1,36 +1,49 @@
 """CSV exports of the order tables.
 
 Columns are bound by the header name, never by position, so an export with
-reordered columns loads correctly.  Every field is read as text and cast to
+reordered columns loads correctly; a column map says which header holds a
+declared column when the names differ.  Every field is read as text and cast to
 the declared type with ``try_cast``; an empty field is null.  A field that is
 present but fails its cast becomes null and its row is reported, with the
 names of the failing columns, instead of failing the whole load.
+
+Text fields may hold line breaks, commas and (doubled) quotes.  Such files are
+read by one task each; exports without line breaks can be split with
+``multi_line=False``.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.schemas import SCHEMAS
 
 
-def read_csv_table(spark: SparkSession, path: str, table: str, multi_line: bool = True) -> DataFrame:
-    """Raw text columns of a CSV export, bound by header name.
+def _raw_csv(spark: SparkSession, path: str, multi_line: bool) -> DataFrame:
+    return (spark.read.option("header", True).option("inferSchema", False)
+            .option("multiLine", multi_line).option("mode", "PERMISSIVE").option("escape", '"')
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
-    Returns the table's declared columns as strings; one that the header lacks
-    is null."""
-    raw = (spark.read.option("header", True).option("inferSchema", False)
-           .option("multiLine", multi_line).option("mode", "PERMISSIVE")
-           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
-    present = set(raw.columns)
-    cols = []
-    for field in SCHEMAS[table].fields:
-        if field.name in present:
-            cols.append(F.col(f"`{field.name}`").alias(field.name))
-        else:
-            cols.append(F.lit(None).cast("string").alias(field.name))
-    return raw.select(*cols)
+
+def read_csv_table(spark: SparkSession, path: str, table: str, multi_line: bool = True,
+                   columns: Mapping[str, str] | None = None) -> tuple[DataFrame, list[str]]:
+    """The table's declared columns as text, and the names of those that the
+    header lacks, which are null.
+
+    ``columns`` maps declared names to header names; others keep their own.  A
+    declared name that the table does not have is an error.
+    """
+    columns = dict(columns or {})
+    names = SCHEMAS[table].fieldNames()
+    if unknown := sorted(set(columns) - set(names)):
+        raise ValueError(f"{table} has no column {', '.join(unknown)}")
+    raw = _raw_csv(spark, path, multi_line)
+    missing = [name for name in names if columns.get(name, name) not in raw.columns]
+    return raw.select(*[F.lit(None).cast("string").alias(name) if name in missing
+                        else F.col(f"`{columns.get(name, name)}`").alias(name) for name in names]), missing
 
 
 def typed_csv_table(text: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
@@ -50,14 +63,40 @@ def typed_csv_table(text: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
     return typed, rejects
 
 
-def load_csv_table(spark: SparkSession, path: str, table: str, output: str,
-                   multi_line: bool = True) -> DataFrame:
+def load_csv_table(spark: SparkSession, path: str, table: str, output: str, multi_line: bool = True,
+                   columns: Mapping[str, str] | None = None) -> DataFrame:
     """Load one CSV export: write ``output/table`` (Parquet, declared types)
     and ``output/rejects`` (rows with fields that failed their cast), each
-    replaced as a whole, and return the loaded table read back."""
+    replaced as a whole, and return the loaded table read back.  A declared
+    column that the header lacks is an error; ``load_csv_tables`` reports it
+    instead."""
+    text, missing = read_csv_table(spark, path, table, multi_line, columns)
+    if missing:
+        raise ValueError(f"{path} has no column {', '.join(missing)}")
     output = output.rstrip("/")
-    text = read_csv_table(spark, path, table, multi_line)
-    typed, rejects = typed_csv_table(text, table)
-    typed.write.mode("overwrite").parquet(f"{output}/table")
-    rejects.write.mode("overwrite").parquet(f"{output}/rejects")
+    _write_typed(text, table, f"{output}/table", f"{output}/rejects")
     return spark.read.schema(SCHEMAS[table]).parquet(f"{output}/table")
+
+
+def _write_typed(text: DataFrame, table: str, target: str, rejected: str) -> None:
+    typed, rejects = typed_csv_table(text, table)
+    typed.write.mode("overwrite").parquet(target)
+    rejects.write.mode("overwrite").parquet(rejected)
+
+
+def load_csv_tables(spark: SparkSession, exports: Mapping[str, str], output: str, multi_line: bool = True,
+                    columns: Mapping[str, Mapping[str, str]] | None = None) -> DataFrame:
+    """Load the CSV exports of several tables into a folder that every job reads.
+
+    ``exports`` maps table names to paths and ``columns`` table names to their
+    column maps.  Writes ``output/<table>.parquet`` and
+    ``output/rejects/<table>`` and returns one row per table: ``table_name,
+    num_rows, num_rejects, missing_columns``.
+    """
+    output, report = output.rstrip("/"), []
+    for table, path in exports.items():
+        text, missing = read_csv_table(spark, path, table, multi_line, (columns or {}).get(table))
+        target, rejected = f"{output}/{table}.parquet", f"{output}/rejects/{table}"
+        _write_typed(text, table, target, rejected)
+        report.append((table, spark.read.parquet(target).count(), spark.read.parquet(rejected).count(), missing))
+    return spark.createDataFrame(report, "table_name string, num_rows bigint, num_rejects bigint, missing_columns array<string>")

@@ -1,5 +1,6 @@
 """Approximate jobs within their error bounds; CSV, partitioned and SQL I/O."""
 
+import csv
 import datetime as dt
 import math
 import os
@@ -10,8 +11,9 @@ from pyspark.sql import functions as F
 from cohortlens.plans import approx as approx_jobs
 from cohortlens.plans import io as io_jobs
 from cohortlens.schemas import PURCHASES
-from cohortlens.sources.csv_exports import load_csv_table
+from cohortlens.sources.csv_exports import load_csv_table, load_csv_tables
 from cohortlens.sources.sql import sql_report
+from cohortlens.sources.tables import read_table
 from tests.compare import duckdb_rows
 from tests.conftest import data_dir
 
@@ -93,6 +95,29 @@ def test_csv_binds_by_name_and_reports_bad_fields(spark, tmp_dir):
     assert [(r["order_id"], list(r["failed_columns"])) for r in rejects] == [("o2", ["order_purchase_timestamp"])]
 
 
+def test_exports_with_other_headers_and_comments_of_many_lines(spark, tmp_dir):
+    # made-up exports for the test
+    comment = 'Chegou tarde.\nDisseram "amanhã", e nada\\'
+    with open(os.path.join(tmp_dir, "avaliacoes.csv"), "w", encoding="utf-8", newline="") as fh:
+        csv.writer(fh).writerows([["comment", "id", "order_id", "stars", "created"],
+                                  [comment, "r1", "o1", "2", "2020-01-02 03:04:05"], ["", "r2", "o2", "five", ""]])
+    with open(os.path.join(tmp_dir, "customers.csv"), "w", encoding="utf-8", newline="") as fh:
+        csv.writer(fh).writerows([["row_id", "person_id", "customer_state", "first_order_date"], ["x", "c1", "SP", ""]])
+    out = os.path.join(tmp_dir, "tables")
+    report = load_csv_tables(
+        spark, {"reviews": os.path.join(tmp_dir, "avaliacoes.csv"), "buyers": os.path.join(tmp_dir, "customers.csv")}, out,
+        columns={"reviews": {"review_id": "id", "review_comment": "comment", "review_score": "stars", "review_creation_date": "created"},
+                 "buyers": {"customer_id": "person_id"}})
+    assert [tuple(r) for r in report.collect()] == [("reviews", 2, 1, ["review_answer_timestamp"]), ("buyers", 1, 0, [])]
+    reviews = {r.review_id: r for r in read_table(spark, out, "reviews").collect()}
+    assert reviews["r1"].review_comment == comment and reviews["r1"].review_score == 2
+    assert reviews["r1"].review_creation_date == dt.datetime(2020, 1, 2, 3, 4, 5)
+    assert reviews["r2"].review_comment is None and reviews["r2"].review_score is None
+    assert read_table(spark, out, "buyers").first().customer_id == "c1"
+    with pytest.raises(ValueError, match="review_answer_timestamp"):
+        load_csv_table(spark, os.path.join(tmp_dir, "avaliacoes.csv"), "reviews", os.path.join(tmp_dir, "one"))
+
+
 def test_month_partitions_round_trip_and_prune(spark, tmp_dir):
     root = data_dir("odd")
     out_dir = os.path.join(tmp_dir, "by-month")
