@@ -10,6 +10,7 @@ time it meets the other table.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -145,27 +146,20 @@ def delivery_time_anomalies(purchases: DataFrame, status: str = DELIVERED) -> Da
 
 
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Rows, nulls and exact distinct non-null values of every column."""
-    parts = []
-    for name in TABLE_NAMES:
-        df = tables[name]
-        aggs = [F.count(F.lit(1)).alias("_rows")]
-        for c in df.columns:
-            aggs += [F.count_if(F.col(c).isNull()).alias(f"n_{c}"),
-                     F.count_distinct(F.col(c)).alias(f"d_{c}")]
-        one = df.agg(*aggs)
-        stacked = F.explode(F.array(*[
-            F.struct(F.lit(c).alias("column_name"), F.col(f"n_{c}").alias("num_nulls"),
-                     F.col(f"d_{c}").alias("num_distinct")) for c in df.columns]))
-        parts.append(one.select(F.col("_rows").alias("num_rows"), stacked.alias("s"))
-                     .select(F.lit(name).alias("table_name"), F.col("s.column_name").alias("column_name"),
-                             F.col("num_rows").cast("bigint"),
-                             F.col("s.num_nulls").cast("bigint").alias("num_nulls"),
-                             F.col("s.num_distinct").cast("bigint").alias("num_distinct")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Rows, nulls and exact distinct non-null values of every column.
+
+    Each column is grouped by itself: its scan reads that column alone, and equal
+    values are combined in each task before anything is shuffled.
+    """
+    def of_column(name: str, column: str) -> DataFrame:
+        values = tables[name].groupBy(F.col(column).alias("value")).count()
+        return values.agg(F.sum("count").alias("rows"), F.sum(F.when(F.col("value").isNull(), F.col("count"))).alias("nulls"),
+                          F.count("value").alias("num_distinct")).select(
+            F.lit(name).alias("table_name"), F.lit(column).alias("column_name"),
+            F.coalesce("rows", F.lit(0)).cast("bigint").alias("num_rows"),
+            F.coalesce("nulls", F.lit(0)).cast("bigint").alias("num_nulls"), "num_distinct")
+
+    return reduce(DataFrame.unionByName, [of_column(name, c) for name in TABLE_NAMES for c in tables[name].columns])
 
 
 def reject_reasons(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:

@@ -37,9 +37,9 @@ def cohort_activity(spark: SparkSession, root: str) -> DataFrame:
 
 def cohort_retention(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Monthly cohort retention for offsets 0 to 6, written to ``output``
-    (replacing an earlier result) and read back."""
+    (replacing an earlier result) and read back, sorted by cohort and offset."""
     result = cohorts.cohort_retention(_purchases(spark, root))
-    return write_result(result, output or scratch_path(spark, "cohort-retention"))
+    return write_result(result, output or scratch_path(spark, "cohort-retention")).orderBy("cohort_month", "period_number")
 
 
 def cohort_retention_dense(spark: SparkSession, root: str) -> DataFrame:

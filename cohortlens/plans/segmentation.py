@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortlens.functions.rounding import money
 from cohortlens.operators import rfm, segments
@@ -76,8 +77,8 @@ def rfm_segmentation_as_of(spark: SparkSession, root: str, as_of=AS_OF) -> DataF
 
 
 def segment_summary(spark: SparkSession, root: str) -> DataFrame:
-    """Customers, revenue and their shares per segment."""
-    return rfm.segment_summary(_segments(spark, root))
+    """Customers, revenue and their shares per segment, highest revenue first."""
+    return rfm.segment_summary(_segments(spark, root)).orderBy(F.desc("total_revenue"), "rfm_segment")
 
 
 def rfm_score_grid(spark: SparkSession, root: str) -> DataFrame:

@@ -7,6 +7,10 @@ after a failure leaves no partial earlier output behind.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+#: Orders that one task sorts and writes.
+TASK_ROWS = 2_000_000
 
 
 def write_result(df: DataFrame, path: str) -> DataFrame:
@@ -16,7 +20,7 @@ def write_result(df: DataFrame, path: str) -> DataFrame:
 
 
 def write_month_partitions(orders: DataFrame, path: str, ts_col: str = "order_purchase_timestamp",
-                           month_col: str = "purchase_month") -> DataFrame:
+                           month_col: str = "purchase_month", task_rows: int = TASK_ROWS) -> DataFrame:
     """Write orders to ``path`` split into one sub-folder per purchase month
     ('YYYY-MM', null for a missing time), each file sorted by customer, and
     read the folder back.  The whole folder is replaced.
@@ -24,13 +28,11 @@ def write_month_partitions(orders: DataFrame, path: str, ts_col: str = "order_pu
     Rows are range-partitioned on (month, customer, order) before writing, so
     a large month is written by many tasks and a customer holding a large
     share of a month is split too; a month filter on the result reads only
-    that month's folder.
+    that month's folder.  There is a task for every ``task_rows`` orders.
     """
-    from pyspark.sql import functions as F
-
     spark = orders.sparkSession
     with_month = orders.withColumn(month_col, F.date_format(ts_col, "yyyy-MM"))
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = 1 + orders.count() // task_rows
     laid_out = (with_month.repartitionByRange(parts, F.col(month_col), F.col("customer_id"), F.col("order_id"))
                 .sortWithinPartitions(month_col, "customer_id", "order_id"))
     laid_out.write.mode("overwrite").partitionBy(month_col).parquet(path)

@@ -10,9 +10,9 @@ Before the stateful step each input partition drops repeated
 ``(customer, month)`` pairs, so a hot customer reaches the state store as a
 handful of rows per task rather than all of its orders.
 
-The sink writes each epoch's cell changes to its own folder and then the
-current retention table, so a replay after a restart replaces rather than
-adds.  State grows with the number of customers: there is no watermark,
+The sink adds each epoch's changes to the cells of the epoch before, writes them
+to the epoch's own folder and then the current retention table, so a replay after
+a restart replaces rather than adds.  State grows with the number of customers: there is no watermark,
 because a backfilled order of any age must still count in its own cohort.
 """
 
@@ -31,11 +31,13 @@ from cohortlens.functions.calendar import month_index
 from cohortlens.operators.cohorts import MAX_PERIOD, retention_columns
 from cohortlens.operators.orders import DELIVERED, PURCHASE_TS
 from cohortlens.schemas import PURCHASES
-from cohortlens.streaming.epochs import read_epochs, write_epoch
+from cohortlens.streaming.epochs import latest_epoch, write_epoch
 
 PAIRS = T.StructType([T.StructField("customer_id", T.StringType()), T.StructField("month_idx", T.LongType())])
 CHANGES = T.StructType([T.StructField("cohort_idx", T.LongType()), T.StructField("period_number", T.LongType()),
                         T.StructField("delta", T.LongType())])
+CELLS = T.StructType([T.StructField("cohort_idx", T.LongType()), T.StructField("period_number", T.LongType()),
+                      T.StructField("num_active_customers", T.LongType())])
 STATE = T.StructType([T.StructField("cohort_idx", T.LongType()), T.StructField("mask", T.LongType())])
 
 
@@ -101,11 +103,9 @@ def cell_changes(purchases: DataFrame, status: str = DELIVERED) -> DataFrame:
         _update_customer, CHANGES, STATE, "append", GroupStateTimeout.NoTimeout)
 
 
-def current_table(spark: SparkSession, changes_dir: str, upto: int | None = None) -> DataFrame:
-    """The retention table implied by all cell changes up to an epoch."""
-    cells = (read_epochs(spark, changes_dir, CHANGES, upto=upto)
-             .groupBy("cohort_idx", "period_number").agg(F.sum("delta").alias("num_active_customers"))
-             .filter(F.col("num_active_customers") > 0))
+def current_table(spark: SparkSession, cells_dir: str) -> DataFrame:
+    """The retention table of the latest epoch's cells."""
+    cells = latest_epoch(spark, cells_dir, CELLS)
     w = Window.partitionBy("cohort_idx")
     cells = cells.withColumn("cohort_size", F.max(F.when(F.col("period_number") == 0,
                                                          F.col("num_active_customers"))).over(w))
@@ -114,15 +114,18 @@ def current_table(spark: SparkSession, changes_dir: str, upto: int | None = None
 
 def start(spark: SparkSession, source: DataFrame, work_dir: str, available_now: bool = True,
           status: str = DELIVERED) -> StreamingQuery:
-    """Start the stream.  ``work_dir`` holds ``checkpoint/``, ``changes/``
+    """Start the stream.  ``work_dir`` holds ``checkpoint/``, ``cells/``
     and ``current/`` (the retention table after the latest micro-batch)."""
     work_dir = work_dir.rstrip("/")
-    changes_dir, current_dir = f"{work_dir}/changes", f"{work_dir}/current"
+    cells_dir, current_dir = f"{work_dir}/cells", f"{work_dir}/current"
 
     def sink(batch: DataFrame, epoch: int) -> None:
-        changes = batch.groupBy("cohort_idx", "period_number").agg(F.sum("delta").alias("delta"))
-        write_epoch(changes, changes_dir, epoch)
-        current_table(spark, changes_dir, upto=epoch).write.mode("overwrite").parquet(current_dir)
+        changes = batch.select("cohort_idx", "period_number", F.col("delta").alias("num_active_customers"))
+        cells = (latest_epoch(spark, cells_dir, CELLS, before=epoch).unionByName(changes)
+                 .groupBy("cohort_idx", "period_number").agg(F.sum("num_active_customers").alias("num_active_customers"))
+                 .filter(F.col("num_active_customers") > 0))
+        write_epoch(cells, cells_dir, epoch)
+        current_table(spark, cells_dir).write.mode("overwrite").parquet(current_dir)
 
     writer = (cell_changes(source, status).writeStream.foreachBatch(sink)
               .option("checkpointLocation", f"{work_dir}/checkpoint"))
@@ -131,4 +134,4 @@ def start(spark: SparkSession, source: DataFrame, work_dir: str, available_now:
 
 
 def read_current(spark: SparkSession, work_dir: str) -> DataFrame:
-    return current_table(spark, f"{work_dir.rstrip('/')}/changes")
+    return current_table(spark, f"{work_dir.rstrip('/')}/cells")

@@ -8,8 +8,9 @@ under the checkpoint folder before the stream starts.
 
 Distinct buyers per day need memory across batches: the sink keeps the
 ``(day, customer)`` pairs it has counted, partitioned by day, and each batch
-reads back only the days it touches.  Every epoch's changes go to their own
-folder, so a replay after a restart replaces its own output.
+reads back only the days it touches.  Every epoch writes the days' totals so far,
+made from those of the epoch before, to its own folder, so a replay after a
+restart replaces its own output.
 """
 
 from __future__ import annotations
@@ -22,12 +23,12 @@ from pyspark.sql.streaming import StreamingQuery
 from cohortlens.functions.rounding import money
 from cohortlens.operators.orders import DELIVERED, PURCHASE_TS, order_line_totals
 from cohortlens.session import materialize
-from cohortlens.streaming.epochs import read_epochs, write_epoch
+from cohortlens.streaming.epochs import latest_epoch, read_epochs, write_epoch
 
 PAIRS = T.StructType([T.StructField("customer_id", T.StringType()),
                       T.StructField("purchase_date", T.DateType())])
 DAILY = T.StructType([T.StructField("purchase_date", T.DateType()), T.StructField("num_orders", T.LongType()),
-                      T.StructField("new_customers", T.LongType()),
+                      T.StructField("num_customers", T.LongType()),
                       T.StructField("revenue", T.DecimalType(38, 2))])
 
 
@@ -39,13 +40,9 @@ def new_orders(source: DataFrame, status: str = DELIVERED) -> DataFrame:
     return rows.dropDuplicates(["order_id"])
 
 
-def current_table(spark: SparkSession, daily_dir: str, upto: int | None = None) -> DataFrame:
-    days = (read_epochs(spark, daily_dir, DAILY, upto=upto).groupBy("purchase_date")
-            .agg(F.sum("num_orders").alias("num_orders"), F.sum("new_customers").alias("num_customers"),
-                 F.sum("revenue").alias("revenue")))
-    return days.select("purchase_date", F.col("num_orders").cast("bigint"),
-                       F.col("num_customers").cast("bigint"),
-                       money(F.coalesce(F.col("revenue"), F.lit(0))).alias("revenue"))
+def current_table(spark: SparkSession, daily_dir: str) -> DataFrame:
+    """The days' totals of the latest epoch."""
+    return latest_epoch(spark, daily_dir, DAILY).withColumn("revenue", money("revenue"))
 
 
 def start(spark: SparkSession, source: DataFrame, lines: DataFrame, work_dir: str,
@@ -67,12 +64,14 @@ def start(spark: SparkSession, source: DataFrame, lines: DataFrame, work_dir: st
         fresh = pairs.join(seen, ["customer_id", "purchase_date"], "left_anti")
         write_epoch(fresh, pairs_dir, epoch, partition_by=("purchase_date",))
         counted = read_epochs(spark, pairs_dir, PAIRS, upto=epoch).filter(F.col("epoch") == F.lit(epoch)) \
-            .groupBy("purchase_date").agg(F.count(F.lit(1)).alias("new_customers"))
+            .groupBy("purchase_date").agg(F.count(F.lit(1)).alias("num_customers"))
         changes = per_day.join(counted, "purchase_date", "left").select(
             "purchase_date", F.col("num_orders").cast("bigint"),
-            F.coalesce(F.col("new_customers"), F.lit(0)).cast("bigint").alias("new_customers"), "revenue")
-        write_epoch(changes, daily_dir, epoch)
-        current_table(spark, daily_dir, upto=epoch).write.mode("overwrite").parquet(f"{work_dir}/current")
+            F.coalesce(F.col("num_customers"), F.lit(0)).cast("bigint").alias("num_customers"), "revenue")
+        totals_so_far = (latest_epoch(spark, daily_dir, DAILY, before=epoch).unionByName(changes).groupBy("purchase_date")
+                         .agg(*[F.sum(c).cast(DAILY[c].dataType).alias(c) for c in ("num_orders", "num_customers", "revenue")]))
+        write_epoch(totals_so_far, daily_dir, epoch)
+        current_table(spark, daily_dir).write.mode("overwrite").parquet(f"{work_dir}/current")
         orders.unpersist()
 
     writer = (new_orders(source, status).writeStream.foreachBatch(sink)

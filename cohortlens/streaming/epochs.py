@@ -4,7 +4,8 @@ A ``foreachBatch`` sink writes the changes of epoch ``e`` to ``<base>/epoch=e``
 with ``overwrite``.  When a query restarts from its checkpoint, Spark replays
 the last unfinished epoch with the same input rows and the same state, so the
 replay simply replaces that epoch's folder: no loss and no double count.
-Readers combine the folders of epochs up to a given one.
+Epochs of running totals hold all totals so far, made from the latest earlier
+epoch, so a reader needs only one of them; others are read together.
 """
 
 from __future__ import annotations
@@ -41,3 +42,9 @@ def read_epochs(spark: SparkSession, base: str, schema: T.StructType, upto: int
     if before is not None:
         df = df.filter(F.col("epoch") < F.lit(before))
     return df
+
+
+def latest_epoch(spark: SparkSession, base: str, schema: T.StructType, before: int | None = None) -> DataFrame:
+    """The rows of the latest epoch that has any, optionally of those ``< before``."""
+    rows = read_epochs(spark, base, schema, before=before)
+    return rows.filter(F.col("epoch") == F.lit(rows.agg(F.max("epoch")).first()[0])).drop("epoch")

@@ -9,6 +9,8 @@ writes only its own rows, never rewrites unrelated ones; applying it twice,
 or replaying it after a stop, overwrites the same uncommitted or committed
 change set with the same rows.  Readers ignore change sets without a commit
 marker, so a half-written batch is invisible until it is replayed.
+``compact`` stores the current rows as a base, and later readers need only that
+and the change sets after it.
 """
 
 from __future__ import annotations
@@ -32,9 +34,9 @@ class KeyedTable:
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType, key: Sequence[str]):
         self.spark, self.path, self.schema, self.key = spark, path.rstrip("/"), schema, list(key)
 
-    def committed(self) -> list[int]:
+    def committed(self, kind: str = "commits") -> list[int]:
         try:
-            df = self.spark.read.schema("committed boolean, version long").json(f"{self.path}/commits")
+            df = self.spark.read.schema("committed boolean, version long").json(f"{self.path}/{kind}")
         except Exception as err:
             if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
                 raise
@@ -46,21 +48,38 @@ class KeyedTable:
         already committed and nothing was done."""
         if version in self.committed():
             return False
-        rows.select(*self.schema.fieldNames()).write.mode("overwrite") \
-            .parquet(f"{self.path}/changes/{_VERSION}={version}")
-        self.spark.createDataFrame([(True,)], "committed boolean").write.mode("overwrite") \
-            .json(f"{self.path}/commits/{_VERSION}={version}")
+        self._store(rows, "changes", "commits", version)
         return True
 
+    def compact(self) -> None:
+        """Store the current rows as the base of later reads; versions come in
+        ascending order from then on.  Older change sets stay on disk for
+        readers that already use them."""
+        if (versions := self.committed()) and versions[-1] not in self.committed("base-commits"):
+            self._store(self.read(), "bases", "base-commits", versions[-1])
+
+    def _store(self, rows: DataFrame, kind: str, markers: str, version: int) -> None:
+        rows.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(f"{self.path}/{kind}/{_VERSION}={version}")
+        self.spark.createDataFrame([(True,)], "committed boolean").write.mode("overwrite") \
+            .json(f"{self.path}/{markers}/{_VERSION}={version}")
+
+    def _stored(self, kind: str, versions: list[int]) -> DataFrame:
+        full = T.StructType(list(self.schema.fields) + [T.StructField(_VERSION, T.LongType())])
+        if not versions:
+            return self.spark.createDataFrame([], full)
+        return (self.spark.read.schema(full).option("basePath", f"{self.path}/{kind}")
+                .parquet(*[f"{self.path}/{kind}/{_VERSION}={v}" for v in versions]))
+
     def read(self, before: int | None = None) -> DataFrame:
         """Current rows: per key, the row of the latest committed version, or
         of the latest one below ``before``."""
         versions = [v for v in self.committed() if before is None or v < before]
-        full = T.StructType(list(self.schema.fields) + [T.StructField(_VERSION, T.LongType())])
         if not versions:
             return self.spark.createDataFrame([], self.schema)
-        changes = (self.spark.read.schema(full).option("basePath", f"{self.path}/changes")
-                   .parquet(f"{self.path}/changes").filter(F.col(_VERSION).isin(versions)))
+        bases = [v for v in self.committed("base-commits") if v <= versions[-1]][-1:]
+        changes = self._stored("changes", [v for v in versions if v > max(bases, default=versions[0] - 1)])
+        if bases:
+            changes = changes.unionByName(self._stored("bases", bases))
         row = F.max_by(F.struct(*self.schema.fieldNames()), _VERSION).alias("row")
         return changes.groupBy(*self.key).agg(row).select("row.*")
 

@@ -4,13 +4,14 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from cohortlens.operators import cohorts
 from cohortlens.plans import streams
 from cohortlens.schemas import BUYERS, PURCHASES
 from cohortlens.sources.tables import read_table
-from cohortlens.streaming import cohort_retention
+from cohortlens.streaming import cohort_retention, daily_revenue
 from cohortlens.streaming.cohort_retention import advance
 from cohortlens.streaming.incremental import KeyedTable, merge_order_batches, refresh_rfm
 from tests.compare import assert_same
@@ -59,15 +60,13 @@ def test_cohort_stream_many_batches_and_restart(spark, tmp_dir):
     for f in first[3:]:
         os.replace(os.path.join(hidden, f), os.path.join(src, f))
     got = streams.streaming_cohort_retention(spark, src, work, pattern="purchases-*.parquet", max_files=2)
-    epochs = [d for d in os.listdir(os.path.join(work, "changes")) if d.startswith("epoch=")]
+    epochs = [d for d in os.listdir(os.path.join(work, "cells")) if d.startswith("epoch=")]
     assert len(epochs) >= 4
     want = cohorts.cohort_retention(read_table(spark, root, "purchases"))
     assert sorted(got.collect()) == sorted(want.collect())
 
 
 def test_daily_revenue_stream_many_batches(spark, tmp_dir):
-    from cohortlens.streaming import daily_revenue
-
     root = data_dir("odd")
     src = os.path.join(tmp_dir, "src")
     _split_into_files(spark, root, src, 4)
@@ -79,6 +78,35 @@ def test_daily_revenue_stream_many_batches(spark, tmp_dir):
     assert_same(got, reference_sql("streaming_daily_revenue"), root)
 
 
+@pytest.mark.parametrize("job", ["streaming_cohort_retention", "streaming_daily_revenue"])
+def test_stream_stopped_inside_a_batch_resumes(spark, tmp_dir, monkeypatch, job):
+    module = {"streaming_cohort_retention": cohort_retention, "streaming_daily_revenue": daily_revenue}[job]
+    root, src = data_dir("odd"), os.path.join(tmp_dir, "src")
+    _split_into_files(spark, root, src, 3)
+    lines = read_table(spark, root, "purchase_lines")
+
+    def run():
+        source = cohort_retention.stream_source(spark, src, "purchases-*.parquet", 1)
+        args = [lines] if module is daily_revenue else []
+        module.start(spark, source, *args, os.path.join(tmp_dir, "w")).awaitTermination()
+
+    write, calls = module.write_epoch, []
+
+    def stop_after_writing(df, base, epoch, **options):
+        write(df, base, epoch, **options)
+        if epoch == 1:
+            calls.append(epoch)
+            raise RuntimeError("stopped")
+
+    monkeypatch.setattr(module, "write_epoch", stop_after_writing)
+    with pytest.raises(StreamingQueryException):
+        run()
+    assert calls == [1]
+    monkeypatch.setattr(module, "write_epoch", write)
+    run()
+    assert_same(module.read_current(spark, os.path.join(tmp_dir, "w")), reference_sql(job), root)
+
+
 def test_quarantine_stream_passes_each_order_once(spark, tmp_dir):
     root = data_dir("odd")
     src = os.path.join(tmp_dir, "src")
@@ -102,6 +130,11 @@ def test_keyed_table_replay_and_skip(spark, tmp_dir):
     # an uncommitted change set (a stop mid-batch) is invisible until replayed
     spark.createDataFrame([("a", 99)], "k string, v int").write.parquet(os.path.join(tmp_dir, "t/changes/version=3"))
     assert sorted(table.read().collect()) == [("a", 1), ("b", 3), ("c", 4)]
+    table.compact()
+    assert not any("/changes/" in f for f in table.read().inputFiles())
+    assert table.upsert(spark.createDataFrame([("c", 5)], "k string, v int"), 3)
+    assert sorted(table.read().collect()) == [("a", 1), ("b", 3), ("c", 5)]
+    assert sorted(table.read(before=2).collect()) == [("a", 1), ("b", 2)]
 
 
 def test_order_merge_batches_with_replay(spark, tmp_dir):
