@@ -170,11 +170,12 @@ def fingerprint_links(fps: DataFrame, max_bits: int) -> DataFrame:
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                           shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
-    """``(id, content, fp, component)`` per row of ``docs``.
+    """``(id, content, fp, group, component)`` per row of ``docs``.
 
     Rows whose fingerprints differ by at most ``max_bits`` bits are linked;
-    ``component`` is the smallest id that links lead to, the row's own
-    included.  Null and empty texts have fingerprint zero and are linked like
+    ``group`` is the smallest fingerprint that links lead to and ``component``
+    the smallest id, the row's own included.  Only ``group`` tells groups apart:
+    ids may be missing or stand for several texts.  Null and empty texts have fingerprint zero and are linked like
     any other.  Repeated rows stay; a row without an id takes the smallest id
     of its group, which is null if no row there has one.  An empty table gives
     an empty result, and other columns of ``docs`` play no part.
@@ -184,10 +185,10 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     pairs = fingerprint_links(fps, max_bits)
     groups = connected_components(pairs.select(F.col("fp_a").alias("a"), F.col("fp_b").alias("b")))
     firsts = fps.join(groups.withColumnRenamed("node", "fp"), "fp", "left").withColumn(
-        "component", F.coalesce("component", "fp"))
-    smallest = firsts.groupBy("component").agg(F.min("first").alias("smallest"))
-    named = firsts.join(smallest, "component").select("fp", F.col("smallest").alias("component"))
-    return rows.join(named, "fp").select("id", "content", "fp", "component")
+        "group", F.coalesce("component", "fp")).drop("component")
+    smallest = firsts.groupBy("group").agg(F.min("first").alias("component"))
+    named = firsts.join(smallest, "group").select("fp", "group", "component")
+    return rows.join(named, "fp").select("id", "content", "fp", "group", "component")
 
 
 def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -195,7 +196,7 @@ def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """``docs`` with one row of each near-duplicate group: the one with the
     smallest id (then the smallest content hash).  Columns stay as they are."""
     groups = near_duplicate_groups(docs, id_col, text_col, shingle_words, max_bits)
-    kept = (groups.groupBy("component").agg(F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "content"))
+    kept = (groups.groupBy("group").agg(F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "content"))
                                             .alias("kept"))
             .select(F.col("kept.id").alias("_kept_id"), F.col("kept.content").alias("_kept_content")))
     content = F.xxhash64(F.col(text_col))

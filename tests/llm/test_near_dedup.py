@@ -59,7 +59,8 @@ def test_odd_rows_and_empty_table(make_docs):
     assert {r.component for r in rows if r.id in (1, 2, 3)} == {1}
     kept = keep_one_per_group(make_docs(ODD))
     assert kept.columns == ["doc_id", "text", "lang", "source", "component"]
-    assert kept.count() == len({r.component for r in rows})
+    assert kept.count() == len({r.group for r in rows})
+    assert {r.text for r in kept.filter("doc_id = 4").collect()} == {"one", "another text"}
     assert near_duplicate_groups(make_docs([])).count() == 0
 
 
@@ -68,3 +69,9 @@ def test_one_of_each_group_stays(make_docs):
     texts = [" ".join(words), " ".join(words), " ".join([*words, "more"]), " ".join(reversed(words))]
     kept = keep_one_per_group(make_docs(list(enumerate(texts, 1)))).select("doc_id").orderBy(F.col("doc_id")).collect()
     assert [r.doc_id for r in kept] == [1, 4]
+
+
+def test_different_texts_without_an_id_stay(make_docs):
+    texts = ["the first text of its own", "quite another one about ships", "a third on growing beans", "a third on growing beans"]
+    kept = keep_one_per_group(make_docs([(None, t) for t in texts])).collect()
+    assert sorted(r.text for r in kept) == sorted(set(texts))
