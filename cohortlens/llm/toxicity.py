@@ -5,7 +5,10 @@ spelling is read as a noisy channel: each written character could stand for
 several intended ones (a digit for a letter, a long run for one or two letters,
 a gap for nothing or for the end of a word).  These choices form a lattice, and
 Viterbi decoding finds the path that is likeliest under a character language
-model of the whole corpus.  Plainly written words have one path and stay.
+model of the whole corpus.  Plainly written words have one path and stay.  Where
+a spelling leaves open what belongs to the word (signs at its edges, a letter
+written twice), each reading is decoded and counts.  Neighbouring fragments that
+together make an insult are decoded as one.
 
 The restored words are then scored by what labelled documents say about them:
 how often a document with that word, or with a word that starts like it, is
@@ -17,7 +20,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -39,11 +42,19 @@ LOOKS_LIKE = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "6": "g", "7":
               "@": "a", "$": "s", "!": "il", "|": "il", "+": "t", "*": "aeiou"}
 _GAPS = " .-_~/,"
 _PLAIN = re.compile(r"[^\W\d_]+")
-_LONG_RUN = re.compile(r"([^\W\d_])\1\1")
+_REPEATED = re.compile(r"([^\W\d_])\1+")
+#: Letters written twice of which each is also read as one; beyond, all or none are.
+_MOST_DOUBLES = 4
 _RUNS = re.compile(r"(.)\1*", re.DOTALL)
-#: Single characters with gaps between them.
-_SPACED = re.compile(r"(?<!\S)\S(?:[ \t]\S(?!\S)){3,}")
-_EDGES = "".join(c for c in map(chr, range(33, 127)) if not c.isalnum() and c not in "$@")
+#: Single characters with gaps between them, in punctuation or not.
+_SPACED = re.compile(r"(?<!\S)[^\s\w]*\S(?:\s+\S){2,}[^\s\w]*(?!\S)")
+_SIGNS = "".join(c for c in map(chr, range(33, 127)) if not c.isalnum())
+_EDGES = "".join(c for c in _SIGNS if c not in "$@")
+_SILENT = "".join(c for c in _SIGNS if c not in LOOKS_LIKE)
+#: One letter for all that look alike, to find fragments worth decoding.
+_ALIKE = str.maketrans({c: letters[0] for c, letters in LOOKS_LIKE.items() if c != "*"} | {"l": "i"})
+#: Share of toxic documents from which a word is looked for in fragments.
+INSULT_SHARE = 0.5
 
 _A, _ANY = 1, 27  # codes of the letters a to z, and of all other letters; 0 is anything else
 _CODES = 28
@@ -108,32 +119,73 @@ def restore(word: str, model: np.ndarray) -> str:
     return max(paths.values())[1].strip()
 
 
+def readings(word: str) -> set[str]:
+    """A written word with and without the signs at its edges that can stand for
+    letters, and with letters written twice as two and as one."""
+    whole = word.strip(_SILENT)
+    found = {end for start in {whole, whole.lstrip(_SIGNS)} for end in (start, start.rstrip(_EDGES), start.rstrip(_SIGNS))}
+    for reading in list(found):
+        doubles = [run.start() for run in _REPEATED.finditer(reading) if len(run[0]) == 2]
+        if len(doubles) > _MOST_DOUBLES:
+            found.add(_REPEATED.sub(r"\1", reading))
+            continue
+        same = [reading]
+        for at in reversed(doubles):
+            same += [w[:at] + w[at + 1:] for w in same]
+        found.update(same)
+    return found
+
+
 class WordReader(dict):
-    """What ``value`` makes of each written word's restored words, kept per word."""
+    """What ``value`` makes of each written word's restored words, kept per word.
+
+    Words of ``insults`` are also found where they are cut into fragments.
+    """
 
-    def __init__(self, model: np.ndarray, value) -> None:
+    def __init__(self, model: np.ndarray, value, insults: Iterable[str] = ()) -> None:
         super().__init__()
         self.model, self.value = model, value
+        self.insults = {w.translate(_ALIKE) for w in insults}
+        self.starts = {w[:n] for w in self.insults for n in range(1, len(w))}
 
     def __missing__(self, word: str):
-        bare = word.strip(_EDGES)
-        if _PLAIN.fullmatch(bare) and not _LONG_RUN.search(bare):
-            found = self.value([bare])
+        words: dict[str, None] = {}
+        bare = word.strip(_SILENT)
+        if _PLAIN.fullmatch(bare) and not _REPEATED.search(bare):
+            words[bare] = None
         elif any(map(str.isalpha, bare)):
-            trimmed = bare.rstrip("$@")
-            found = self.value([*restore(trimmed, self.model).split(), *_PLAIN.findall(trimmed)])
-        else:
-            found = self.value([])
+            for reading in sorted(readings(word)):
+                if _PLAIN.fullmatch(reading) and not any(len(run[0]) > 2 for run in _REPEATED.finditer(reading)):
+                    words[reading] = None
+                else:
+                    words.update(dict.fromkeys([*restore(reading, self.model).split(), *_PLAIN.findall(reading)]))
+        found = self.value(list(words))
         if len(word) <= 64:
             if len(self) >= MEMO_WORDS:
                 self.clear()
             self[word] = found
         return found
 
+    def fragments(self, written: list[str], text: str) -> Iterator[str]:
+        """Neighbouring words that together are an insult, with an ending of two
+        letters at most, which only the last of them completes."""
+        alike, starts = [w.lstrip(_SILENT) for w in text.translate(_ALIKE).split()], self.starts
+        for i in [i for i, w in enumerate(alike) if w in starts]:
+            joined, end = alike[i], i + 1
+            while joined in starts and end < len(alike):
+                size, joined, end = len(joined), joined + alike[end], end + 1
+                length = len(joined.rstrip(_SIGNS))
+                if any(joined[:n] in self.insults for n in range(max(size + 1, length - 2), length + 1)):
+                    yield " ".join(written[i:end])
+                    break
+
     def read(self, text: str) -> list:
         text = text.lower()
-        words = set(text.split())
-        words.update(run[0].replace("\t", " ") for run in _SPACED.finditer(text))
+        written = text.split()
+        words = set(written)
+        words.update(" ".join(run[0].split()) for run in _SPACED.finditer(text))
+        if self.insults:
+            words.update(self.fragments(written, text))
         return [self[w] for w in words]
 
 
@@ -173,9 +225,11 @@ def most_telling(docs: DataFrame, model: np.ndarray, base: float, words: dict[st
                  line: tuple[float, float] = (0.0, 1.0), out_col: str = "toxicity") -> DataFrame:
     """``docs`` with the share of its most telling word, ``base / 2`` without
     any, moved along ``line`` (intercept and slope, in log-odds)."""
+    insults = {f.rstrip("-") for f, share in words.items() if share >= INSULT_SHARE}
+
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        reader = WordReader(model, lambda found: max((words.get(f, 0.0) for f in word_features(found)), default=0.0))
+        reader = WordReader(model, lambda found: max((words.get(f, 0.0) for f in word_features(found)), default=0.0), insults)
         for batch in batches:
             shares = np.array([max([base / 2, *reader.read(text or "")]) for text in batch], dtype=float)
             yield pd.Series(1 / (1 + np.exp(-line[0] - line[1] * log_odds(shares))))

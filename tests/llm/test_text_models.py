@@ -59,6 +59,17 @@ def test_toxicity(spark, make_docs):
     assert score_toxicity(make_docs([]), none).count() == 0
 
 
+def test_disguised_insults_are_scored(spark, make_docs):
+    # Insults and their disguises are made up for the test.
+    plain = [(i, prose("aa", i) + (f" you {('idiot', 'scum', 'a ass')[i // 5 % 3]} there" if i % 5 == 0 else " you see there")) for i in range(600)]
+    written = ["!diot", "idio+", "!diot!", "a$$", "idiiot", "i d i o t.", "s c u m,", "i  d  i  o  t", "id iot", "i di ot", "1d iot."]
+    docs = make_docs(plain + [(1000 + i, f"{prose('aa', i)} you {w} there") for i, w in enumerate(written)] + [(2000, prose("aa", 7) + " you see! there")])
+    labels = spark.createDataFrame([(i, int(i % 5 == 0)) for i in range(600)], "doc_id long, toxic int")
+    scored = {r.doc_id: r.toxicity for r in score_toxicity(docs, labelled_sample(docs, labels, "toxic")).filter("doc_id >= 1000").collect()}
+    assert [w for i, w in enumerate(written) if scored[1000 + i] < 0.3] == []
+    assert scored[2000] < 0.3
+
+
 def test_quality(spark, make_docs):
     junk = lambda i: " ".join(w.upper() + "$$$" for w in prose("aa", i).split())
     docs = make_docs([(i, junk(i) if i % 4 == 0 else prose("aa", i)) for i in range(400)])
