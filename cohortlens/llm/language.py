@@ -18,13 +18,19 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Reference text of each language: at most so many documents, with so many characters of each.
 REFERENCE_DOCS = 120
 REFERENCE_CHARS = 500
 UNKNOWN = "und"
+#: Labelled documents of each language whose excerpts show how many bits its texts need.
+LIMIT_DOCS = 300
+#: Excerpts have two to the power of these characters.
+LIMIT_POWERS = range(3, 13)
+#: Fewer excerpts of a length than this set no limit.
+LEAST_EXCERPTS = 10
 #: A text is parsed in pieces of so many letters; a phrase doesn't go on into the next piece.
 PIECE = 512
 #: Texts are parsed together up to so many characters.
@@ -160,18 +166,18 @@ def text_blocks(texts: list[str], chars: int = BLOCK_CHARS) -> Iterator[list[str
 
 
 def identify_language(docs: DataFrame, references: dict[str, str], text_col: str = "text") -> DataFrame:
-    """``docs`` with ``lang_pred``, ``lang_score`` and ``lang_bits``.
+    """``docs`` with ``lang_pred``, ``lang_score``, ``lang_bits`` and ``lang_letters``.
 
     ``lang_pred`` is the language of ``references`` that needs the fewest bits
     per character (the first by name on ties), or ``und`` for a text that is
     null or has no letter, and for every text if there are no references.
     ``lang_score`` is that language's share of the evidence in ten characters,
-    0 to 1 (0 for ``und``), and ``lang_bits`` its bits per character.  Columns
-    of ``docs`` with these names are replaced; all rows stay.
+    0 to 1 (0 for ``und``), ``lang_bits`` its bits per character and
+    ``lang_letters`` the number of letters in the text.  Columns of ``docs`` with these names are replaced; all rows stay.
     """
     given = tuple(references.items())
 
-    @F.pandas_udf("lang string, score double, bits double")
+    @F.pandas_udf("lang string, score double, bits double, letters bigint")
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
@@ -180,10 +186,52 @@ def identify_language(docs: DataFrame, references: dict[str, str], text_col: str
                 best = bits.argmin(axis=1)
                 least = bits.min(axis=1)
                 score = 1 / np.exp2(-10 * (bits - least[:, None])).sum(axis=1)
-                rows += [(given[k][0], float(s), float(b)) if n else (UNKNOWN, 0.0, 0.0)
+                rows += [(given[k][0], float(s), float(b), int(n)) if n else (UNKNOWN, 0.0, 0.0, 0)
                          for k, s, b, n in zip(best, score, least, letters)]
-            yield pd.DataFrame(rows, columns=["lang", "score", "bits"])
+            yield pd.DataFrame(rows, columns=["lang", "score", "bits", "letters"])
 
     return (docs.withColumn("_found", predict(F.col(text_col)))
-            .withColumns({"lang_pred": F.col("_found.lang"), "lang_score": F.col("_found.score"), "lang_bits": F.col("_found.bits")})
+            .withColumns({"lang_pred": F.col("_found.lang"), "lang_score": F.col("_found.score"), "lang_bits": F.col("_found.bits"),
+                          "lang_letters": F.col("_found.letters")})
             .drop("_found"))
+
+
+def bit_limits(docs: DataFrame, references: dict[str, str], text_col: str = "text", lang_col: str = "lang",
+               documents: int = LIMIT_DOCS) -> dict[str, dict[int, float]]:
+    """The most bits per character that texts of each language need, by the
+    power of two that their number of letters reaches.
+
+    ``docs`` are labelled rows that the references were not taken from.  Short
+    texts vary more, so excerpts of many lengths are parsed.  A limit lies six
+    times as far above the median as the ninth decile does, and at two and
+    a half medians at least, so a tenth of wrongly labelled texts does not move it far.
+    """
+    longest = 1 << LIMIT_POWERS[-1]
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("text", F.lit("limits")), "text"))
+    chosen = (docs.select(F.col(lang_col).alias("lang"), F.substring(text_col, 1, longest).alias("text"))
+              .filter(F.col("lang").isin(*references)).withColumn("rank", rank).filter(F.col("rank") <= documents))
+    size = F.explode(F.array(*[F.lit(1 << power) for power in LIMIT_POWERS]))
+    start = F.pmod(F.xxhash64("text", "size"), F.greatest(F.length("text") - F.col("size"), F.lit(0)) + 1) + 1
+    excerpts = (chosen.select("lang", "text", size.alias("size"))
+                .select("lang", F.col("text").substr(start.cast("int"), F.col("size")).alias("text")).distinct())
+    rows = (identify_language(excerpts, references).filter("lang_letters > 0")
+            .groupBy("lang", F.floor(F.log2("lang_letters")).cast("int").alias("power"))
+            .agg(F.percentile("lang_bits", F.array(F.lit(0.5), F.lit(0.9))).alias("bits"), F.count("*").alias("n"))
+            .filter(F.col("n") >= LEAST_EXCERPTS).collect())
+    limits: dict[str, dict[int, float]] = {}
+    for r in sorted(rows, key=lambda r: (r.lang, r.power)):
+        median, decile = r.bits
+        limits.setdefault(r.lang, {})[r.power] = max(median + 6 * (decile - median), 2.5 * median)
+    return limits
+
+
+def fits_language(limits: dict[str, dict[int, float]]) -> Column:
+    """Whether a row of ``identify_language`` is written in the language found.
+
+    The limit of the longest excerpts that are at most half as long as the text
+    counts, since short texts vary; a text that none is known for fits."""
+    most = F.lit(None).cast("double")
+    for lang, by_power in limits.items():
+        for power, bits in by_power.items():
+            most = F.when((F.col("lang_pred") == lang) & (F.col("lang_letters") >= 2 << power), bits).otherwise(most)
+    return (F.col("lang_pred") != UNKNOWN) & F.coalesce(F.col("lang_bits") <= most, F.lit(True))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.llm.fingerprints import edited_fingerprints, resemblance, sketch_text
-from cohortlens.llm.language import UNKNOWN, identify_language, reference_texts
+from cohortlens.llm.language import bit_limits, fits_language, identify_language, reference_texts
 from cohortlens.llm.mixing import mix_sources
 from cohortlens.llm.near_dedup import keep_one_per_group, near_duplicate_groups
 from cohortlens.llm.neighbours import nearest_neighbours
@@ -140,14 +140,11 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     return shard_rows(docs, "doc_id", "n_bytes", limit=16 << 20)
 
 
-#: Bits per character beyond which a text is no known language: nearly each letter is a phrase.
-MOST_BITS = 12.0
-
-
 def keep_known_languages(docs: DataFrame) -> DataFrame:
     """``docs`` without texts that have no letters or fit no language; the columns stay."""
-    found = identify_language(docs, reference_texts(docs.filter(~held_out(4, 2))))
-    return found.filter((F.col("lang_pred") != UNKNOWN) & (F.col("lang_bits") <= MOST_BITS)).select(*docs.columns)
+    references = reference_texts(docs.filter(~held_out(4, 2)))
+    limits = bit_limits(docs.filter(held_out(4, 2)), references)
+    return identify_language(docs, references).filter(fits_language(limits)).select(*docs.columns)
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:

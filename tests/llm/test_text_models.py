@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from cohortlens.llm.language import CrossParser, identify_language, reference_texts
+from cohortlens.llm.queries import keep_known_languages
 from cohortlens.llm.quality_classifier import learn_quality, score_quality
 from cohortlens.llm.toxicity import labelled_sample, letter_model, restore, score_toxicity
 from tests.llm.conftest import ODD
@@ -41,6 +42,16 @@ def test_languages(make_docs):
     assert reference_texts(make_docs([])) == {}
 
 
+def test_only_learned_languages_stay(make_docs):
+    # Random letters and the third language are made up for the test.
+    rng = random.Random(2)
+    clean = [(i, prose(lang, i, 5 if i % 10 < 2 else 60), lang) for i, lang in enumerate(["aa", "bb"] * 150)]
+    noise = [(1000 + i, " ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=7)) for _ in range(40)), None) for i in range(5)]
+    other = [(2000 + i, " ".join("".join(rng.choices("py vex qo jad wul".split(), k=3)) for _ in range(40)), None) for i in range(5)]
+    kept = keep_known_languages(make_docs(clean + noise + other)).collect()
+    assert sorted(r.doc_id for r in kept) == list(range(300))
+
+
 def test_disguised_words_are_restored(make_docs):
     model = letter_model(make_docs([(1, "the idiot is an idiot and a moron said the stupid person " * 50)]))
     for written in ("1d10t", "idiiiiot", "i d i o t", "i.d.i.o.t", "id-iot", "!diot"):
