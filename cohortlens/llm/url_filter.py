@@ -12,14 +12,14 @@ empirical Bayes).
 from __future__ import annotations
 
 import string
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Public suffixes of two labels; of any other host the last label is the suffix.
-LONG_SUFFIXES = ("co.uk", "org.uk", "ac.uk", "gov.uk", "com.au", "net.au", "org.au", "co.nz", "co.jp", "or.jp", "ne.jp",
-                 "com.br", "com.mx", "com.ar", "co.in", "co.kr", "com.cn", "com.tr", "co.za")
+#: The list of https://publicsuffix.org, used unless another one is given.
+SUFFIX_LIST = Path(__file__).with_name("public_suffix_list.dat")
 _PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 
 
@@ -34,12 +34,34 @@ def url_path(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, _PARTS, 2), F.lit(""))
 
 
-def _levels(host: Column) -> tuple[Column, Column]:
-    """The public suffix and the registered domain of a host."""
-    labels = F.split(F.substring_index(host, ":", 1), r"\.")
+def suffix_rules(lines: Iterable[str]) -> list[tuple[str, int]]:
+    """``(ending, more)`` for each rule of a public suffix list: a host with that
+    ending has a suffix of ``more`` further labels (1 for ``*.ck``, -1 for the
+    exception ``!www.ck``).  Names with other letters come in their ASCII form too."""
+    rules = set()
+    for line in lines:
+        rule = line.split("//", 1)[0].strip().lower()
+        if rule:
+            more = {"*": 1, "!": -1}.get(rule[0], 0)
+            ending = rule.lstrip("*!").lstrip(".")
+            rules |= {(ending, more), (ending.encode("idna").decode(), more)}
+    return sorted(rules)
+
+
+def add_domains(hosts: DataFrame, suffixes: Iterable[str] | None = None) -> DataFrame:
+    """``hosts`` with the public ``suffix`` and the registered ``domain`` of each
+    distinct ``host``, by the longest fitting rule, else the last label."""
+    rules = suffix_rules(SUFFIX_LIST.read_text("utf-8").splitlines() if suffixes is None else suffixes)
+    most = max((ending.count(".") + 1 for ending, _ in rules), default=1)
+    table = hosts.sparkSession.createDataFrame(rules, "_ending string, _more int")
+    labels = F.split(F.substring_index("host", ":", 1), r"\.")
     last = lambda n: F.array_join(F.slice(labels, F.greatest(F.size(labels) - n + 1, F.lit(1)), n), ".")
-    long = last(2).isin(*LONG_SUFFIXES)
-    return F.when(long, last(2)).otherwise(last(1)), F.when(long, last(3)).otherwise(last(2))
+    size = F.col("_size") + F.col("_more")
+    return (hosts.withColumn("_size", F.explode(F.sequence(F.lit(1), F.least(F.size(labels), F.lit(most)))))
+            .withColumn("_ending", last(F.col("_size"))).join(F.broadcast(table), "_ending", "left")
+            .groupBy(*hosts.columns)
+            .agg(F.coalesce(F.max(F.when(F.col("_more") < 0, size)), F.max(F.when(size <= F.size(labels), size)), F.lit(1)).alias("_size"))
+            .withColumns({"suffix": last(F.col("_size")), "domain": last(F.col("_size") + 1)}).drop("_size"))
 
 
 def _hold(groups: DataFrame, share: float) -> float:
@@ -56,22 +78,22 @@ def _hold(groups: DataFrame, share: float) -> float:
     return min(1000.0, max(1.0, 1 / alike - 1)) if alike > 0 else 1000.0
 
 
-def host_reputation(hosts: DataFrame, outcomes: DataFrame, z: float = 1.645) -> DataFrame:
+def host_reputation(hosts: DataFrame, outcomes: DataFrame, z: float = 1.645,
+                    suffixes: Iterable[str] | None = None) -> DataFrame:
     """``(host, labelled, reputation, at_least, at_most)`` for each of the
     distinct ``hosts(host)``: the posterior mean share of good pages with its
     bounds, from ``outcomes(host, good)`` with ``good`` 0 or 1.
 
     Null outcomes are left out.  Without any outcome every share is a half.
+    ``suffixes`` are the lines of a public suffix list.
     """
-    suffix, domain = _levels(F.col("host"))
-    tallies = (outcomes.filter("host is not null and good is not null").groupBy("host")
-               .agg(F.sum(F.col("good").cast("bigint")).alias("good"), F.count("*").alias("n"))
-               .withColumns({"suffix": suffix, "domain": domain}))
+    tallies = add_domains(outcomes.filter("host is not null and good is not null").groupBy("host")
+                          .agg(F.sum(F.col("good").cast("bigint")).alias("good"), F.count("*").alias("n")), suffixes)
     good, n = tallies.agg(F.sum("good"), F.sum("n")).first()
     share = (good + 0.5) / (n + 1) if n else 0.5
     by = {level: tallies.groupBy(level).agg(F.sum("good").alias("good"), F.sum("n").alias("n")) for level in ("suffix", "domain", "host")}
     hold = {level: _hold(groups, share) if n else 10.0 for level, groups in by.items()}
-    rows, prior = hosts.withColumns({"suffix": suffix, "domain": domain}), F.lit(share)
+    rows, prior = add_domains(hosts, suffixes), F.lit(share)
     for level in ("suffix", "domain"):
         own = by[level].select(level, F.col("good").alias("_good"), F.col("n").alias("_n"))
         rows = rows.join(own, level, "left").withColumn(f"{level}_share", (
@@ -87,14 +109,14 @@ def host_reputation(hosts: DataFrame, outcomes: DataFrame, z: float = 1.645) ->
 
 
 def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: Sequence[tuple[str, str]], url_col: str = "url",
-               worst_share: float = 0.5) -> DataFrame:
+               worst_share: float = 0.5, suffixes: Iterable[str] | None = None) -> DataFrame:
     """``pages`` with ``host``, ``path``, ``rule``, ``reputation`` and ``verdict``.
 
     ``rules`` are pairs of a verdict (``allow`` or ``block``) and a place such as
     ``example.com/en/``.  A rule fits urls of its host and all its subdomains
     whose path starts with the rule's; of several the longest decides.  Other
     urls are blocked if their host's share of good pages lies, with its upper
-    bound, below ``worst_share``.  All rows stay, also those with a null url;
+    bound, below ``worst_share``; ``suffixes`` are the lines of a public suffix list.  All rows stay, also those with a null url;
     columns of ``pages`` with these names are replaced.
     """
     pages = pages.drop("rule", "verdict", "reputation").withColumns({"host": url_host(F.col(url_col)), "path": url_path(F.col(url_col))})
@@ -104,7 +126,7 @@ def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: Sequence[tuple[str,
     fits = F.array_max(F.filter(places, lambda r: F.endswith(F.concat(F.lit("."), F.col("host")), F.concat(F.lit("."), r["host"]))
                                 & F.startswith(F.col("path"), r["path"]))) if rules else F.lit(None).cast(
         "struct<rule:string,verdict:string>")
-    known = host_reputation(pages.select("host").distinct(), outcomes).select("host", "reputation", "at_most")
+    known = host_reputation(pages.select("host").distinct(), outcomes, suffixes=suffixes).select("host", "reputation", "at_most")
     return (pages.withColumn("_rule", fits).join(known, "host")
             .withColumns({"rule": F.col("_rule.rule"), "verdict": F.coalesce(
                 F.col("_rule.verdict"), F.when(F.col("at_most") < worst_share, "block").otherwise("allow"))})

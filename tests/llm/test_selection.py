@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cohortlens.llm.mixing import mix_sources, share_budget
 from cohortlens.llm.neighbours import nearest_neighbours
 from cohortlens.llm.sharding import shard_rows
-from cohortlens.llm.url_filter import host_reputation, judge_urls
+from cohortlens.llm.url_filter import add_domains, host_reputation, judge_urls
 from tests.llm.conftest import ODD
 
 
@@ -31,6 +31,19 @@ def test_reputation_shrinks_towards_the_domain(spark):
     assert found["a.bad.net"].at_most < 0.5 and found["good.org"].labelled == 60
 
 
+def test_registered_domains(spark):
+    domains = {"new.bad.com.tw": "bad.com.tw", "a.b.co.il:80": "b.co.il", "x.y.edu.au": "y.edu.au", "a.b.example.com": "example.com",
+               "com.tw": "com.tw", "a.b.c.ck": "b.c.ck", "a.www.ck": "www.ck", "a.b.nosuchsuffix": "b.nosuchsuffix", "": ""}
+    hosts = spark.createDataFrame([(h,) for h in domains], "host string")
+    assert {r.host: r.domain for r in add_domains(hosts).collect()} == domains
+    assert {r.domain for r in add_domains(hosts.filter("host = 'a.b.example.com'"), ["b.example.com"]).collect()} == {"a.b.example.com"}
+    record = [(h, good) for h, good in (("a.bad.com.tw", 0), ("www.good.com.tw", 1)) for _ in range(60)]
+    pages = spark.createDataFrame([("http://new.bad.com.tw/",), ("http://new.good.com.tw/",)], "url string")
+    judged = judge_urls(pages, spark.createDataFrame(record, "host string, good int"), [])
+    shares = {r.host: r.reputation for r in judged.collect()}
+    assert shares["new.bad.com.tw"] < 0.3 < 0.7 < shares["new.good.com.tw"]
+
+
 def test_shortages_go_to_siblings_first(spark):
     leaves = spark.createDataFrame([(["x", "a"], 10), (["x", "b"], 1000), (["y", "a"], 1000), (["y", None], 1000)],
                                    "path array<string>, capacity long")
