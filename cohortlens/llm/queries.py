@@ -8,11 +8,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.llm.fingerprints import edited_fingerprints, resemblance, sketch_text
+from cohortlens.llm.importance import resample_towards
 from cohortlens.llm.language import bit_limits, fits_language, identify_language, reference_texts
+from cohortlens.llm.manifest import merkle_manifest
 from cohortlens.llm.mixing import mix_sources
 from cohortlens.llm.near_dedup import keep_one_per_group, near_duplicate_groups
 from cohortlens.llm.neighbours import nearest_neighbours
 from cohortlens.llm.packing import pack
+from cohortlens.llm.personal_data import find_personal_data, spans_text
 from cohortlens.llm.quality_classifier import learn_quality, score_quality
 from cohortlens.llm.sharding import shard_rows
 from cohortlens.llm.toxicity import labelled_sample, score_toxicity
@@ -140,6 +143,35 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     return shard_rows(docs, "doc_id", "n_bytes", limit=16 << 20)
 
 
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in the Merkle tree of the table, and whether a copy
+    of the table, in which a third of the texts lost their capitals, still has it."""
+    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0
+    lower = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    rows = merkle_manifest(_table(spark, folder, "documents"), ["doc_id", "source", "lang", "n_chars", "text"],
+                           received={"text": F.when(changed, lower).otherwise(F.col("text"))})
+    siblings = F.array_join(F.transform(F.arrays_zip("before", "after"), lambda level: F.concat(level["before"], level["after"])), "")
+    return rows.select(F.col("id").alias("doc_id"), "leaf", "subroot", "root", F.sha2(siblings.cast("binary"), 256).alias("proof_sha256"),
+                       "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def benchmark_resample(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's weight towards the benchmark's words, and a tenth of the
+    documents of twenty or more words drawn by it."""
+    rows = resample_towards(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), percent=10, max_words=1,
+                            buckets=10_000, least_words=20, seed="2024")
+    return rows.select(F.col("id").alias("doc_id"), "n_features", "weight", "score", "rank")
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document has personal data, and how much of the most common kinds."""
+    common = ("email", "ip", "card", "phone")
+    rows = find_personal_data(_table(spark, folder, "documents").select("doc_id", "text"))
+    base = spans_text(f"filter(personal_data, s -> s.kind in {common})")
+    return rows.selectExpr("doc_id", *[f"bigint(size(filter(personal_data, s -> s.kind = '{kind}'))) as n_{kind}" for kind in common],
+                           f"sha2(binary({base}), 256) as base_sha256", f"{spans_text('personal_data')} as spans")
+
+
 def keep_known_languages(docs: DataFrame) -> DataFrame:
     """``docs`` without texts that have no letters or fit no language; the columns stay."""
     references = reference_texts(docs.filter(~held_out(4, 2)))
