@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 
 DELIVERED = "delivered"
 PURCHASE_TS = "order_purchase_timestamp"
+#: The account of all guest checkouts: many people, so no customer to follow from order to order.
+GUEST = "0" * 32
 
 
 def delivered_orders(purchases: DataFrame, status: str = DELIVERED) -> DataFrame:
@@ -31,6 +33,11 @@ def delivered_orders(purchases: DataFrame, status: str = DELIVERED) -> DataFrame
             .select("order_id", "customer_id", PURCHASE_TS))
 
 
+def without_guests(purchases: DataFrame, guest: str = GUEST) -> DataFrame:
+    """Orders of customers who can be followed; the filter reaches the scan."""
+    return purchases.filter(F.col("customer_id") != guest)
+
+
 def unique_orders(orders: DataFrame) -> DataFrame:
     """One row per ``order_id``; the rows of an order are identical copies."""
     return orders.dropDuplicates(["order_id"])

@@ -224,3 +224,20 @@ def campaign_test_arms(targets: DataFrame, arms=CAMPAIGN_ARMS, seed: int | str =
     band."""
     return targets.select("customer_id", "monetary", "target_rank",
                           weighted_label("customer_id", arms, seed).alias("campaign_arm"))
+
+
+def segment_history(snapshots: DataFrame) -> DataFrame:
+    """``customer_id, rfm_segment, valid_from, valid_to, num_snapshots``: each
+    unbroken run of snapshots at which a customer had the same label.
+
+    ``valid_to`` is the snapshot that brought the next label, null for the
+    current one.  A customer has one row per snapshot date at most.
+    """
+    by_date = Window.partitionBy("customer_id").orderBy("snapshot_date")
+    numbered = snapshots.select("customer_id", "rfm_segment", "snapshot_date", F.row_number().over(by_date).alias("nth"),
+                                F.lag("rfm_segment").over(by_date).alias("before"),
+                                F.count("*").over(Window.partitionBy("customer_id")).alias("all"))
+    starts = numbered.filter(F.col("before").isNull() | (F.col("before") != F.col("rfm_segment")))
+    until = F.coalesce(F.lead("nth").over(by_date), F.col("all") + 1)
+    return starts.select("customer_id", "rfm_segment", F.col("snapshot_date").alias("valid_from"),
+                         F.lead("snapshot_date").over(by_date).alias("valid_to"), (until - F.col("nth")).cast("int").alias("num_snapshots"))

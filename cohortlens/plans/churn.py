@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortlens.operators import churn, propensity, rfm
+from cohortlens.operators import churn, forecast, propensity, rfm
 from cohortlens.sources.tables import read_table
 
 CUTOFF = dt.date(2020, 9, 30)
@@ -70,3 +70,14 @@ def first_review_return_rates(spark: SparkSession, root: str) -> DataFrame:
     """90-day return rate by the lowest review score of the first delivered order."""
     return churn.first_review_return_rates(read_table(spark, root, "purchases"),
                                            read_table(spark, root, "reviews"))
+
+
+def customer_value_forecast(spark: SparkSession, root: str, cutoff=CUTOFF) -> DataFrame:
+    """Each customer's expected orders and spend in the 180 days after a cutoff,
+    beside what they then bought."""
+    return forecast.customer_value_forecast(read_table(spark, root, "purchases"), read_table(spark, root, "purchase_lines"), cutoff)
+
+
+def customer_forecast_errors(spark: SparkSession, root: str, cutoff=CUTOFF) -> DataFrame:
+    """How far ``customer_value_forecast`` was off, in total and per customer."""
+    return forecast.forecast_errors(customer_value_forecast(spark, root, cutoff))

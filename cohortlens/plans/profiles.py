@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortlens.operators import profiles
+from cohortlens.operators import profiles, words
 from cohortlens.operators.orders import order_values
 from cohortlens.sources.tables import read_table
 
@@ -61,3 +61,8 @@ def customer_order_summary(spark: SparkSession, root: str) -> DataFrame:
 def order_sequence_numbers(spark: SparkSession, root: str) -> DataFrame:
     """Gap-free delivered order numbers, overall and per customer."""
     return profiles.order_sequence_numbers(_t(spark, root, "purchases"))
+
+
+def complaint_words(spark: SparkSession, root: str) -> DataFrame:
+    """Words by how much more often low reviews use them than others do."""
+    return words.complaint_words(_t(spark, root, "reviews"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortlens.operators import cohorts
+from cohortlens.operators import activity, cohorts
 from cohortlens.session import scratch_path
 from cohortlens.sources.tables import read_table
 from cohortlens.sources.writers import write_result
@@ -84,3 +84,8 @@ def cohort_retention_by_state(spark: SparkSession, root: str) -> DataFrame:
 def cohort_retention_weekly(spark: SparkSession, root: str) -> DataFrame:
     """Weekly cohort retention for week offsets 0 to 12."""
     return cohorts.cohort_retention_weekly(_purchases(spark, root))
+
+
+def customer_base_flow(spark: SparkSession, root: str) -> DataFrame:
+    """Per month: customers active at its start and end, new, won back and lapsed."""
+    return activity.customer_base_flow(read_table(spark, root, "purchases"))

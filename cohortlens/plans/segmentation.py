@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from cohortlens.functions.rounding import money
 from cohortlens.operators import rfm, segments
 from cohortlens.operators.orders import order_values as order_values_of
+from cohortlens.plans.retention import cohort_retention
 from cohortlens.session import scratch_path
 from cohortlens.sources.tables import read_table
-from cohortlens.sources.writers import write_result
+from cohortlens.sources.writers import write_result, write_sorted_csv
 
 AS_OF = dt.date(2020, 9, 30)
 MIGRATION_DATES = (dt.date(2020, 6, 30), dt.date(2020, 12, 31))
@@ -166,3 +167,24 @@ def segment_review_scores(spark: SparkSession, root: str) -> DataFrame:
     purchases, lines = _orders_and_lines(spark, root)
     return segments.segment_review_scores(rfm.rfm_segments(purchases, lines), purchases, lines,
                                           read_table(spark, root, "reviews"))
+
+
+def customer_segment_history(spark: SparkSession, root: str, dates=SNAPSHOT_DATES) -> DataFrame:
+    """Each customer's segments as dated periods, over the month-end snapshots."""
+    return segments.segment_history(rfm.snapshot_segments(*_orders_and_lines(spark, root), dates))
+
+
+def publish_sorted_reports(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """The retention and segment reports, each as one CSV file in reading order in
+    a folder of its own under ``output``, and read back with the lines' numbers.
+    Earlier files of these reports are replaced."""
+    output = output or scratch_path(spark, "reports")
+    retention = write_sorted_csv(cohort_retention(spark, root), f"{output}/cohort_retention", ["cohort_month", "period_number"])
+    summary = write_sorted_csv(segment_summary(spark, root), f"{output}/segment_summary", [F.desc_nulls_last("total_revenue"), "rfm_segment"])
+    first = retention.select(F.lit("cohort_retention").alias("report"), "position", "cohort_month", F.col("period_number").cast("bigint"),
+                             F.lit(None).cast("string").alias("rfm_segment"), F.col("num_active_customers").alias("num_customers"),
+                             F.col("retention_pct").alias("share_pct"), F.lit(None).cast("decimal(38,2)").alias("total_revenue"))
+    second = summary.select(F.lit("segment_summary").alias("report"), "position", F.lit(None).cast("string").alias("cohort_month"),
+                            F.lit(None).cast("bigint").alias("period_number"), "rfm_segment", "num_customers",
+                            F.col("pct_of_revenue").alias("share_pct"), "total_revenue")
+    return first.unionByName(second)

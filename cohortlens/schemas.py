@@ -1,4 +1,4 @@
-"""Declared schemas of the five raw order tables.
+"""Declared schemas of the raw order tables.
 
 Tables are always read with these schemas, never inferred, so a file with a
 drifting type fails loudly instead of silently changing a result.
@@ -48,12 +48,20 @@ REVIEWS = T.StructType([
     T.StructField("review_answer_timestamp", T.TimestampNTZType()),
 ])
 
+#: Which product each line sold, and by which seller; kept by the catalogue, not the order export.
+LINE_OFFERS = T.StructType([
+    T.StructField("order_item_id", T.LongType()),
+    T.StructField("product_id", T.StringType()),
+    T.StructField("seller_id", T.StringType()),
+])
+
 SCHEMAS = {
     "buyers": BUYERS,
     "purchases": PURCHASES,
     "purchase_lines": PURCHASE_LINES,
     "payments": PAYMENTS,
     "reviews": REVIEWS,
+    "line_offers": LINE_OFFERS,
 }
 
 # Key columns of each table: a row is identified by these values.
@@ -65,4 +73,5 @@ KEYS = {
     "reviews": ("review_id",),
 }
 
-TABLE_NAMES = tuple(SCHEMAS)
+#: The order export's own tables.
+TABLE_NAMES = tuple(KEYS)

@@ -14,7 +14,8 @@ read by one task each; exports without line breaks can be split with
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -100,3 +101,62 @@ def load_csv_tables(spark: SparkSession, exports: Mapping[str, str], output: str
         _write_typed(text, table, target, rejected)
         report.append((table, spark.read.parquet(target).count(), spark.read.parquet(rejected).count(), missing))
     return spark.createDataFrame(report, "table_name string, num_rows bigint, num_rejects bigint, missing_columns array<string>")
+
+
+def _named_columns(raw: DataFrame, table: str, headers: Mapping[str, str]) -> tuple[DataFrame, list[str]]:
+    """The table's declared columns as text, fed by the headers that ``headers``
+    maps to them, and the names of those that none feeds, which are null."""
+    names = SCHEMAS[table].fieldNames()
+    fed: dict[str, int] = {}
+    for place, header in enumerate(raw.columns):
+        column = headers.get(header)
+        if column in names:
+            if column in fed:
+                raise ValueError(f"two headers of {table} feed {column}")
+            fed[column] = place
+    # By place, since names that differ in case only are one to Spark.
+    placed = raw.toDF(*[f"c{i}" for i in range(len(raw.columns))])
+    return placed.select(*[F.col(f"c{fed[n]}").alias(n) if n in fed else F.lit(None).cast("string").alias(n) for n in names]), \
+        [n for n in names if n not in fed]
+
+
+def column_contents(table: DataFrame, table_name: str, missing: Sequence[str] = ()) -> DataFrame:
+    """One row per column: ``table_name, column_name, status, num_rows,
+    num_values, num_distinct, text_length``.
+
+    Each column is grouped by its values on its own, so its scan reads that column
+    alone and equal values meet before they are shuffled.  ``text_length``
+    counts the characters of a text column and is null for other types.
+    """
+    def of_column(name: str, kind: str) -> DataFrame:
+        value = F.col("value")
+        length = F.coalesce(F.sum(F.length(value) * F.col("count")), F.lit(0)) if kind == "string" else F.lit(None)
+        return (table.groupBy(F.col(name).alias("value")).count().agg(
+            F.coalesce(F.sum("count"), F.lit(0)).alias("num_rows"),
+            F.coalesce(F.sum(F.when(value.isNotNull(), F.col("count"))), F.lit(0)).alias("num_values"),
+            F.count(value).alias("num_distinct"), length.cast("bigint").alias("text_length"))
+            .select(F.lit(table_name).alias("table_name"), F.lit(name).alias("column_name"),
+                    F.lit("missing" if name in missing else "loaded").alias("status"), "*"))
+
+    return reduce(DataFrame.unionByName, [of_column(name, kind) for name, kind in table.dtypes])
+
+
+def load_mapped_exports(spark: SparkSession, exports: Mapping[str, str], output: str, headers: Mapping[str, str],
+                        multi_line: bool = True) -> DataFrame:
+    """Load CSV exports with foreign headers through one map from header to
+    column, and report what each column received (see ``column_contents``).
+
+    ``exports`` maps table names to paths.  Headers compare exactly, and those that
+    the map doesn't name are left out, even if they look like a column's name.
+    A column that no header feeds is null and reported as missing.  An empty
+    field is null and a quoted empty one is empty text.  Writes
+    ``output/<table>.parquet`` with the declared types, and rows with fields that
+    failed their cast to ``output/rejects/<table>``, with those fields' names; earlier ones are replaced.
+    """
+    output, reports = output.rstrip("/"), []
+    for table, path in exports.items():
+        text, missing = _named_columns(_raw_csv(spark, path, multi_line), table, headers)
+        target = f"{output}/{table}.parquet"
+        _write_typed(text, table, target, f"{output}/rejects/{table}")
+        reports.append(column_contents(spark.read.schema(SCHEMAS[table]).parquet(target), table, missing))
+    return reduce(DataFrame.unionByName, reports)

@@ -6,7 +6,9 @@ after a failure leaves no partial earlier output behind.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Orders that one task sorts and writes.
@@ -37,3 +39,18 @@ def write_month_partitions(orders: DataFrame, path: str, ts_col: str = "order_pu
                 .sortWithinPartitions(month_col, "customer_id", "order_id"))
     laid_out.write.mode("overwrite").partitionBy(month_col).parquet(path)
     return spark.read.schema(with_month.schema).parquet(path).select(*with_month.columns)
+
+
+def write_sorted_csv(report: DataFrame, path: str, order: Sequence[Column | str]) -> DataFrame:
+    """Write a report to a folder holding one CSV file with a header, sorted by
+    ``order``, and read it back with each line's ``position`` from 1.
+
+    An earlier report in the folder is replaced.  For reports that people read:
+    one file means one task, so larger results belong in ``write_result``.
+    """
+    (report.repartition(1).sortWithinPartitions(*order).write.mode("overwrite")
+     .option("header", True).option("escape", '"').option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
+    # With line breaks allowed in fields, the file is read in one piece and in order.
+    lines = (report.sparkSession.read.schema(report.schema).option("header", True).option("escape", '"').option("multiLine", True)
+             .csv(path))
+    return lines.select((F.monotonically_increasing_id() + 1).alias("position"), "*")

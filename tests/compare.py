@@ -9,10 +9,10 @@ import os
 
 import duckdb
 
-from cohortlens.schemas import TABLE_NAMES
+from cohortlens.schemas import SCHEMAS
 
 
-def duckdb_rows(sql: str, root: str, tables=TABLE_NAMES) -> tuple[list[str], list[tuple]]:
+def duckdb_rows(sql: str, root: str, tables=tuple(SCHEMAS)) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     for name in tables:
         path = os.path.join(root, f"{name}.parquet")

@@ -3,13 +3,13 @@ regular tables and on the copy with nulls, repeats and odd values."""
 
 import pytest
 
-from cohortlens.plans import (approx, churn, io, profiles, quality, reference_sql, reference_sql_names, retention,
+from cohortlens.plans import (approx, baskets, churn, io, profiles, quality, reference_sql, reference_sql_names, retention,
                               segmentation, streams)
 from tests.compare import assert_same
 from tests.conftest import data_dir
 
 SCALES = ["sf0.01", "odd"]
-JOBS = {name: job for module in (approx, churn, io, profiles, quality, retention, segmentation, streams)
+JOBS = {name: job for module in (approx, baskets, churn, io, profiles, quality, retention, segmentation, streams)
         for name, job in vars(module).items() if callable(job)}
 
 
