@@ -4,6 +4,8 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
+from cohortlens.schemas import SCHEMAS
+
 
 def data_dir(scale: str) -> str:
     """Folder of one scale of the order tables, under ``$TEST_DATA_DIR``."""
@@ -27,3 +29,14 @@ def spark():
 @pytest.fixture()
 def tmp_dir():
     return tempfile.mkdtemp(prefix="cohortlens-test-")
+
+
+@pytest.fixture()
+def table(spark):
+    def make(name, columns, rows):
+        """A table from some of its columns; the others are null."""
+        columns = columns.split()
+        full = [tuple(dict(zip(columns, row)).get(c) for c in SCHEMAS[name].fieldNames()) for row in rows]
+        return spark.createDataFrame(full, SCHEMAS[name])
+
+    return make

@@ -6,17 +6,6 @@ from decimal import Decimal
 import pytest
 
 from cohortlens.operators import churn, profiles, quality
-from cohortlens.schemas import SCHEMAS
-
-
-@pytest.fixture()
-def table(spark):
-    def make(name, columns, rows):
-        """A table from some of its columns; the others are null."""
-        columns = columns.split()
-        full = [tuple(dict(zip(columns, row)).get(c) for c in SCHEMAS[name].fieldNames()) for row in rows]
-        return spark.createDataFrame(full, SCHEMAS[name])
-    return make
 
 
 def test_payments_against_lines(table):
