@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, normalizers, pre_tokenizers
+from tokenizers import Tokenizer, pre_tokenizers
 
 from cohortlens.session import materialize
 
@@ -35,6 +35,14 @@ _LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
 _PLAIN = re.compile(rf"([{_LETTERS}]+)([!-&(-/:-@\[-`{{-~]*)")
 
 
+class ByteLetters(dict):
+    """What a byte-level vocabulary writes for the bytes of each letter, for ``str.translate``."""
+
+    def __missing__(self, code: int) -> str:
+        self[code] = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str(chr(code))[0][0]
+        return self[code]
+
+
 class WordTokens(dict):
     """Token ids of words (as bytes), looked up once per distinct word.
 
@@ -45,19 +53,19 @@ class WordTokens(dict):
     def __init__(self, path: str) -> None:
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
-        #: For words of lower-case letters only, which need no normalising and no splitting.
-        self.letters = Tokenizer.from_file(path)
-        self.letters.normalizer = normalizers.Sequence([])
-        self.letters.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        #: Words of lower-case letters only need no normalising and no splitting: the merges alone see them.
+        self.merges, self.letters = self.tokenizer.model, ByteLetters()
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
 
     def __missing__(self, word: str) -> bytes:
         plain = _PLAIN.fullmatch(word)
         if plain and (plain[2] or not word.islower()):
             ids = self[plain[1].lower()] + (self[plain[2]] if plain[2] else b"")
+        elif plain:
+            written = word if word.isascii() else word.translate(self.letters)
+            ids = np.array([token.id for token in self.merges.tokenize(written)], self.kind).tobytes()
         else:
-            tokenizer = self.letters if plain else self.tokenizer
-            ids = np.array(tokenizer.encode(word, add_special_tokens=False).ids, self.kind).tobytes()
+            ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, self.kind).tobytes()
         if len(word) <= 64:
             if len(self) >= MEMO_WORDS:
                 self.clear()

@@ -43,8 +43,7 @@ LOOKS_LIKE = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "6": "g", "7":
 _GAPS = " .-_~/,"
 _PLAIN = re.compile(r"[^\W\d_]+")
 _REPEATED = re.compile(r"([^\W\d_])\1+")
-#: Letters written twice of which each is also read as one; beyond, all or none are.
-_MOST_DOUBLES = 4
+_STRETCHED = re.compile(r"([^\W\d_])\1\1")
 _RUNS = re.compile(r"(.)\1*", re.DOTALL)
 #: Single characters with gaps between them, in punctuation or not.
 _SPACED = re.compile(r"(?<!\S)[^\s\w]*\S(?:\s+\S){2,}[^\s\w]*(?!\S)")
@@ -52,7 +51,8 @@ _SIGNS = "".join(c for c in map(chr, range(33, 127)) if not c.isalnum())
 _EDGES = "".join(c for c in _SIGNS if c not in "$@")
 _SILENT = "".join(c for c in _SIGNS if c not in LOOKS_LIKE)
 #: One letter for all that look alike, to find fragments worth decoding.
-_ALIKE = str.maketrans({c: letters[0] for c, letters in LOOKS_LIKE.items() if c != "*"} | {"l": "i"})
+_ALIKE_SIGNS = {c: letters[0] for c, letters in LOOKS_LIKE.items() if c != "*"} | {"l": "i"}
+_ALIKE = str.maketrans(_ALIKE_SIGNS)
 #: Share of toxic documents from which a word is looked for in fragments.
 INSULT_SHARE = 0.5
 
@@ -120,60 +120,73 @@ def restore(word: str, model: np.ndarray) -> str:
 
 
 def readings(word: str) -> set[str]:
-    """A written word with and without the signs at its edges that can stand for
-    letters, and with letters written twice as two and as one."""
+    """A written word with and without the signs at its edges that can stand for letters."""
     whole = word.strip(_SILENT)
-    found = {end for start in {whole, whole.lstrip(_SIGNS)} for end in (start, start.rstrip(_EDGES), start.rstrip(_SIGNS))}
-    for reading in list(found):
-        doubles = [run.start() for run in _REPEATED.finditer(reading) if len(run[0]) == 2]
-        if len(doubles) > _MOST_DOUBLES:
-            found.add(_REPEATED.sub(r"\1", reading))
-            continue
-        same = [reading]
-        for at in reversed(doubles):
-            same += [w[:at] + w[at + 1:] for w in same]
-        found.update(same)
-    return found
-
-
-class WordReader(dict):
-    """What ``value`` makes of each written word's restored words, kept per word.
+    return {end for start in {whole, whole.lstrip(_SIGNS)} for end in (start, start.rstrip(_EDGES), start.rstrip(_SIGNS))}
 
-    Words of ``insults`` are also found where they are cut into fragments.
-    """
 
-    def __init__(self, model: np.ndarray, value, insults: Iterable[str] = ()) -> None:
+def restored_words(word: str, model: np.ndarray) -> list[str]:
+    """What a written word, or a run of spaced letters, says."""
+    bare = word.strip(_SILENT)
+    if bare.isalpha() and not _STRETCHED.search(bare):
+        return [bare]
+    words: dict[str, None] = {}
+    if any(map(str.isalpha, bare)):
+        for reading in sorted(readings(word)):
+            if reading.isalpha() and not _STRETCHED.search(reading):
+                words[reading] = None
+            else:
+                words.update(dict.fromkeys([*restore(reading, model).split(), *_PLAIN.findall(reading)]))
+    return list(words)
+
+
+class Remembered(dict):
+    """What ``value`` makes of a word, kept per word."""
+
+    def __init__(self, value) -> None:
         super().__init__()
-        self.model, self.value = model, value
-        self.insults = {w.translate(_ALIKE) for w in insults}
-        self.starts = {w[:n] for w in self.insults for n in range(1, len(w))}
+        self.value = value
 
     def __missing__(self, word: str):
-        words: dict[str, None] = {}
-        bare = word.strip(_SILENT)
-        if _PLAIN.fullmatch(bare) and not _REPEATED.search(bare):
-            words[bare] = None
-        elif any(map(str.isalpha, bare)):
-            for reading in sorted(readings(word)):
-                if _PLAIN.fullmatch(reading) and not any(len(run[0]) > 2 for run in _REPEATED.finditer(reading)):
-                    words[reading] = None
-                else:
-                    words.update(dict.fromkeys([*restore(reading, self.model).split(), *_PLAIN.findall(reading)]))
-        found = self.value(list(words))
+        found = self.value(word)
         if len(word) <= 64:
             if len(self) >= MEMO_WORDS:
                 self.clear()
             self[word] = found
         return found
 
-    def fragments(self, written: list[str], text: str) -> Iterator[str]:
+
+class WordReader:
+    """Reads texts word by word: ``value`` makes something of each restored word list.
+
+    Words of ``insults`` are also found where they are cut into fragments.
+    """
+
+    def __init__(self, model: np.ndarray, value, insults: Iterable[str] = ()) -> None:
+        self.values = Remembered(lambda word: value(restored_words(word, model)))
+        self.insults = {w.translate(_ALIKE) for w in insults}
+        self.starts = {w[:n] for w in self.insults for n in range(1, len(w))}
+        self.openings = {*_SILENT, *(c for c in {*_ALIKE_SIGNS, *self.starts} if c.translate(_ALIKE) in self.starts)}
+        self.heads = Remembered(self.head)
+
+    @staticmethod
+    def alike(word: str) -> str:
+        return word.translate(_ALIKE).lstrip(_SILENT)
+
+    def head(self, word: str) -> str | None:
+        """A word as insults are compared, if it could begin one."""
+        if word[0] in self.openings and (alike := self.alike(word)) in self.starts:
+            return alike
+        return None
+
+    def fragments(self, written: list[str]) -> Iterator[str]:
         """Neighbouring words that together are an insult, with an ending of two
         letters at most, which only the last of them completes."""
-        alike, starts = [w.lstrip(_SILENT) for w in text.translate(_ALIKE).split()], self.starts
-        for i in [i for i, w in enumerate(alike) if w in starts]:
-            joined, end = alike[i], i + 1
-            while joined in starts and end < len(alike):
-                size, joined, end = len(joined), joined + alike[end], end + 1
+        heads, starts = self.heads, self.starts
+        for i in [i for i, w in enumerate(written) if heads[w]]:
+            joined, end = heads[written[i]], i + 1
+            while joined in starts and end < len(written):
+                size, joined, end = len(joined), joined + self.alike(written[end]), end + 1
                 length = len(joined.rstrip(_SIGNS))
                 if any(joined[:n] in self.insults for n in range(max(size + 1, length - 2), length + 1)):
                     yield " ".join(written[i:end])
@@ -185,15 +198,57 @@ class WordReader(dict):
         words = set(written)
         words.update(" ".join(run[0].split()) for run in _SPACED.finditer(text))
         if self.insults:
-            words.update(self.fragments(written, text))
-        return [self[w] for w in words]
+            words.update(self.fragments(written))
+        return [self.values[w] for w in words]
 
 
 def word_features(words: list[str]) -> tuple[str, ...]:
-    """The words and their beginnings (marked with a dash)."""
+    """The words and their beginnings (marked with a dash), as written and with
+    every repeated letter once."""
+    words = {*words, *map(once, words)}
     return tuple({w for w in words if len(w) > 1} | {w[:n] + "-" for w in words for n in STEMS if len(w) >= n})
 
 
+def once(word: str) -> str:
+    """``word`` with every repeated letter once; the same object if none is."""
+    return _REPEATED.sub(r"\1", word) if _REPEATED.search(word) else word
+
+
+class TellingWords:
+    """The largest share of the features that a word has, whichever of its repeated
+    letters are read as one and which as two."""
+
+    def __init__(self, shares: dict[str, float]) -> None:
+        self.shares = shares
+        self.starts = {f[:n] for f in (f.rstrip("-") for f in shares) for n in range(len(f) + 1)}
+        self.openings = {once(f)[:STEMS[0]] for f in self.starts}
+
+    def share(self, word: str) -> float:
+        # Nearly all words are told apart by their first letters, each run of one letter taken as one.
+        letters = once(word)
+        if letters[:STEMS[0]] not in self.openings:
+            return 0.0
+        get = self.shares.get
+        if letters is word:
+            return max(get(word, 0.0), *[get(word[:n] + "-", 0.0) for n in STEMS])
+        best, read = 0.0, {""}
+        for run in _RUNS.finditer(word):  # all readings at once, as far as a feature begins like them
+            c, longer = run[1], set()
+            for start in read:
+                for ahead in (start + c, start + c + c)[:len(run[0])]:
+                    if ahead not in self.starts:
+                        break
+                    longer.add(ahead)
+                    best = max(best, get(ahead + "-", 0.0))
+            if not longer:
+                return best
+            read = longer
+        return max(best, *[get(w, 0.0) for w in read])
+
+    def __call__(self, words: list[str]) -> float:
+        return max(map(self.share, words), default=0.0)
+
+
 def learn_words(labelled: DataFrame, model: np.ndarray, text_col: str = "text", label_col: str = "toxic",
                 prior_docs: float = PRIOR_DOCS) -> tuple[float, dict[str, float]]:
     """The share of toxic documents in ``labelled``, and for each telling word
@@ -229,7 +284,7 @@ def most_telling(docs: DataFrame, model: np.ndarray, base: float, words: dict[st
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        reader = WordReader(model, lambda found: max((words.get(f, 0.0) for f in word_features(found)), default=0.0), insults)
+        reader = WordReader(model, TellingWords(words), insults)
         for batch in batches:
             shares = np.array([max([base / 2, *reader.read(text or "")]) for text in batch], dtype=float)
             yield pd.Series(1 / (1 + np.exp(-line[0] - line[1] * log_odds(shares))))
