@@ -18,10 +18,10 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Reference text of each language: at most so many documents, with so many characters of each.
+#: Reference text of each language: about so many documents, with so many characters of each.
 REFERENCE_DOCS = 120
 REFERENCE_CHARS = 500
 UNKNOWN = "und"
@@ -35,20 +35,39 @@ LEAST_EXCERPTS = 10
 PIECE = 512
 #: Texts are parsed together up to so many characters.
 BLOCK_CHARS = 2_000_000
-#: Letters told apart, the most common ones; all others are one.
-_LETTERS = 62
+#: The most common letters have a code each.  Any other is spelled with several of a few further codes.
+_LETTERS, _DIGITS, _SPELLED = 54, 8, 5
+
+
+def sample_texts(docs: DataFrame, text_col: str, lang_col: str, documents: int, seed: str) -> DataFrame:
+    """``(lang, text)``: about ``documents`` distinct texts with letters of each
+    language, or all if it has fewer; the same for the same rows.
+
+    A text is taken by its hash alone, for which each language has a limit of its
+    own, so no task has to compare a language's texts with each other, and
+    copies neither crowd out other texts nor count twice.
+    """
+    texts = docs.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).filter("lang is not null and text rlike '\\\\p{L}'")
+    place = F.pmod(F.xxhash64("text", F.lit(seed)), F.lit(1 << 40))
+    shares = texts.groupBy("lang").agg((documents / F.approx_count_distinct(F.xxhash64("text"), 0.02)).alias("share"))
+    return (texts.join(F.broadcast(shares), "lang").filter(place < F.col("share") * float(1 << 40))
+            .groupBy("lang", F.xxhash64("text").alias("hash")).agg(F.min("text").alias("text")).select("lang", "text"))
+
+
+def excerpt(size: Column, seed: str) -> Column:
+    """``size`` characters from a place in ``text`` that depends on its hash."""
+    start = F.pmod(F.xxhash64("text", F.lit(seed), size), F.greatest(F.length("text") - size, F.lit(0)) + 1) + 1
+    return F.col("text").substr(start.cast("int"), size)
 
 
 def reference_texts(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", documents: int = REFERENCE_DOCS,
                     chars: int = REFERENCE_CHARS) -> dict[str, str]:
     """Reference text per language from labelled rows, the same for the same rows.
 
-    Bounded by ``documents * chars`` characters a language, so it may be
-    collected; which rows are taken depends on a hash of their text.
+    About ``documents * chars`` characters a language, from anywhere in the
+    sampled texts, so it may be collected.
     """
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("text", F.lit("reference")), "text"))
-    rows = (docs.select(F.col(lang_col).alias("lang"), F.substring(text_col, 1, chars).alias("text"))
-            .filter("lang is not null and text rlike '\\\\p{L}'").withColumn("rank", rank).filter(F.col("rank") <= documents)
+    rows = (sample_texts(docs, text_col, lang_col, documents, "reference").select("lang", excerpt(F.lit(chars), "reference").alias("text"))
             .groupBy("lang").agg(F.array_join(F.array_sort(F.collect_set("text")), " ").alias("text")).collect())
     return {r.lang: r.text for r in sorted(rows, key=lambda r: r.lang)}
 
@@ -65,13 +84,16 @@ class CrossParser:
         self.languages = [name for name, _ in references]
         texts = [np.frombuffer(text.lower().encode("utf-32-le", "replace"), np.uint32) for _, text in references]
         letters, counts = np.unique(np.concatenate([t[_letters()[t]] for t in texts]), return_counts=True)
-        common = letters[np.argsort(-counts, kind="stable")][:_LETTERS]
-        self.end = len(common) + 2  # after the separator 0, the common letters and all others
-        self.codes = np.where(_letters(), np.uint8(self.end - 1), np.uint8(0))
+        letters = letters[np.argsort(-counts, kind="stable")]
+        common, rare = letters[:_LETTERS], letters[_LETTERS:]
+        self.unknown = len(common) + 1  # after the separator 0 and the common letters: letters of no reference
+        self.end = self.unknown + 1 + (_DIGITS if len(rare) else 0)
+        self.codes = np.where(_letters(), np.int32(self.unknown), np.int32(0))
         self.codes[common] = np.arange(1, len(common) + 1)
+        self.codes[rare] = self.unknown + 1 + np.arange(len(rare))
         self.tables, self.phrase_bits = [], []
         for text in texts:
-            codes = self._squeeze(self.codes[text])
+            codes = self._spell(self._squeeze(self.codes[text]))
             self.tables.append(_parse_table(codes.tolist(), self.end))
             self.phrase_bits.append(np.log2(len(codes) + 1))
 
@@ -80,9 +102,20 @@ class CrossParser:
         """Runs of anything but letters as one separator."""
         return codes[np.concatenate([[True], (codes[1:] != 0) | (codes[:-1] != 0)])] if len(codes) else codes
 
+    def _spell(self, codes: np.ndarray) -> np.ndarray:
+        """Rare letters as several codes each, so that a table needs few columns."""
+        if not len(codes) or codes.max() <= self.unknown:
+            return codes.astype(np.uint8)
+        rare = codes > self.unknown
+        width = np.where(rare, _SPELLED, 1)
+        digit = np.arange(width.sum()) - np.repeat(np.cumsum(width) - width, width)
+        spelled, number = np.repeat(codes, width), np.repeat(codes - self.unknown - 1, width)
+        return np.where(np.repeat(rare, width), self.unknown + 1 + number // _DIGITS ** digit % _DIGITS, spelled).astype(np.uint8)
+
     def bits(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Bits per character for each text and language, and each text's letters."""
-        coded = [self._squeeze(self.codes[np.frombuffer(t.lower().encode("utf-32-le", "replace"), np.uint32)]) for t in texts]
+        plain = [self._squeeze(self.codes[np.frombuffer(t.lower().encode("utf-32-le", "replace"), np.uint32)]) for t in texts]
+        coded = [self._spell(c) for c in plain]
         pieces = np.array([-(-len(c) // PIECE) for c in coded])
         lanes = np.full((int(pieces.sum()), PIECE), self.end, np.uint8)
         flat, at = lanes.reshape(-1), 0
@@ -99,7 +132,7 @@ class CrossParser:
                 phrases += state & 1
                 state >>= 1
             out[:, k] = np.bincount(owner, phrases, len(texts)) * bits
-        return out / np.maximum([len(c) for c in coded], 1)[:, None], np.array([np.count_nonzero(c) for c in coded])
+        return out / np.maximum([len(c) for c in plain], 1)[:, None], np.array([np.count_nonzero(c) for c in plain])
 
 
 def _parse_table(text: list[int], end: int) -> np.ndarray:
@@ -206,14 +239,9 @@ def bit_limits(docs: DataFrame, references: dict[str, str], text_col: str = "tex
     times as far above the median as the ninth decile does, and at two and
     a half medians at least, so a tenth of wrongly labelled texts does not move it far.
     """
-    longest = 1 << LIMIT_POWERS[-1]
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("text", F.lit("limits")), "text"))
-    chosen = (docs.select(F.col(lang_col).alias("lang"), F.substring(text_col, 1, longest).alias("text"))
-              .filter(F.col("lang").isin(*references)).withColumn("rank", rank).filter(F.col("rank") <= documents))
+    chosen = sample_texts(docs.filter(F.col(lang_col).isin(*references)), text_col, lang_col, documents, "limits")
     size = F.explode(F.array(*[F.lit(1 << power) for power in LIMIT_POWERS]))
-    start = F.pmod(F.xxhash64("text", "size"), F.greatest(F.length("text") - F.col("size"), F.lit(0)) + 1) + 1
-    excerpts = (chosen.select("lang", "text", size.alias("size"))
-                .select("lang", F.col("text").substr(start.cast("int"), F.col("size")).alias("text")).distinct())
+    excerpts = chosen.select("*", size.alias("size")).select("lang", excerpt(F.col("size"), "limits").alias("text")).distinct()
     rows = (identify_language(excerpts, references).filter("lang_letters > 0")
             .groupBy("lang", F.floor(F.log2("lang_letters")).cast("int").alias("power"))
             .agg(F.percentile("lang_bits", F.array(F.lit(0.5), F.lit(0.9))).alias("bits"), F.count("*").alias("n"))

@@ -31,6 +31,22 @@ def test_phrases_are_the_longest_matches():
     assert np.isclose(bits[0, 0] * len(text), phrases * np.log2(len(reference) + 1)) and letters[0] == len(text)
 
 
+def test_rare_letters_are_told_apart():
+    # Two made-up scripts of hundreds of letters each, more than have codes of their own.
+    first, second = ("".join(map(chr, range(start, start + 300))) for start in (0x4E00, 0x5E00))
+    parser = CrossParser((("a", "latin text too " + first), ("b", second)))
+    bits, letters = parser.bits([first[40:90], second[200:250], "latin text"])
+    assert bits.argmin(axis=1).tolist() == [0, 1, 0] and letters.tolist() == [50, 50, 9]
+    assert np.isclose(bits[0, 0] * 50, np.log2(len(parser._spell(parser._squeeze(parser.codes[[ord(c) for c in "latin text too " + first]]))) + 1))
+
+
+def test_references_come_from_whole_distinct_texts(make_docs):
+    # One text has many copies, and every text opens in another language.
+    docs = make_docs([(i, "zz " * 300 + prose("aa", 0 if i % 2 else i, 400), "aa") for i in range(200)])
+    reference = reference_texts(docs, documents=50, chars=200)["aa"]
+    assert 25 * 200 < len(reference) < 110 * 200 and reference.count("zz") * 3 < len(reference) / 2
+
+
 def test_languages(make_docs):
     docs = make_docs([(i, prose(lang, i), lang) for i, lang in enumerate(["aa", "bb"] * 30)])
     references = reference_texts(docs.filter("doc_id < 40"))
