@@ -16,10 +16,11 @@ from cohortlens.llm.near_dedup import keep_one_per_group, near_duplicate_groups
 from cohortlens.llm.neighbours import nearest_neighbours
 from cohortlens.llm.packing import pack
 from cohortlens.llm.personal_data import find_personal_data, spans_text
-from cohortlens.llm.quality_classifier import learn_quality, score_quality
+from cohortlens.llm.quality_classifier import add_form, learn_quality, score_quality
 from cohortlens.llm.sharding import shard_rows
 from cohortlens.llm.toxicity import labelled_sample, score_toxicity
 from cohortlens.llm.url_filter import judge_urls, url_host, url_path
+from cohortlens.session import materialize
 
 
 def tokenizer_path(folder: str | None = None) -> str:
@@ -83,7 +84,7 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's quality, learned from good examples among four fifths of
     the labels and from unlabelled text."""
-    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    docs = materialize(add_form(_table(spark, folder, "documents").select("doc_id", "text")).drop("text"), "text-forms")
     weights = learn_quality(docs, _table(spark, folder, "labels").filter(~held_out(5, 0)))
     return score_quality(docs, weights).select(
         "doc_id", held_out(5, 0).alias("held_out"), F.col("quality_score").alias("score"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.llm.language import CrossParser, identify_language, reference_texts
 from cohortlens.llm.queries import keep_known_languages
-from cohortlens.llm.quality_classifier import learn_quality, score_quality
+from cohortlens.llm.quality_classifier import add_form, estimate_prior, learn_quality, score_quality
 from cohortlens.llm.toxicity import labelled_sample, letter_model, restore, score_toxicity
 from tests.llm.conftest import ODD
 
@@ -101,8 +101,12 @@ def test_quality(spark, make_docs):
     junk = lambda i: " ".join(w.upper() + "$$$" for w in prose("aa", i).split())
     docs = make_docs([(i, junk(i) if i % 4 == 0 else prose("aa", i)) for i in range(400)])
     labels = spark.createDataFrame([(i, int(i % 4 != 0)) for i in range(300)] + [(301, None)], "doc_id long, quality int")
+    docs, odd = add_form(docs), add_form(make_docs(ODD))
     weights = learn_quality(docs, labels)
-    assert score_quality(docs, weights).filter("doc_id >= 300 and (quality_score >= 0.5) = (doc_id % 4 <> 0)").count() == 100
-    assert score_quality(make_docs(ODD), weights).filter("quality_score between 0 and 1").count() == len(ODD)
+    scored = score_quality(docs, weights)
+    assert scored.filter("doc_id >= 300 and (quality_score >= 0.5) = (doc_id % 4 <> 0)").count() == 100
+    assert score_quality(odd, weights).filter("quality_score between 0 and 1").count() == len(ODD)
     assert learn_quality(docs, labels.filter("false")) is None
-    assert score_quality(make_docs(ODD), None).filter("quality_score = 0.5").count() == len(ODD)
+    assert score_quality(odd, None).filter("quality_score = 0.5").count() == len(ODD)
+    good, others = (np.stack([np.frombuffer(r.form, np.float32) for r in docs.filter(c).collect()]).astype(float) for c in ("doc_id % 4 <> 0", "true"))
+    assert abs(estimate_prior(docs, good, others) - 0.75) < 0.05
