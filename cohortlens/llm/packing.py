@@ -12,6 +12,7 @@ cut into pieces whose lengths are powers of two, which need no padding either.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -55,23 +56,29 @@ class WordTokens(dict):
         self.tokenizer = Tokenizer.from_file(path)
         #: Words of lower-case letters only need no normalising and no splitting: the merges alone see them.
         self.merges, self.letters = self.tokenizer.model, ByteLetters()
-        self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self.code = "H" if self.tokenizer.get_vocab_size() <= 1 << 16 else "I"
+        self.kind = np.dtype(self.code)
 
     def __missing__(self, word: str) -> bytes:
-        plain = _PLAIN.fullmatch(word)
-        if plain and (plain[2] or not word.islower()):
-            ids = self[plain[1].lower()] + (self[plain[2]] if plain[2] else b"")
-        elif plain:
-            written = word if word.isascii() else word.translate(self.letters)
-            ids = np.array([token.id for token in self.merges.tokenize(written)], self.kind).tobytes()
+        if word.isascii() and word.isalpha() and word.islower():
+            ids = self._merged(word)
+        elif plain := _PLAIN.fullmatch(word):
+            letters, signs = plain.groups()
+            if signs or not word.islower():
+                ids = self[letters.lower()] + (self[signs] if signs else b"")
+            else:
+                ids = self._merged(word.translate(self.letters))
         else:
-            ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, self.kind).tobytes()
+            ids = array(self.code, self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
         if len(word) <= 64:
             if len(self) >= MEMO_WORDS:
                 self.clear()
             self[word] = ids
         return ids
 
+    def _merged(self, letters: str) -> bytes:
+        return array(self.code, [token.id for token in self.merges.tokenize(letters)]).tobytes()
+
     def encode(self, text: str) -> np.ndarray:
         return np.frombuffer(b"".join(map(self.__getitem__, text.replace("\n", " ").split(" "))), self.kind)
 
@@ -118,8 +125,8 @@ def _curve(vocabulary: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def tokenize(docs: DataFrame, id_col: str, text_col: str, tokenizer_path: str, end_id: int) -> DataFrame:
-    """``(id, key, tokens)`` per row: the position on the curve and the ids,
-    ``end_id`` last."""
+    """``(id, key, n_bytes, tokens)`` per row: the position on the curve, and the
+    ids with ``end_id`` last and their size."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = word_tokens(tokenizer_path)
         places, projection = _curve(words.tokenizer.get_vocab_size())
@@ -132,11 +139,11 @@ def tokenize(docs: DataFrame, id_col: str, text_col: str, tokenizer_path: str, e
                 tokens.append(ids.tobytes() + end)
             vectors = np.sqrt(vectors / np.maximum(vectors.sum(axis=1, keepdims=True), 1))  # of length 1
             cells = ((vectors @ projection + 1) / 2 * ((1 << CURVE_BITS) - 1)).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(hilbert_keys(cells)), pa.array(tokens, pa.binary())],
-                                             ["id", "key", "tokens"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(hilbert_keys(cells)), pa.array(map(len, tokens), pa.int64()),
+                                              pa.array(tokens, pa.binary())], ["id", "key", "n_bytes", "tokens"])
 
     return (docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
-            .mapInArrow(run, "id bigint, key bigint, tokens binary"))
+            .mapInArrow(run, "id bigint, key bigint, n_bytes bigint, tokens binary"))
 
 
 _PIECES = pa.schema([("id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary()),
@@ -177,7 +184,7 @@ def pack(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col:
     other columns play no part.
     """
     stored = materialize(tokenize(docs, id_col, text_col, tokenizer_path, end_id), "tokens")
-    size = stored.agg(F.sum(F.octet_length("tokens"))).first()[0] or 0
+    size = stored.agg(F.sum("n_bytes")).first()[0] or 0
     ranges = 1 + size // RANGE_BYTES
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -209,6 +216,6 @@ def pack(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col:
         if rows:
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), _PIECES)], schema=_PIECES)
 
-    return (stored.repartitionByRange(ranges, "key", "id").sortWithinPartitions("key", "id").select("id", "tokens")
+    return (stored.drop("n_bytes").repartitionByRange(ranges, "key", "id").sortWithinPartitions("key", "id").select("id", "tokens")
             .mapInArrow(run, "id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, "
                              "sequence_id bigint, offset bigint"))
