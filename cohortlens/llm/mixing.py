@@ -62,18 +62,19 @@ def share_budget(leaves: DataFrame, weights: Mapping[tuple[str, ...], float], bu
 
 
 def mix_sources(docs: DataFrame, levels: Sequence[Column], weights: Mapping[tuple[str, ...], float], budget_share: float,
-                id_col: str = "doc_id", text_col: str = "text", max_epochs: int = 1, seed: int = 0) -> DataFrame:
-    """The rows of ``docs`` that make up the mix, each with its ``epoch`` (from 1).
+                id_col: str = "doc_id", text_col: str = "text", max_epochs: int = 1, seed: int = 0,
+                epoch_col: str = "epoch") -> DataFrame:
+    """The rows of ``docs`` that make up the mix, each with its epoch (from 1).
 
     ``levels`` give each row's node at each level of the tree, from the root;
     nulls are nodes of their own.  The budget is ``budget_share`` of all tokens,
     and a document can be used in up to ``max_epochs`` epochs.  The last epoch of
     a leaf ends with the document that reaches its budget; repeated rows stand
     next to each other in the order and are taken together.  An empty table gives
-    an empty result, and a column named ``epoch`` is replaced.
+    an empty result, and a column named ``epoch_col`` is replaced.
     """
     path = F.array(*[c.cast("string") for c in levels])
-    keyed = docs.drop("epoch").withColumns({"_leaf": _node(path, len(levels)), "_key": F.xxhash64(id_col, text_col)})
+    keyed = docs.drop(epoch_col).withColumns({"_leaf": _node(path, len(levels)), "_key": F.xxhash64(id_col, text_col)})
     small = materialize(keyed.select("_leaf", "_key", path.alias("path"), text_tokens(F.col(text_col)).alias("tokens")), "mix-tokens")
     leaves = materialize(small.groupBy("_leaf", "path").agg(F.sum("tokens").alias("tokens")), "mix-leaves")
     total = leaves.agg(F.sum("tokens")).first()[0] or 0
@@ -100,5 +101,5 @@ def mix_sources(docs: DataFrame, levels: Sequence[Column], weights: Mapping[tupl
     begun = (F.col("_slot") < F.col("_end")) | ((F.col("_slot") == F.col("_end")) & (F.col("_order") <= F.col("_last")))
     epochs = F.col("_whole").cast("int") + F.when(begun, 1).otherwise(0)
     return (placed(keyed, ended)
-            .withColumn("epoch", F.explode(F.slice(F.sequence(F.lit(1), F.lit(max_epochs + 1)), F.lit(1), epochs)))
+            .withColumn(epoch_col, F.explode(F.slice(F.sequence(F.lit(1), F.lit(max_epochs + 1)), F.lit(1), epochs)))
             .drop("_leaf", "_key", "_whole", "_end", "_last", "_order", "_slot"))

@@ -124,11 +124,11 @@ MIX_WEIGHTS = {("curated",): 0.3, ("web",): 0.7, **{
     for lang, weight in (("en", 0.5), ("de", 0.2), ("fr", 0.2), ("es", 0.1))}}
 
 
-def mix_documents(docs: DataFrame, budget_share: float, max_epochs: int) -> DataFrame:
-    """``docs`` mixed by domain, language and source."""
+def mix_documents(docs: DataFrame, budget_share: float, max_epochs: int, epoch_col: str = "epoch") -> DataFrame:
+    """``docs`` mixed by domain, language and source, with the epoch of each use."""
     domain = F.when(F.col("source").isin(*CURATED_SOURCES), "curated").otherwise("web")
     return mix_sources(docs, [domain, F.col("lang"), F.col("source")], MIX_WEIGHTS,
-                       budget_share, max_epochs=max_epochs)
+                       budget_share, max_epochs=max_epochs, epoch_col=epoch_col)
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
@@ -173,14 +173,20 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
                            f"sha2(binary({base}), 256) as base_sha256", f"{spans_text('personal_data')} as spans")
 
 
+def _with_whole_row(docs: DataFrame) -> DataFrame:
+    """The text of each row beside the row itself, so that what operators add
+    can't replace a column of the same name."""
+    return docs.select("text", F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+
+
 def keep_known_languages(docs: DataFrame) -> DataFrame:
     """``docs`` without texts that have no letters or fit no language; the columns stay."""
     references = reference_texts(docs.filter(~held_out(4, 2)))
     limits = bit_limits(docs.filter(held_out(4, 2)), references)
-    return identify_language(docs, references).filter(fits_language(limits)).select(*docs.columns)
+    return identify_language(_with_whole_row(docs), references).filter(fits_language(limits)).select("row.*")
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` without toxic texts; the columns stay."""
     sample = labelled_sample(docs.select("doc_id", "text"), labels.filter(~held_out(4, 2)), "toxic")
-    return score_toxicity(docs, sample).filter(F.col("toxicity") < 0.3).select(*docs.columns)
+    return score_toxicity(_with_whole_row(docs), sample).filter(F.col("toxicity") < 0.3).select("row.*")

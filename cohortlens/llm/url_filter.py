@@ -126,8 +126,8 @@ def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: Sequence[tuple[str,
     fits = F.array_max(F.filter(places, lambda r: F.endswith(F.concat(F.lit("."), F.col("host")), F.concat(F.lit("."), r["host"]))
                                 & F.startswith(F.col("path"), r["path"]))) if rules else F.lit(None).cast(
         "struct<rule:string,verdict:string>")
-    known = host_reputation(pages.select("host").distinct(), outcomes, suffixes=suffixes).select("host", "reputation", "at_most")
+    known = host_reputation(pages.select("host").distinct(), outcomes, suffixes=suffixes).select("host", "reputation", F.col("at_most").alias("_at_most"))
     return (pages.withColumn("_rule", fits).join(known, "host")
             .withColumns({"rule": F.col("_rule.rule"), "verdict": F.coalesce(
-                F.col("_rule.verdict"), F.when(F.col("at_most") < worst_share, "block").otherwise("allow"))})
-            .drop("_rule", "at_most"))
+                F.col("_rule.verdict"), F.when(F.col("_at_most") < worst_share, "block").otherwise("allow"))})
+            .drop("_rule", "_at_most"))
