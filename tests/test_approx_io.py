@@ -147,3 +147,12 @@ def test_sql_report_binds_parameters_and_limits(spark):
     assert len(top) == 3
     with pytest.raises(ValueError):
         sql_report(spark, root, "SELECT 1", limit=-1)
+
+
+def test_orders_report_covers_every_order(spark):
+    root = data_dir("odd")
+    rows = io_jobs.sql_report(spark, root).collect()
+    orders = duckdb_rows("SELECT count(*), count(*) FILTER (WHERE order_purchase_timestamp IS NULL) FROM (SELECT DISTINCT * FROM purchases)", root)[1][0]
+    assert (sum(r.num_orders for r in rows), sum(r.num_orders for r in rows if r.purchase_month is None)) == orders and orders[1] > 0
+    paid = duckdb_rows("SELECT sum(payment_value) FROM payments WHERE order_id IN (SELECT order_id FROM purchases)", root)[1][0][0]
+    assert sum(r.amount_paid or 0 for r in rows) == paid
