@@ -23,8 +23,12 @@ from pyspark.sql import functions as F
 from cohortlens.schemas import SCHEMAS
 
 
-def _raw_csv(spark: SparkSession, path: str, multi_line: bool) -> DataFrame:
-    return (spark.read.option("header", True).option("inferSchema", False)
+#: Read for an empty field where a quoted empty one is empty text; no text holds it.
+NO_VALUE = "\0"
+
+
+def _raw_csv(spark: SparkSession, path: str, multi_line: bool, no_value: str = "") -> DataFrame:
+    return (spark.read.option("nullValue", no_value).option("header", True).option("inferSchema", False)
             .option("multiLine", multi_line).option("mode", "PERMISSIVE").option("escape", '"')
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
@@ -155,7 +159,7 @@ def load_mapped_exports(spark: SparkSession, exports: Mapping[str, str], output:
     """
     output, reports = output.rstrip("/"), []
     for table, path in exports.items():
-        text, missing = _named_columns(_raw_csv(spark, path, multi_line), table, headers)
+        text, missing = _named_columns(_raw_csv(spark, path, multi_line, NO_VALUE), table, headers)
         target = f"{output}/{table}.parquet"
         _write_typed(text, table, target, f"{output}/rejects/{table}")
         reports.append(column_contents(spark.read.schema(SCHEMAS[table]).parquet(target), table, missing))

@@ -52,5 +52,6 @@ def write_sorted_csv(report: DataFrame, path: str, order: Sequence[Column | str]
      .option("header", True).option("escape", '"').option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
     # With line breaks allowed in fields, the file is read in one piece and in order.
     lines = (report.sparkSession.read.schema(report.schema).option("header", True).option("escape", '"').option("multiLine", True)
+             .option("nullValue", "\0")  # so that only unquoted empty fields are null
              .csv(path))
     return lines.select((F.monotonically_increasing_id() + 1).alias("position"), "*")
