@@ -24,13 +24,14 @@ PURCHASE_TS = "order_purchase_timestamp"
 GUEST = "0" * 32
 
 
-def delivered_orders(purchases: DataFrame, status: str = DELIVERED) -> DataFrame:
-    """Rows of delivered orders (copies not yet removed): id, customer, time."""
+def delivered_orders(purchases: DataFrame, status: str = DELIVERED, *extra: str) -> DataFrame:
+    """Rows of delivered orders (copies not yet removed): id, customer, time, and
+    the columns named in ``extra``."""
     return (purchases
             .filter((F.col("order_status") == F.lit(status))
                     & F.col("customer_id").isNotNull()
                     & F.col(PURCHASE_TS).isNotNull())
-            .select("order_id", "customer_id", PURCHASE_TS))
+            .select("order_id", "customer_id", PURCHASE_TS, *extra))
 
 
 def without_guests(purchases: DataFrame, guest: str = GUEST) -> DataFrame:

@@ -6,8 +6,11 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortlens.operators import churn, forecast, propensity, rfm
+from cohortlens.operators import churn, drivers, features, forecast, propensity, rfm
+from cohortlens.plans.segmentation import SNAPSHOT_DATES
+from cohortlens.session import scratch_path
 from cohortlens.sources.tables import read_table
+from cohortlens.sources.writers import write_result
 
 CUTOFF = dt.date(2020, 9, 30)
 
@@ -81,3 +84,16 @@ def customer_value_forecast(spark: SparkSession, root: str, cutoff=CUTOFF) -> Da
 def customer_forecast_errors(spark: SparkSession, root: str, cutoff=CUTOFF) -> DataFrame:
     """How far ``customer_value_forecast`` was off, in total and per customer."""
     return forecast.forecast_errors(customer_value_forecast(spark, root, cutoff))
+
+
+def monthly_customer_features(spark: SparkSession, root: str, output: str | None = None, dates=SNAPSHOT_DATES) -> DataFrame:
+    """What was known of each customer at every month end, and whether they came
+    back, written to ``output`` with a folder per date."""
+    rows = features.customer_features(*[read_table(spark, root, t) for t in ("purchases", "purchase_lines", "reviews")], dates)
+    return write_result(rows, output or scratch_path(spark, "customer-features"), by="snapshot_date")
+
+
+def first_order_return_drivers(spark: SparkSession, root: str) -> DataFrame:
+    """How late delivery, a poor review, instalments, several items and the value
+    of the first order go with returning within 90 days."""
+    return drivers.first_order_return_drivers(*[read_table(spark, root, t) for t in ("purchases", "purchase_lines", "payments", "reviews")])

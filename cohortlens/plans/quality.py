@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.operators import quality
+from cohortlens.operators import categories, privacy, quality
 from cohortlens.schemas import KEYS, TABLE_NAMES
 from cohortlens.session import scratch_path
-from cohortlens.sources.tables import read_table, read_tables
+from cohortlens.sources.tables import read_table, read_tables, table_path
+from cohortlens.sources.writers import write_result
 
 
 def duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
@@ -79,3 +80,19 @@ def load_order_tables(spark: SparkSession, root: str, output: str | None = None)
     return spark.createDataFrame(
         rows, "table_name string, rows_read bigint, rows_loaded bigint, rows_repeated bigint, "
               "rows_rejected bigint")
+
+
+def repaired_line_categories(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Write the line table to ``output`` with missing and misspelled categories
+    repaired, and return what changed.  Every line is written once, with the columns
+    of the line table, its old category and the change."""
+    repaired = categories.repair_categories(read_table(spark, root, "purchase_lines"), read_table(spark, root, "line_offers"))
+    written = write_result(repaired, table_path(output or scratch_path(spark, "repaired-lines"), "purchase_lines"))
+    return written.select("order_item_id", "old_category", F.col("product_category").alias("new_category"), "change")
+
+
+def short_id_release(spark: SparkSession, root: str, output: str | None = None, keys_output: str | None = None) -> DataFrame:
+    """Write the five tables to ``output`` with short customer and order ids, and the
+    list of ids they stand for to ``keys_output``, which stays in the house."""
+    return privacy.release_with_short_ids(read_tables(spark, root), output or scratch_path(spark, "released-tables"),
+                                          keys_output or scratch_path(spark, "released-keys"))

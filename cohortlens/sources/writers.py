@@ -15,10 +15,16 @@ from pyspark.sql import functions as F
 TASK_ROWS = 2_000_000
 
 
-def write_result(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` to ``path``, replacing an earlier result, and read it back."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+def write_result(df: DataFrame, path: str, by: str | None = None) -> DataFrame:
+    """Write ``df`` to ``path``, replacing an earlier result, and read it back.
+
+    With ``by``, each value of that column gets a sub-folder; Spark gathers its
+    rows into few files and splits a value with many rows between tasks."""
+    if by is None:
+        df.write.mode("overwrite").parquet(path)
+    else:
+        df.hint("rebalance", F.col(by)).write.mode("overwrite").partitionBy(by).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def write_month_partitions(orders: DataFrame, path: str, ts_col: str = "order_purchase_timestamp",
