@@ -17,10 +17,10 @@ from cohortlens.llm.neighbours import nearest_neighbours
 from cohortlens.llm.packing import pack
 from cohortlens.llm.personal_data import find_personal_data, spans_text
 from cohortlens.llm.quality_classifier import add_form, learn_quality, score_quality
-from cohortlens.llm.sharding import shard_rows
+from cohortlens.llm.sharding import shard_rows, write_shards
 from cohortlens.llm.toxicity import labelled_sample, score_toxicity
 from cohortlens.llm.url_filter import judge_urls, url_host, url_path
-from cohortlens.session import materialize
+from cohortlens.session import materialize, scratch_path
 
 
 def tokenizer_path(folder: str | None = None) -> str:
@@ -138,10 +138,12 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "lang", "source", "epoch")
 
 
-def document_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's shard; a shard holds at most 16 MB of text."""
-    docs = _table(spark, folder, "documents").select("doc_id", F.octet_length("text").alias("n_bytes"))
-    return shard_rows(docs, "doc_id", "n_bytes", limit=16 << 20)
+def document_shards(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Write the documents to ``output`` as shards of at most 16 MB of text, and
+    return the shard in which each is found."""
+    docs = _table(spark, folder, "documents").withColumn("n_bytes", F.octet_length("text"))
+    written = write_shards(shard_rows(docs, "doc_id", "n_bytes", limit=16 << 20), output or scratch_path(spark, "document-shards"))
+    return written.select("doc_id", "n_bytes", "shard")
 
 
 def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,7 +3,8 @@
 Each row has a string of hash bits.  A shard is named by the bits its rows'
 strings start with; a directory maps every string to one shard.  It begins with
 one shard for all rows, and only a shard over the size limit is split on one
-more bit, so the others stay where they are when data are added.
+more bit, so the others stay where they are when data are added.  ``write_shards``
+stores each shard as a file of its own.
 """
 
 from __future__ import annotations
@@ -52,3 +53,16 @@ def shard_rows(rows: DataFrame, key_col: str, size_col: str, limit: int) -> Data
             return done.drop("_size", "_bits")
         left = materialize(left, "shard-rows")
         low, depth = depth + 1, min(_BITS, depth + 8)
+
+
+def write_shards(sharded: DataFrame, path: str) -> DataFrame:
+    """Write rows with their ``shard`` to ``path``, one folder with one file for each
+    shard, and read them back.  Earlier shards in ``path`` are replaced.
+
+    A shard is written by one task, which its size limit keeps small.  An empty
+    table leaves no folders and gives an empty result.
+    """
+    sharded.repartition("shard").write.mode("overwrite").partitionBy("shard").parquet(path)
+    # The one shard of a small table has no bits, which a folder's name can only give as null.
+    return (sharded.sparkSession.read.schema(sharded.schema).parquet(path)
+            .withColumn("shard", F.coalesce("shard", F.lit(""))).select(*sharded.columns))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.llm.mixing import mix_sources, share_budget
 from cohortlens.llm.neighbours import nearest_neighbours
-from cohortlens.llm.sharding import shard_rows
+from cohortlens.llm.sharding import shard_rows, write_shards
 from cohortlens.llm.url_filter import add_domains, host_reputation, judge_urls
 from tests.llm.conftest import ODD
 
@@ -75,6 +75,18 @@ def test_only_oversized_shards_split(spark):
     assert shard_rows(spark.createDataFrame([], "k long, size long"), "k", "size", 100).count() == 0
 
 
+def test_written_shards_hold_all_rows_in_a_file_each(make_docs, tmp_path):
+    docs = make_docs(ODD + [(i, f"text {i}") for i in range(100, 160)]).withColumn("size", F.octet_length("text"))
+    rows = lambda df: sorted(map(tuple, df.collect()), key=str)
+    for limit in (40, 10**9):
+        written = write_shards(shard_rows(docs, "doc_id", "size", limit), f"{tmp_path}/shards")
+        assert rows(written.drop("shard")) == rows(docs)
+        files = written.select("shard", F.input_file_name().alias("file")).distinct().collect()
+        assert len(files) == len({f.shard for f in files}) == len({f.file for f in files})
+        assert (len(files) > 1) == (limit == 40)
+    assert write_shards(shard_rows(docs.limit(0), "doc_id", "size", 40), f"{tmp_path}/none").count() == 0
+
+
 def test_neighbours_against_brute_force(spark):
     rng = np.random.RandomState(5)
     x = rng.standard_normal((900, 16))
