@@ -60,8 +60,9 @@ def release_intermediates(spark: SparkSession) -> int:
     return released
 
 
-def materialize(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` as Parquet under the checkpoint root and read it back.
+def materialize(df: DataFrame, label: str, codec: str | None = None) -> DataFrame:
+    """Write ``df`` as Parquet under the checkpoint root and read it back.  Tables
+    of long texts take less room with the ``codec`` zstd than with the session's own.
 
     The result has no lineage to the inputs of ``df``; its row count comes
     from Parquet footers without scanning data.  ``release_intermediates`` deletes
@@ -69,6 +70,6 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = scratch_path(spark, label)
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").parquet(path, compression=codec)
     _made.append(path)
     return spark.read.parquet(path)
