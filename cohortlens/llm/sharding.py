@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from cohortlens.session import materialize
 
+#: Whole texts are written twice, so they are compressed well.
+CODEC = "zstd"
 _BITS = 128
 #: Bits that one pass over the rows looks ahead, beyond those that an even spread needs.
 _AHEAD = 6
@@ -33,7 +35,7 @@ def shard_rows(rows: DataFrame, key_col: str, size_col: str, limit: int) -> Data
     bits = lambda h: F.lpad(F.bin(h), 64, "0")
     left = materialize(rows.drop("shard").withColumns({
         "_size": F.coalesce(F.col(size_col), F.lit(0)).cast("bigint"),
-        "_bits": F.concat(bits(F.xxhash64(key_col)), bits(F.xxhash64(F.monotonically_increasing_id())))}), "shard-rows")
+        "_bits": F.concat(bits(F.xxhash64(key_col)), bits(F.xxhash64(F.monotonically_increasing_id())))}), "shard-rows", CODEC)
     total = left.agg(F.sum("_size")).first()[0] or 0
     low, depth = 0, min(_BITS, math.ceil(math.log2(max(total / limit, 1))) + _AHEAD)
     done = None
@@ -51,7 +53,7 @@ def shard_rows(rows: DataFrame, key_col: str, size_col: str, limit: int) -> Data
         left = left.withColumn("_cell", cell).join(directory, "_cell", "left_anti").drop("_cell")
         if left.isEmpty():
             return done.drop("_size", "_bits")
-        left = materialize(left, "shard-rows")
+        left = materialize(left, "shard-rows", CODEC)
         low, depth = depth + 1, min(_BITS, depth + 8)
 
 
@@ -62,7 +64,7 @@ def write_shards(sharded: DataFrame, path: str) -> DataFrame:
     A shard is written by one task, which its size limit keeps small.  An empty
     table leaves no folders and gives an empty result.
     """
-    sharded.repartition("shard").write.mode("overwrite").partitionBy("shard").parquet(path)
+    sharded.repartition("shard").write.mode("overwrite").partitionBy("shard").parquet(path, compression=CODEC)
     # The one shard of a small table has no bits, which a folder's name can only give as null.
     return (sharded.sparkSession.read.schema(sharded.schema).parquet(path)
             .withColumn("shard", F.coalesce("shard", F.lit(""))).select(*sharded.columns))
