@@ -21,6 +21,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortlens.llm.workers import keep_model
+
 #: Reference text of each language: about so many documents, with so many characters of each.
 REFERENCE_DOCS = 120
 REFERENCE_CHARS = 500
@@ -179,10 +181,9 @@ def _parse_table(text: list[int], end: int) -> np.ndarray:
     return table.ravel()
 
 
-@lru_cache(maxsize=1)
 def _parser(references: tuple[tuple[str, str], ...]) -> CrossParser:
     """One per Python worker, which serves many tasks."""
-    return CrossParser(references)
+    return keep_model(CrossParser, references)
 
 
 def text_blocks(texts: list[str], chars: int = BLOCK_CHARS) -> Iterator[list[str]]:

@@ -14,7 +14,6 @@ from __future__ import annotations
 import re
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
+from cohortlens.llm.workers import keep_model
 from cohortlens.session import materialize
 
 DIMENSIONS = 3
@@ -83,10 +83,9 @@ class WordTokens(dict):
         return np.frombuffer(b"".join(map(self.__getitem__, text.replace("\n", " ").split(" "))), self.kind)
 
 
-@lru_cache(maxsize=1)
 def word_tokens(path: str) -> WordTokens:
     """One per Python worker, which serves many tasks."""
-    return WordTokens(path)
+    return keep_model(WordTokens, path)
 
 
 def hilbert_keys(points: np.ndarray, bits: int = CURVE_BITS) -> np.ndarray:
