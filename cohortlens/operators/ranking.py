@@ -43,9 +43,13 @@ from pyspark.sql import types as T
 
 from cohortlens.session import materialize
 
+#: Rows that are counted together when the rows that open tiles are looked up.
+BLOCK_ROWS = 10_000
+
 _RANGE = "_range_id"
 _POS = "_range_pos"
 _ORDER = "_order_id"
+_BLOCK = "_block_id"
 _CARRY = "_carry"
 _CARRY_KEY = "_carry_key_"
 
@@ -167,32 +171,79 @@ def _common_order(orders: Sequence[Sequence[str]]) -> list[str]:
     return list(sorter.static_order())
 
 
-def _tile_openers(base: DataFrame, group_cols: list[str], orders: Sequence[Sequence[str]], buckets: int,
-                  ranges: int | None) -> DataFrame:
-    """``(*group_cols, starts)``: for each group and order the tuples that open its
-    tiles, in fields ``s0, s1, ...``.  As small as the number of groups.
-
-    Each row is laid out once per order, and columns that an order lacks are null
-    there, so one sort serves all orders.
-    """
+def _order_copies(base: DataFrame, keep: Sequence[str], orders: Sequence[Sequence[str]]) -> tuple[DataFrame, list[str]]:
+    """Each row laid out once per order, with the columns ``keep``, and the names of
+    the columns to sort by.  Those that an order lacks are null there, so one sort
+    serves all orders."""
     which = F.col(_ORDER)
     copies = base.select("*", F.explode(F.array(*[F.lit(i) for i in range(len(orders))])).alias(_ORDER))
     cols = _common_order(orders)
     keys = [F.when(which.isin([i for i, order in enumerate(orders) if c in order]), F.col(c)).alias(f"_key_{c}") for c in cols]
+    return copies.select(*keep, _ORDER, *keys), [f"_key_{c}" for c in cols]
+
+
+def _starts(found: DataFrame, group_cols: Sequence[str], orders: Sequence[Sequence[str]]) -> DataFrame:
+    """``(*group_cols, starts)``: for each group and order the tuples that open its
+    tiles, in fields ``s0, s1, ...``.  As small as the number of groups."""
+    starts = [F.array_sort(F.collect_list(F.when(F.col(_ORDER) == i, _order_tuple(order, "_key_")))).alias(f"s{i}")
+              for i, order in enumerate(orders)]
+    return found.groupBy(*group_cols).agg(F.struct(*starts).alias("starts"))
+
+
+def _tile_openers(base: DataFrame, group_cols: list[str], orders: Sequence[Sequence[str]], buckets: int,
+                  ranges: int | None) -> DataFrame:
+    """The ``_starts`` of the groups of ``base``."""
     groups = [*group_cols, _ORDER]
-    ranged = _ranged(copies.select(*groups, *keys), groups + [f"_key_{c}" for c in cols], ranges)
+    copies, keys = _order_copies(base, group_cols, orders)
+    ranged = _ranged(copies, groups + keys, ranges)
     parts = ranged.groupBy(_RANGE, *groups).agg(F.min(_POS).alias("first"), F.count("*").alias("rows"))
     places = _tile_places(parts.select(_RANGE, "first", "rows", *groups).collect(), buckets)
     found = ranged.join(F.broadcast(base.sparkSession.createDataFrame(places, f"{_RANGE} int, {_POS} bigint")), [_RANGE, _POS])
-    starts = [F.array_sort(F.collect_list(F.when(which == i, _order_tuple(order, "_key_")))).alias(f"s{i}")
-              for i, order in enumerate(orders)]
-    return found.groupBy(*group_cols).agg(F.struct(*starts).alias("starts"))
+    return _starts(found, group_cols, orders)
+
+
+def span_tile_starts(spans: DataFrame, first: str, last: str, group: str, orders: Sequence[Sequence[str]], buckets: int = 5,
+                     ranges: int | None = None, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Where tiles start in groups that share rows: ``(group, starts)`` for ``tile_columns``.
+
+    Each row of ``spans`` belongs to all groups numbered from its column ``first``
+    to its column ``last``, for example to the dates on which it held.  Rows have
+    the same order in all groups, so they are sorted once and not once per group.
+    The members of each group are then counted in blocks of ``block_rows`` sorted
+    rows, and only blocks in which a tile starts are looked at row by row.
+    """
+    copies, keys = _order_copies(spans, [first, last], orders)
+    block = F.call_function("div", F.col(_POS) - 1, F.lit(block_rows))
+    ranged = _ranged(copies, [_ORDER, *keys], ranges).withColumn(_BLOCK, block)
+    place = [_ORDER, _RANGE, _BLOCK]
+    counts = (ranged.groupBy(*place, first, last).agg(F.count("*").alias("rows"))
+              .select(*place, "rows", F.explode(F.sequence(first, last)).alias(group))
+              .groupBy(group, *place).agg(F.sum("rows").alias("rows")))
+    whole = Window.partitionBy(group, _ORDER)
+    counts = counts.withColumns({"n": F.sum("rows").over(whole), "before": F.sum("rows").over(whole.orderBy(_RANGE, _BLOCK)) - F.col("rows")})
+    # As in tile_starts; the start of a tile without rows lies behind the last row.
+    starts = F.array(*[F.expr(f"{t} * (n div {buckets}) + least({t}, n % {buckets}) + 1") for t in range(buckets)])
+    sought = (counts.select(group, *place, "before", "rows", F.explode(starts).alias("start"))
+              .filter("start > before and start <= before + rows").select(group, *place, (F.col("start") - F.col("before")).alias("nth")))
+    members = ranged.join(F.broadcast(sought), place).filter(F.col(group).between(F.col(first), F.col(last)))
+    number = F.row_number().over(Window.partitionBy(group, *place, "nth").orderBy(_POS))
+    return materialize(_starts(members.withColumn("_number", number).filter("_number = nth"), [group], orders), "tile-starts")
 
 
 def _order_tuple(cols: Sequence[str], prefix: str = "") -> Column:
     return F.struct(*[F.col(prefix + c).alias(f"c{i}") for i, c in enumerate(cols)])
 
 
+def tile_columns(specs: Sequence[tuple[str, Sequence[str], bool]], starts: Column, buckets: int = 5) -> list[Column]:
+    """The tile columns ``specs`` of rows that have the ``starts`` of their group beside them."""
+    def tile(i: int, cols: Sequence[str], invert: bool) -> Column:
+        own = _order_tuple(cols)
+        opened = F.size(F.filter(starts[f"s{i}"], lambda start: start <= own))
+        return (F.lit(buckets + 1) - opened if invert else opened).cast("int")
+
+    return [tile(i, cols, invert).alias(out) for i, (out, cols, invert) in enumerate(specs)]
+
+
 def add_tiles(base: DataFrame, specs: Sequence[tuple[str, Sequence[str], bool]], buckets: int = 5,
               group_cols: Sequence[str] = (), ranges: int | None = None) -> DataFrame:
     """Add one equal-count tile column per spec ``(out_col, order_cols, invert)``.
@@ -215,9 +266,4 @@ def add_tiles(base: DataFrame, specs: Sequence[tuple[str, Sequence[str], bool]],
     else:
         df = base.withColumn("_starts", openers.scalar())
 
-    def tile(i: int, cols: Sequence[str], invert: bool) -> Column:
-        own = _order_tuple(cols)
-        opened = F.size(F.filter(F.col("_starts")[f"s{i}"], lambda start: start <= own))
-        return (F.lit(buckets + 1) - opened if invert else opened).cast("int")
-
-    return df.select(*base.columns, *[tile(i, cols, invert).alias(out) for i, (out, cols, invert) in enumerate(specs)])
+    return df.select(*base.columns, *tile_columns(specs, F.col("_starts"), buckets))

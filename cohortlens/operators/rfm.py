@@ -27,14 +27,17 @@ scoring, because the three rankings and their planning jobs all read them.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
+from functools import reduce
+from operator import add
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions.labels import SEGMENT_RULES, DEFAULT_SEGMENT, segment_label
 from cohortlens.functions.rounding import cents, half_up_decimal, half_up_ratio, money
 from cohortlens.operators.orders import DELIVERED, PURCHASE_TS, order_values
-from cohortlens.operators.ranking import add_tiles
+from cohortlens.operators.ranking import add_tiles, span_tile_starts, tile_columns
 from cohortlens.session import materialize
 
 BUCKETS = 5
@@ -120,10 +123,10 @@ def score_customers(metrics: DataFrame, buckets: int = BUCKETS) -> DataFrame:
 
 
 def label_customers(scores: DataFrame, rules=SEGMENT_RULES, default: str = DEFAULT_SEGMENT,
-                    buckets: int = BUCKETS) -> DataFrame:
-    """Add ``rfm_total`` and the first matching ``rfm_segment``."""
+                    buckets: int = BUCKETS, keep: Sequence[str] = ()) -> DataFrame:
+    """Add ``rfm_total`` and the first matching ``rfm_segment``; the columns ``keep`` come first."""
     return scores.select(
-        *SCORE_COLS,
+        *keep, *SCORE_COLS,
         (F.col("r_score") + F.col("f_score") + F.col("m_score")).cast("int").alias("rfm_total"),
         segment_label("r_score", "f_score", "m_score", rules, default, buckets).alias("rfm_segment"))
 
@@ -148,8 +151,6 @@ def segment_summary(segments: DataFrame) -> DataFrame:
                  .agg(F.count(F.lit(1)).alias("num_customers"),
                       F.sum("monetary").alias("total_revenue"),
                       F.count("monetary").alias("num_with_revenue")))
-    from pyspark.sql import Window
-
     everything = Window.partitionBy()
     with_totals = (per_label
                    .withColumn("all_customers", F.sum("num_customers").over(everything))
@@ -171,50 +172,44 @@ def quantile_scores(values: DataFrame, value_col: str, key_col: str, out_col: st
                      buckets=buckets)
 
 
-def snapshot_totals(values: DataFrame, dates) -> DataFrame:
-    """Customer totals as they stood on each date:
-    ``snapshot_date, customer_id, last_date, frequency, monetary``.
+def snapshot_totals(values: DataFrame, dates: Sequence[dt.date]) -> DataFrame:
+    """Customer totals as they stood on sorted dates: ``customer_id, first_at,
+    last_at, last_date, frequency, monetary``, a row for each time that they changed.
 
-    Each order is assigned to the first snapshot on or after its date and
-    summed per customer and snapshot; those partial totals are then carried
-    to every later snapshot.  The work grows with orders times at most the
-    number of snapshots, and a hot customer still adds one row per snapshot.
+    ``first_at`` and ``last_at`` are the places in ``dates`` between which the
+    totals held.  Each order is assigned to the first date on or after it and
+    summed per customer and date, so a hot customer adds one row per date, and
+    one who bought once has a single row however many dates follow.
     """
-    dates = sorted({_as_date(d) for d in dates})
-    spark = values.sparkSession
-    idx = None
-    for i, d in reversed(list(enumerate(dates))):
-        idx = F.when(F.col("order_date") <= F.lit(d), F.lit(i)) if idx is None else \
-            F.when(F.col("order_date") <= F.lit(d), F.lit(i)).otherwise(idx)
-    first = (values.filter(F.col("order_date") <= F.lit(dates[-1]))
-             .groupBy("customer_id", idx.alias("first_idx"))
-             .agg(F.max("order_date").alias("last_date"),
-                  F.count("order_id").alias("frequency"),
-                  F.sum("order_total").alias("monetary")))
-    last = len(dates) - 1
-    spread = first.select("*", F.explode(F.sequence(F.col("first_idx"), F.lit(last))).alias("snap_idx"))
-    totals = (spread.groupBy("snap_idx", "customer_id")
-              .agg(F.max("last_date").alias("last_date"),
-                   F.sum("frequency").alias("frequency"),
-                   F.sum("monetary").alias("monetary")))
-    date_map = spark.createDataFrame([(i, d) for i, d in enumerate(dates)],
-                                     "snap_idx int, snapshot_date date")
-    return totals.join(F.broadcast(date_map), "snap_idx").drop("snap_idx")
+    at = reduce(add, [(F.col("order_date") > F.lit(d)).cast("int") for d in dates])
+    news = (values.filter(F.col("order_date") <= F.lit(dates[-1]))
+            .groupBy("customer_id", at.alias("first_at"))
+            .agg(F.max("order_date").alias("last_date"),
+                 F.count("order_id").alias("frequency"),
+                 F.sum("order_total").alias("monetary")))
+    so_far = Window.partitionBy("customer_id").orderBy("first_at")
+    return news.select(
+        "customer_id", "first_at", (F.lead("first_at", 1, len(dates)).over(so_far) - 1).alias("last_at"),
+        F.max("last_date").over(so_far).alias("last_date"),
+        F.sum("frequency").over(so_far).alias("frequency"),
+        money(F.sum("monetary").over(so_far)).alias("monetary"))
 
 
 def snapshot_segments(purchases: DataFrame, lines: DataFrame, dates, status: str = DELIVERED) -> DataFrame:
     """RFM scores and labels as they stood on each date (anchor = that date),
-    rescored from scratch per date: ``snapshot_date`` plus ``SEGMENT_COLS``."""
-    totals = materialize(snapshot_totals(order_values(purchases, lines, status), dates),
-                         "snapshot-totals")
-    metrics = totals.select(
-        "snapshot_date", "customer_id",
-        F.datediff("snapshot_date", "last_date").cast("bigint").alias("recency_days"),
-        F.col("frequency").cast("bigint"), money("monetary").alias("monetary"))
-    scored = add_tiles(metrics, [("m_score", M_ORDER, False), ("f_score", F_ORDER, False),
-                              ("r_score", R_ORDER, True)],
-                             buckets=BUCKETS, group_cols=["snapshot_date"])
-    return scored.select(
-        "snapshot_date", *SCORE_COLS,
-        (F.col("r_score") + F.col("f_score") + F.col("m_score")).cast("int").alias("rfm_total"),
-        segment_label("r_score", "f_score", "m_score").alias("rfm_segment"))
+    rescored from scratch per date: ``snapshot_date`` plus ``SEGMENT_COLS``.
+
+    Customers are ranked by what changed, not once per date: on any date the one
+    who bought last is the most recent, so one order serves all dates.
+    """
+    dates = sorted({_as_date(d) for d in dates})
+    totals = materialize(snapshot_totals(order_values(purchases, lines, status), dates), "snapshot-totals")
+    totals = totals.withColumn("age", F.datediff(F.lit(dates[-1]), "last_date"))
+    specs = [("m_score", M_ORDER, False), ("f_score", F_ORDER, False), ("r_score", ("age", *R_ORDER[1:]), True)]
+    starts = span_tile_starts(totals, "first_at", "last_at", "at", [order for _, order, _ in specs], BUCKETS)
+    each = totals.withColumn("at", F.explode(F.sequence("first_at", "last_at"))).join(F.broadcast(starts), "at")
+    day = F.element_at(F.array(*[F.lit(d) for d in dates]), F.col("at") + 1)
+    scored = each.select(
+        day.alias("snapshot_date"), "customer_id", F.datediff(day, "last_date").cast("bigint").alias("recency_days"),
+        "frequency", "monetary", *tile_columns(specs, F.col("starts"), BUCKETS))
+    return label_customers(scored, keep=("snapshot_date",))

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from cohortlens.operators.ranking import add_row_number, add_tiles, tile_of_rank
+from cohortlens.operators.ranking import add_row_number, add_tiles, span_tile_starts, tile_columns, tile_of_rank
 
 
 def _rows(n, seed=3, hot_share=0.0):
@@ -57,6 +57,19 @@ def test_group_tiles_match_partitioned_ntile(spark):
     assert sorted(got.select("key", "t").collect()) == sorted(want.select("key", "t").collect())
 
 
+@pytest.mark.parametrize("block_rows", [3, 1000])
+def test_tiles_of_groups_that_share_rows(spark, block_rows):
+    rows = [(*row, i % 7, min(i % 7 + i % 4, 8)) for i, row in enumerate(_rows(300))]
+    df = spark.createDataFrame(rows, f"{SCHEMA}, first int, last int")
+    specs = [("t", ["v", "key"], False), ("u", ["w", "v", "key"], True)]
+    starts = span_tile_starts(df, "first", "last", "g", [order for _, order, _ in specs], ranges=5, block_rows=block_rows)
+    each = df.withColumn("g", F.explode(F.sequence("first", "last")))
+    got = each.join(starts, "g").select("g", "key", *tile_columns(specs, F.col("starts")))
+    tile = lambda *cols: F.ntile(5).over(Window.partitionBy("g").orderBy(*[F.col(c).asc_nulls_first() for c in cols]))
+    want = each.select("g", "key", tile("v", "key").alias("t"), (6 - tile("w", "v", "key")).alias("u"))
+    assert sorted(got.collect()) == sorted(want.collect())
+
+
 def test_seven_rows_give_the_ntile_pattern(spark):
     df = spark.range(1, 8).select(F.col("id").alias("r"))
     got = [r[0] for r in df.select(tile_of_rank(F.col("r"), 7, 5)).orderBy(F.col("r")).collect()]

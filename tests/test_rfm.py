@@ -118,3 +118,10 @@ def test_snapshots_equal_single_as_of_runs(spark):
         got = sorted(snaps.filter(F.col("snapshot_date") == F.lit(d)).drop("snapshot_date").collect())
         want = sorted(rfm.rfm_segments(purchases, lines, as_of=d).collect())
         assert got == want
+
+
+def test_snapshots_cost_no_more_with_more_dates(fixture_tables):
+    days = [dt.date(2018, 1, 31) + dt.timedelta(days=d) for d in range(60)]
+    totals = rfm.snapshot_totals(rfm.order_values(*fixture_tables), days)
+    held = {(r.customer_id, r.first_at, r.last_at, r.frequency) for r in totals.collect()}
+    assert held == {(c, 0, 59, n) for c, n in [("C01", 2), ("C02", 2), ("C03", 1), ("C04", 1), ("C05", 1), ("C06", 1)]}
