@@ -41,6 +41,8 @@ from cohortlens.operators.ranking import add_tiles, span_tile_starts, tile_colum
 from cohortlens.session import materialize
 
 BUCKETS = 5
+#: Snapshots of customers that one task sorts.
+TASK_SNAPSHOTS = 500_000
 M_ORDER = ("monetary", "customer_id")
 F_ORDER = ("frequency", "monetary", "customer_id")
 R_ORDER = ("recency_days", "frequency", "monetary", "customer_id")
@@ -195,18 +197,24 @@ def snapshot_totals(values: DataFrame, dates: Sequence[dt.date]) -> DataFrame:
         money(F.sum("monetary").over(so_far)).alias("monetary"))
 
 
-def snapshot_segments(purchases: DataFrame, lines: DataFrame, dates, status: str = DELIVERED) -> DataFrame:
+def snapshot_segments(purchases: DataFrame, lines: DataFrame, dates, status: str = DELIVERED,
+                      by_customer: bool = False) -> DataFrame:
     """RFM scores and labels as they stood on each date (anchor = that date),
     rescored from scratch per date: ``snapshot_date`` plus ``SEGMENT_COLS``.
 
     Customers are ranked by what changed, not once per date: on any date the one
-    who bought last is the most recent, so one order serves all dates.
+    who bought last is the most recent, so one order serves all dates.  With
+    ``by_customer`` all snapshots of a customer are in one task, so that windows
+    over them move no rows.
     """
     dates = sorted({_as_date(d) for d in dates})
     totals = materialize(snapshot_totals(order_values(purchases, lines, status), dates), "snapshot-totals")
     totals = totals.withColumn("age", F.datediff(F.lit(dates[-1]), "last_date"))
     specs = [("m_score", M_ORDER, False), ("f_score", F_ORDER, False), ("r_score", ("age", *R_ORDER[1:]), True)]
     starts = span_tile_starts(totals, "first_at", "last_at", "at", [order for _, order, _ in specs], BUCKETS)
+    if by_customer:
+        snapshots = totals.agg(F.sum(F.col("last_at") - F.col("first_at") + 1)).first()[0] or 0
+        totals = totals.repartition(1 + snapshots // TASK_SNAPSHOTS, "customer_id")
     each = totals.withColumn("at", F.explode(F.sequence("first_at", "last_at"))).join(F.broadcast(starts), "at")
     day = F.element_at(F.array(*[F.lit(d) for d in dates]), F.col("at") + 1)
     scored = each.select(

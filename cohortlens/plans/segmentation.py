@@ -171,7 +171,7 @@ def segment_review_scores(spark: SparkSession, root: str) -> DataFrame:
 
 def customer_segment_history(spark: SparkSession, root: str, dates=SNAPSHOT_DATES) -> DataFrame:
     """Each customer's segments as dated periods, over the month-end snapshots."""
-    return segments.segment_history(rfm.snapshot_segments(*_orders_and_lines(spark, root), dates))
+    return segments.segment_history(rfm.snapshot_segments(*_orders_and_lines(spark, root), dates, by_customer=True))
 
 
 def publish_sorted_reports(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:

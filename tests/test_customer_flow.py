@@ -5,7 +5,7 @@ from decimal import Decimal
 
 import pytest
 
-from cohortlens.operators import activity, baskets, forecast, segments, words
+from cohortlens.operators import activity, baskets, forecast, rfm, segments, words
 from cohortlens.operators.orders import GUEST
 
 D = dt.date
@@ -102,3 +102,14 @@ def test_forecast_without_history(orders, table):
     lines = line_table(table, ("o0", "x"))
     row = forecast.customer_value_forecast(orders(("a", "2020-09-01")), lines, D(2020, 9, 30)).first()
     assert tuple(row) == ("a", 0.0, 0.0, 0, Decimal("0.00"))
+
+
+def test_history_moves_no_snapshots(table):
+    orders = table("purchases", "order_id customer_id order_status order_purchase_timestamp", [("o1", "a", "delivered", dt.datetime(2020, 1, 1))])
+    lines = table("purchase_lines", "order_item_id order_id", [(1, "o1")])
+    dates = [dt.date(2020, 1, 31), dt.date(2020, 2, 29)]
+    history = segments.segment_history(rfm.snapshot_segments(orders, lines, dates, by_customer=True))
+    assert [tuple(r)[2:] for r in history.collect()] == [(dates[0], None, 2)]
+    plan = history._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Window") < plan.index("Generate") < plan.index("RepartitionByExpression")
+    assert history._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1].count("- Exchange") == 1
