@@ -3,9 +3,10 @@ the table that churn models are trained and tested on.
 
 Everything known is filed under the first snapshot that could know it: an order
 by its purchase date, a late delivery by its delivery date, a review by its
-answer date.  Each customer is summed per snapshot first and then carried on to
-the later ones, so a busy customer adds one row per snapshot and no more, and
-nothing that came after a snapshot can leak into its features.
+answer date.  Each customer is summed per snapshot first, so a busy customer adds
+one row per snapshot and no more, and nothing that came after a snapshot can leak
+into its features.  What was known is stored once for all snapshots until something
+new came; the rows of each snapshot are read from there and moved no more.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import add
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions.rounding import money
@@ -23,6 +24,8 @@ from cohortlens.operators.orders import DELIVERED, PURCHASE_TS, delivered_orders
 from cohortlens.session import materialize
 
 HORIZON_DAYS = 180
+#: Stored rows that one task reads for a snapshot.
+TASK_ROWS = 1_000_000
 
 
 def customer_features(purchases: DataFrame, lines: DataFrame, reviews: DataFrame, dates: Sequence[dt.date],
@@ -32,7 +35,6 @@ def customer_features(purchases: DataFrame, lines: DataFrame, reviews: DataFrame
     ``returned``: whether another order followed within ``horizon`` days, null where
     the orders do not reach that far."""
     dates = sorted(set(dates))
-    final = len(dates) - 1
 
     def known(day: Column) -> Column:
         """Index of the first snapshot on or after ``day``."""
@@ -53,19 +55,23 @@ def customer_features(purchases: DataFrame, lines: DataFrame, reviews: DataFrame
     news = facts.groupBy("customer_id", "known").agg(
         F.min("day").alias("first"), F.max("day").alias("last"), F.count("day").alias("orders"), F.sum("order_total").alias("spend"),
         F.count("late_day").alias("late"), F.sum("review_score").alias("score"), F.count("review_score").alias("scores"))
-    # Orders also tell the snapshots of the horizon before them that the customer returned.
-    start = F.least("known", known(F.date_sub("first", horizon)))
-    spread = news.withColumn("start", start).filter(F.col("start") <= final).withColumn("at", F.explode(F.sequence("start", F.lit(final))))
-    past = lambda column: F.when(F.col("at") >= F.col("known"), F.col(column))
-    totals = (spread.groupBy("at", "customer_id").agg(
-        F.min(past("first")).alias("first"), F.max(past("last")).alias("last"), F.sum(past("orders")).alias("num_orders"),
-        F.sum(past("spend")).alias("spend"), F.sum(past("late")).alias("num_late"), F.sum(past("score")).alias("score"),
-        F.sum(past("scores")).alias("scores"), F.max(F.col("at") < F.col("known")).alias("returned"))
-        .filter("num_orders > 0")
-        .withColumn("snapshot_date", F.element_at(F.array(*[F.lit(d) for d in dates]), F.col("at") + 1)))
-    seen = F.date_add("snapshot_date", horizon) <= orders.agg(F.max("day")).scalar()
-    since = lambda column: F.datediff("snapshot_date", column).cast("bigint")
-    return totals.select(
-        "snapshot_date", "customer_id", since("first").alias("days_since_first"), since("last").alias("days_since_last"), "num_orders",
-        money(F.coalesce("spend", F.lit(0))).alias("spend"), "num_late",
-        (F.col("score") / F.nullif("scores", F.lit(0))).alias("mean_score"), F.when(seen, F.col("returned")).alias("returned"))
+    so_far = Window.partitionBy("customer_id").orderBy("known")
+    later = so_far.rowsBetween(1, Window.unboundedFollowing)
+    spans = materialize(news.select(
+        "customer_id", "known", (F.lead("known", 1, len(dates)).over(so_far) - 1).alias("until"),
+        F.min("first").over(so_far).alias("first"), F.max("last").over(so_far).alias("last"), F.min("first").over(later).alias("next"),
+        *[F.sum(total).over(so_far).alias(total) for total in ("orders", "spend", "late", "score", "scores")])
+        .filter((F.col("known") < len(dates)) & (F.col("orders") > 0)), "known-features")
+    final_day = orders.agg(F.max("day")).first()[0]
+    tasks = 1 + spans.count() // TASK_ROWS
+
+    def snapshot(at: int, date: dt.date) -> DataFrame:
+        day, end = F.lit(date), date + dt.timedelta(days=horizon)
+        returned = F.coalesce(F.col("next") <= F.lit(end), F.lit(False)) if final_day and end <= final_day else F.lit(None).cast("boolean")
+        since = lambda column: F.datediff(day, column).cast("bigint")
+        return spans.coalesce(tasks).filter(F.lit(at).between(F.col("known"), F.col("until"))).select(
+            day.alias("snapshot_date"), "customer_id", since("first").alias("days_since_first"), since("last").alias("days_since_last"),
+            F.col("orders").alias("num_orders"), money(F.coalesce("spend", F.lit(0))).alias("spend"), F.col("late").alias("num_late"),
+            (F.col("score") / F.nullif("scores", F.lit(0))).alias("mean_score"), returned.alias("returned"))
+
+    return reduce(DataFrame.unionAll, [snapshot(at, date) for at, date in enumerate(dates)])

@@ -90,7 +90,7 @@ def monthly_customer_features(spark: SparkSession, root: str, output: str | None
     """What was known of each customer at every month end, and whether they came
     back, written to ``output`` with a folder per date."""
     rows = features.customer_features(*[read_table(spark, root, t) for t in ("purchases", "purchase_lines", "reviews")], dates)
-    return write_result(rows, output or scratch_path(spark, "customer-features"), by="snapshot_date")
+    return write_result(rows, output or scratch_path(spark, "customer-features"), by="snapshot_date", gather=False)
 
 
 def first_order_return_drivers(spark: SparkSession, root: str) -> DataFrame:

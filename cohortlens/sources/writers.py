@@ -15,15 +15,17 @@ from pyspark.sql import functions as F
 TASK_ROWS = 2_000_000
 
 
-def write_result(df: DataFrame, path: str, by: str | None = None) -> DataFrame:
+def write_result(df: DataFrame, path: str, by: str | None = None, gather: bool = True) -> DataFrame:
     """Write ``df`` to ``path``, replacing an earlier result, and read it back.
 
     With ``by``, each value of that column gets a sub-folder; Spark gathers its
-    rows into few files and splits a value with many rows between tasks."""
+    rows into few files and splits a value with many rows between tasks.  Without
+    ``gather`` tasks write the rows that they have: for tables of which each task
+    holds few values already."""
     if by is None:
         df.write.mode("overwrite").parquet(path)
     else:
-        df.hint("rebalance", F.col(by)).write.mode("overwrite").partitionBy(by).parquet(path)
+        (df.hint("rebalance", F.col(by)) if gather else df).write.mode("overwrite").partitionBy(by).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 

@@ -27,6 +27,8 @@ def test_features_know_only_the_past(table):
     assert got == {dates[0]: ("a", 0, 0, 1, six, 0, None, False), dates[1]: ("a", 29, 29, 1, six, 1, None, False), dates[2]: ("a", 60, 60, 1, six, 1, 2.5, True)}
     assert {d: row[:-1] for d, row in build(orders[:2]).items()} == {d: row[:-1] for d, row in got.items()}
     assert build([]) == {}
+    plan = features.customer_features(table("purchases", ORDER, orders), lines, reviews, dates)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan  # what is known is stored once, and not moved once per snapshot
 
 
 def test_logistic_fit_is_at_the_minimum(spark):
