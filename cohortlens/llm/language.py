@@ -27,12 +27,10 @@ from cohortlens.llm.workers import keep_model
 REFERENCE_DOCS = 120
 REFERENCE_CHARS = 500
 UNKNOWN = "und"
-#: Labelled documents of each language whose excerpts show how many bits its texts need.
-LIMIT_DOCS = 300
-#: Excerpts have two to the power of these characters.
+#: Labelled texts are cut into pieces of two to the power of these letters, to see how many bits a language needs.
 LIMIT_POWERS = range(3, 13)
-#: Fewer excerpts of a length than this set no limit.
-LEAST_EXCERPTS = 10
+#: Fewer pieces of a length than this set no limit.
+LEAST_PIECES = 10
 #: A text is parsed in pieces of so many letters; a phrase doesn't go on into the next piece.
 PIECE = 512
 #: Texts are parsed together up to so many characters.
@@ -116,25 +114,54 @@ class CrossParser:
 
     def bits(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Bits per character for each text and language, and each text's letters."""
-        plain = [self._squeeze(self.codes[np.frombuffer(t.lower().encode("utf-32-le", "replace"), np.uint32)]) for t in texts]
-        coded = [self._spell(c) for c in plain]
+        plain = self._plain(texts)
+        lanes, owner = self._lanes([self._spell(c) for c in plain])
+        out = np.stack([np.bincount(owner, phrases, len(texts)) * bits
+                        for phrases, bits in zip(self._phrases(lanes), self.phrase_bits)], axis=1)
+        return out / np.maximum([len(c) for c in plain], 1)[:, None], np.array([np.count_nonzero(c) for c in plain])
+
+    def piece_bits(self, texts: list[str]) -> Iterator[tuple[int, np.ndarray]]:
+        """For each of ``LIMIT_POWERS`` the bits per character of all pieces of so many
+        letters that the texts can be cut into, in the language that needs the fewest."""
+        lanes, owner = self._lanes([self._spell(c) for c in self._plain(texts)])
+        place = np.arange(len(owner)) - np.searchsorted(owner, owner)
+        bits = np.array(self.phrase_bits)[:, None]
+        for power in LIMIT_POWERS if len(lanes) else ():
+            if 1 << power <= PIECE:
+                pieces, run = lanes.reshape(-1, 1 << power), 1
+                starts = np.arange(len(pieces))
+                phrases = np.stack(list(self._phrases(pieces)))
+                spelled = ((pieces > self.unknown) & (pieces != self.end)).sum(axis=1)
+                chars = pieces.shape[1] - spelled * (1 - 1 / _SPELLED)  # a spelled letter has several codes
+            else:  # lanes of one text in a row
+                run = (1 << power) // PIECE
+                starts = np.flatnonzero(place % run == 0)
+            whole = np.add.reduceat((pieces[:, -1] != self.end).astype(int), starts) == run
+            yield power, ((np.add.reduceat(phrases, starts, axis=1) * bits).min(axis=0) / np.add.reduceat(chars, starts))[whole]
+
+    def _plain(self, texts: list[str]) -> list[np.ndarray]:
+        return [self._squeeze(self.codes[np.frombuffer(t.lower().encode("utf-32-le", "replace"), np.uint32)]) for t in texts]
+
+    def _lanes(self, coded: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """The texts in rows of ``PIECE`` codes, filled up with ``end``, and the text of each row."""
         pieces = np.array([-(-len(c) // PIECE) for c in coded])
         lanes = np.full((int(pieces.sum()), PIECE), self.end, np.uint8)
         flat, at = lanes.reshape(-1), 0
         for c, n in zip(coded, pieces):
             flat[at:at + len(c)] = c
             at += n * PIECE
+        return lanes, np.repeat(np.arange(len(coded)), pieces)
+
+    def _phrases(self, lanes: np.ndarray) -> Iterator[np.ndarray]:
+        """How many phrases each row has, by language."""
         steps = np.ascontiguousarray(lanes.T)
-        owner = np.repeat(np.arange(len(texts)), pieces)
-        out = np.zeros((len(texts), len(self.tables)))
-        for k, (table, bits) in enumerate(zip(self.tables, self.phrase_bits)):
+        for table in self.tables:
             state, phrases = np.zeros(len(lanes), np.int32), np.zeros(len(lanes), np.int32)
             for codes in steps:
                 state = table.take(state + codes)
                 phrases += state & 1
                 state >>= 1
-            out[:, k] = np.bincount(owner, phrases, len(texts)) * bits
-        return out / np.maximum([len(c) for c in plain], 1)[:, None], np.array([np.count_nonzero(c) for c in plain])
+            yield phrases
 
 
 def _parse_table(text: list[int], end: int) -> np.ndarray:
@@ -230,23 +257,32 @@ def identify_language(docs: DataFrame, references: dict[str, str], text_col: str
             .drop("_found"))
 
 
-def bit_limits(docs: DataFrame, references: dict[str, str], text_col: str = "text", lang_col: str = "lang",
-               documents: int = LIMIT_DOCS) -> dict[str, dict[int, float]]:
+def bit_limits(docs: DataFrame, references: dict[str, str], text_col: str = "text",
+               lang_col: str = "lang") -> dict[str, dict[int, float]]:
     """The most bits per character that texts of each language need, by the
     power of two that their number of letters reaches.
 
     ``docs`` are labelled rows that the references were not taken from.  Short
-    texts vary more, so excerpts of many lengths are parsed.  A limit lies six
+    texts vary more, so all texts, each counted once however many copies it has,
+    are cut into pieces of many lengths, and every piece is parsed.  A limit lies six
     times as far above the median as the ninth decile does, and at two and
     a half medians at least, so a tenth of wrongly labelled texts does not move it far.
     """
-    chosen = sample_texts(docs.filter(F.col(lang_col).isin(*references)), text_col, lang_col, documents, "limits")
-    size = F.explode(F.array(*[F.lit(1 << power) for power in LIMIT_POWERS]))
-    excerpts = chosen.select("*", size.alias("size")).select("lang", excerpt(F.col("size"), "limits").alias("text")).distinct()
-    rows = (identify_language(excerpts, references).filter("lang_letters > 0")
-            .groupBy("lang", F.floor(F.log2("lang_letters")).cast("int").alias("power"))
-            .agg(F.percentile("lang_bits", F.array(F.lit(0.5), F.lit(0.9))).alias("bits"), F.count("*").alias("n"))
-            .filter(F.col("n") >= LEAST_EXCERPTS).collect())
+    given = tuple(references.items())
+
+    def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for lang, rows in batch.groupby("lang"):
+                for texts in text_blocks(rows["text"].tolist()):
+                    for power, bits in _parser(given).piece_bits(texts):
+                        values, pieces = np.unique(bits, return_counts=True)
+                        yield pd.DataFrame({"lang": lang, "power": power, "bits": values, "pieces": pieces})
+
+    texts = (docs.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
+             .filter(F.col("lang").isin(*references) & F.col("text").rlike("\\p{L}")).distinct())
+    rows = (texts.mapInPandas(measure, "lang string, power int, bits double, pieces bigint").groupBy("lang", "power")
+            .agg(F.percentile("bits", F.array(F.lit(0.5), F.lit(0.9)), F.col("pieces")).alias("bits"), F.sum("pieces").alias("n"))
+            .filter(F.col("n") >= LEAST_PIECES).collect())
     limits: dict[str, dict[int, float]] = {}
     for r in sorted(rows, key=lambda r: (r.lang, r.power)):
         median, decile = r.bits
@@ -257,7 +293,7 @@ def bit_limits(docs: DataFrame, references: dict[str, str], text_col: str = "tex
 def fits_language(limits: dict[str, dict[int, float]]) -> Column:
     """Whether a row of ``identify_language`` is written in the language found.
 
-    The limit of the longest excerpts that are at most half as long as the text
+    The limit of the longest pieces that are at most half as long as the text
     counts, since short texts vary; a text that none is known for fits."""
     most = F.lit(None).cast("double")
     for lang, by_power in limits.items():

@@ -3,9 +3,10 @@
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from cohortlens.llm.language import CrossParser, identify_language, reference_texts
+from cohortlens.llm.language import CrossParser, bit_limits, identify_language, reference_texts
 from cohortlens.llm.queries import keep_known_languages
 from cohortlens.llm.quality_classifier import add_form, estimate_prior, learn_quality, score_quality
 from cohortlens.llm.toxicity import labelled_sample, letter_model, restore, score_toxicity
@@ -68,6 +69,19 @@ def test_only_learned_languages_stay(make_docs):
     assert sorted(r.doc_id for r in kept) == list(range(300))
 
 
+def test_limits_count_all_labelled_text(make_docs):
+    references = {lang: prose(lang, 1) for lang in ("aa", "bb")}
+    texts = [prose("aa", i, 5 + i % 400) for i in range(700)]
+    limits = bit_limits(make_docs([(i, text, "aa") for i, text in enumerate(texts + texts[:50])]), references)
+    parser = CrossParser(tuple(references.items()))
+    for power, limit in limits["aa"].items():
+        size = 1 << power
+        pieces = [t[at:at + size] for t in texts for at in range(0, len(t) - size + 1, size)]
+        median, decile = np.percentile(parser.bits(pieces)[0].min(axis=1), [50, 90])
+        assert limit == pytest.approx(max(median + 6 * (decile - median), 2.5 * median))
+    assert set(limits) == {"aa"} and {3, 9, 10} <= set(limits["aa"])
+
+
 def test_disguised_words_are_restored(make_docs):
     model = letter_model(make_docs([(1, "the idiot is an idiot and a moron said the stupid person " * 50)]))
     for written in ("1d10t", "idiiiiot", "i d i o t", "i.d.i.o.t", "id-iot", "!diot"):
